@@ -15,10 +15,11 @@ from loanloom.sources.store import StoredTable
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Quotes are doubled, backslashes mean nothing, and blanks belong to their field.
+# Quotes are doubled, no other character escapes anything, and blanks belong to their field.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

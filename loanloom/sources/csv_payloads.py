@@ -100,22 +100,24 @@ def infer_payload_types(files: DataFrame, text: str, by: Sequence[str]) -> DataF
 
     ``text`` is the expression that decodes a file. Overlong records are skipped.
     """
+    # A file without any usable record still reports its columns, through rows that do not count.
     return (
         _headed(files, text, by)
-        .selectExpr(*by, "header", "explode(records) AS record")
+        .selectExpr(*by, "header", "explode_outer(records) AS record")
         .selectExpr(*by, "header", f"{_fields('record')} AS fields")
+        .selectExpr("*", "fields IS NOT NULL AND size(fields) <= size(header) AS counts")
         .selectExpr(
             *by,
-            "inline(IF(size(fields) > size(header), NULL, arrays_zip(header, fields)))"
-            " AS (column_name, field)",
+            "counts",
+            "inline(arrays_zip(header, IF(counts, fields, array()))) AS (column_name, field)",
         )
-        .selectExpr(*by, "column_name", f"{csv_fields.width_of('field')} AS width")
+        .selectExpr(*by, "counts", "column_name", f"{csv_fields.width_of('field')} AS width")
         .groupBy(*by, "column_name")
         .agg(
             *exprs(
                 f"{csv_fields.inferred_type('width')} AS inferred_type",
                 "count(width) AS value_count",
-                "count(*) - count(width) AS missing_count",
+                "count_if(counts) - count(width) AS missing_count",
             )
         )
     )

@@ -34,8 +34,8 @@ def backfill(
 ) -> None:
     """Deliver all of ``table`` to ``folder``/landing in parts, restarting ``job`` for each."""
     staging, landing = folder / "staging", folder / "landing"
-    parts = table.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS _delivery")
-    parts.write.parquet(staging.uri, partitionBy="_delivery")
+    parts = table.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS backfill_part")
+    parts.write.parquet(staging.uri, partitionBy="backfill_part")
     if not staging.names():
         # A table without rows still gets a delivery, so that the job creates its output.
         table.write.parquet((staging / "empty").uri)
