@@ -1,13 +1,13 @@
 """Many-to-one lookups that survive hot keys, and the one-to-one join of feature tables."""
 
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import ambiguous_names, suffix_clashes
 from loanloom.functions.expressions import quote
+from loanloom.runtime import estimated_bytes
 
 # A key with more rows than this is spread over many tasks.
 HOT_KEY_ROWS = 100_000
@@ -41,8 +41,7 @@ def lookup_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(facts: DataFrame, key: str, hot_rows: int) -> list:
@@ -72,26 +71,31 @@ def star_join(
     spine: DataFrame,
     tables: Sequence[DataFrame],
     key: str,
-    after_join: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    observations: Sequence[Observation] = (),
 ) -> DataFrame:
-    """Left-join tables of one row per key to ``spine``, in order.
+    """Left-join tables of one row per key to ``spine``, in order. Clashing names get _x and _y.
 
-    Clashing names end in ``_x`` and ``_y``. Tables that come straight from an aggregation by
-    ``key`` are already partitioned for the join, so only the spine is shuffled, and only once.
+    Tables that come straight from an aggregation by ``key`` are already partitioned for the join,
+    so only the spine is shuffled, and only once. ``observations``, one per table, receive the
+    ``row_count`` after each join when the result is computed.
     """
     parts = [spine, *tables]
-    names = suffix_clashes([name for part in parts for name in part.columns if name != key])
+    fields = [[name for name in part.columns if name != key] for part in parts]
+    names = suffix_clashes([name for own in fields for name in own])
     if ambiguous := ambiguous_names([key, *names]):
         raise ValueError(f"Suffixes cannot tell these columns apart: {sorted(ambiguous)}.")
 
-    unused = iter(names)
-
-    def renamed(part: DataFrame) -> DataFrame:
-        columns = list(islice(unused, len(part.columns) - 1))
-        columns.insert(part.columns.index(key), key)
-        return part if columns == part.columns else part.toDF(*columns)
-
-    joined = renamed(spine)
-    for table in tables:
-        joined = after_join(joined.join(renamed(table), key, "left"))
-    return joined
+    # A join copies a struct in one go, but flat columns one by one.
+    joined, *packed = (
+        part.selectExpr(quote(key), f"struct({', '.join(map(quote, own))}) AS _part_{number}")
+        for number, (part, own) in enumerate(zip(parts, fields))
+    )
+    for number, table in enumerate(packed):
+        joined = joined.join(table, key, "left")
+        if observations:
+            joined = joined.observe(observations[number], F.expr("count(*) AS row_count"))
+
+    values = (f"_part_{number}.{quote(name)}" for number, own in enumerate(fields) for name in own)
+    return joined.selectExpr(
+        quote(key), *(f"{value} AS {quote(name)}" for value, name in zip(values, names))
+    )

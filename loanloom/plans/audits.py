@@ -9,8 +9,7 @@ from loanloom.functions.expressions import array_of, exprs, literal, literal_arr
 from loanloom.functions.frames import local_table, union_all
 from loanloom.functions.numeric import is_infinite, without_nan
 from loanloom.operators.joins import star_join
-from loanloom.operators.rollup import CategoryCounts
-from loanloom.plans.history import ROLLUPS, Categories, History, owner_link
+from loanloom.plans.history import ROLLUPS, Categories, History, feature_columns, owner_link
 from loanloom.plans.matrix import load_inputs
 from loanloom.sources.tables import APPLICANT, TARGET, load_tables
 
@@ -80,7 +79,7 @@ def matrix_stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = {"application_train": applications}
     stages |= zip(ROLLUPS, history.all_features(_NO_CATEGORIES))
     added = [len(applications.columns)]
-    added += [len(_feature_columns(name, categories)) for name in ROLLUPS]
+    added += [len(feature_columns(name, categories)) for name in ROLLUPS]
 
     keys = union_all(
         table.selectExpr(APPLICANT, f"{stage} AS stage") for stage, table in enumerate(stages.values())
@@ -122,7 +121,7 @@ def matrix_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, sql_type in applications.dtypes
     ]
     for table in ROLLUPS:
-        columns += [(*column, "continuous") for column in _feature_columns(table, categories)]
+        columns += [(*column, "continuous") for column in feature_columns(table, categories)]
 
     names = suffix_clashes([base_name for _, base_name, _ in columns])
     ambiguous = ambiguous_names(names)
@@ -170,14 +169,3 @@ def gap_report(table: DataFrame) -> DataFrame:
             "(missing_count + infinite_count) / row_count AS replaced_share",
         )
     )
-
-
-def _feature_columns(table: str, categories: Categories) -> list[tuple[str, str]]:
-    """The origin and bare name of each column that a history table adds to the matrix."""
-    columns = []
-    for measure in ROLLUPS[table].measures:
-        if isinstance(measure, CategoryCounts):
-            columns += [(f"{table}.{measure.source}", value) for value in categories[measure.name]]
-        else:
-            columns.append((table, measure.name))
-    return columns

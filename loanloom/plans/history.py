@@ -112,6 +112,22 @@ def counted_columns(name: str) -> list[str]:
     return [measure.source for measure in ROLLUPS[name].category_counts]
 
 
+def feature_columns(table: str, categories: Categories) -> list[tuple[str, str]]:
+    """The origin and bare name of each column that a history table adds to the matrix."""
+    columns = []
+    for measure in ROLLUPS[table].measures:
+        if isinstance(measure, CategoryCounts):
+            columns += [(f"{table}.{measure.source}", value) for value in categories[measure.name]]
+        else:
+            columns.append((table, measure.name))
+    return columns
+
+
+def owner_link(name: str) -> str:
+    """The column by which a history table's rows belong to an applicant."""
+    return CREDIT if name == "bureau_balance" else APPLICANT
+
+
 @dataclass(frozen=True)
 class History:
     """Some or all of the history tables, by name. ``bureau_balance`` needs ``bureau`` with it."""
@@ -158,11 +174,6 @@ class History:
         return [self.features(name, categories) for name in ROLLUPS]
 
 
-def owner_link(name: str) -> str:
-    """The column by which a history table's rows belong to an applicant."""
-    return CREDIT if name == "bureau_balance" else APPLICANT
-
-
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's exposure, arrears and mix of credits with other lenders."""
     return History.load(spark, data_dir, "bureau").features("bureau")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.expressions import literal
 from loanloom.operators.vectors import pack_by_type
-from loanloom.runtime import new_folder
+from loanloom.runtime import fan_out, new_folder
 from loanloom.sources import csv_payloads
 from loanloom.sources.csv_fields import LATIN_1, UTF_8
 from loanloom.sources.csv_files import CsvTable
@@ -33,8 +33,12 @@ def ingest_feed(deliveries: DataFrame, feed: str, location: Location) -> DataFra
     return StoredTable(location).replace(records, partition_by=[csv_payloads.OUTCOME])
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fan_out(load_table(spark, data_dir, "csv_files"), "file_id")
+
+
 def _accepted(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    deliveries = load_table(spark, data_dir, "csv_files")
+    deliveries = _deliveries(spark, data_dir)
     return csv_payloads.accepted_records(ingest_feed(deliveries, feed, new_folder(spark, feed)))
 
 
@@ -53,11 +57,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     text = f"""IF(feed = {literal(UTF_8_FEED)},
                   {csv_payloads.decode("payload", UTF_8)},
                   {csv_payloads.decode("payload", LATIN_1)})"""
-    return csv_payloads.infer_payload_types(load_table(spark, data_dir, "csv_files"), text, ["feed"])
+    return csv_payloads.infer_payload_types(_deliveries(spark, data_dir), text, ["feed"])
 
 
 def wide_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications as headed CSV and return what the next job reads back, packed."""
     location = new_folder(spark, "applications-csv")
-    CsvTable(location).replace(load_table(spark, data_dir, "application_train"))
+    CsvTable(location).replace(fan_out(load_table(spark, data_dir, "application_train"), APPLICANT))
     return pack_by_type(CsvTable(location).read(), [APPLICANT, TARGET])

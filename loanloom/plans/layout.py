@@ -1,10 +1,10 @@
 """The columns and fill values of the feature matrix, fitted on training data and kept with it."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from loanloom.functions.columns import string_columns
 from loanloom.functions.expressions import array_of, quote
@@ -13,7 +13,7 @@ from loanloom.operators.cleaning import fill_mode, fill_zero
 from loanloom.operators.joins import star_join
 from loanloom.operators.vectors import lists_by_type
 from loanloom.plans.history import History
-from loanloom.runtime import in_parallel
+from loanloom.runtime import fan_out, in_parallel
 from loanloom.sources.tables import APPLICANT, TARGET
 
 _MAX_LABEL_LENGTH = 30
@@ -66,15 +66,15 @@ class MatrixLayout:
         self,
         applications: DataFrame,
         features: Sequence[DataFrame],
-        after_join: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+        observations: Sequence[Observation] = (),
     ) -> DataFrame:
         """The flat, filled matrix of ``applications`` and the six history feature tables.
 
         Infinities stay. A missing id or label is not a gap to fill, so it stays too.
         """
-        spine = fill_mode(applications, self.modes)
-        joined = star_join(spine, [self.spread(table) for table in features], APPLICANT, after_join)
-        return fill_zero(joined, exclude=(APPLICANT, TARGET))
+        tables = [self.spread(table) for table in features]
+        joined = star_join(fan_out(applications, APPLICANT), tables, APPLICANT, observations)
+        return fill_mode(fill_zero(joined, exclude=(APPLICANT, TARGET)), self.modes)
 
     def spread(self, features: DataFrame) -> DataFrame:
         """Replace each count list, in place, by one column per value."""

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from loanloom.functions.expressions import exprs
-from loanloom.plans.history import ROLLUPS, History
+from loanloom.plans.history import ROLLUPS, History, feature_columns
 from loanloom.plans.layout import MatrixLayout
 from loanloom.runtime import new_folder
 from loanloom.sources.files import Location
@@ -54,16 +54,14 @@ def store_matrix(applications: DataFrame, history: History, location: Location)
     The sizes are observed while the matrix is written, so they cost no extra pass.
     """
     layout = MatrixLayout.fit(applications, history)
-    shapes: list[tuple[Observation, int]] = []
-
-    def observed(joined: DataFrame) -> DataFrame:
-        shapes.append((Observation(), len(joined.columns)))
-        return joined.observe(shapes[-1][0], *exprs("count(*) AS row_count"))
-
-    rows = layout.assemble(applications, history.all_features(layout.categories), observed)
+    observations = [Observation() for _ in ROLLUPS]
+    rows = layout.assemble(applications, history.all_features(layout.categories), observations)
     matrix = FeatureMatrix(rows, layout).write(location)
-    for name, (observation, column_count) in zip(ROLLUPS, shapes):
+
+    column_count = len(applications.columns)
+    for name, observation in zip(ROLLUPS, observations):
         row_count = observation.get.get("row_count", 0)
+        column_count += len(feature_columns(name, layout.categories))
         log.info("Joined %s: %d rows, %d columns", name, row_count, column_count)
     log.info("Stored the matrix at %s: %d rows, %d columns", location, row_count, column_count)
     return matrix

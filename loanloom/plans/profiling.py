@@ -9,7 +9,8 @@ from loanloom.operators.classes import class_balance
 from loanloom.operators.cleaning import fill_mode
 from loanloom.operators.metrics import evaluate
 from loanloom.plans.encoding import feature_roles
-from loanloom.sources.tables import TARGET, load_table
+from loanloom.runtime import fan_out
+from loanloom.sources.tables import APPLICANT, TARGET, load_table
 
 _SEPARATION_METRICS = ["mean_positive", "mean_negative", "auc", "gini", "ks"]
 
@@ -27,7 +28,7 @@ def separation(table: DataFrame) -> DataFrame:
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric application feature separates troubled from sound loans."""
-    return separation(load_table(spark, data_dir, "application_train"))
+    return separation(fan_out(load_table(spark, data_dir, "application_train"), APPLICANT))
 
 
 def class_balance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

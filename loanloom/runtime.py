@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a shared folder, reliable checkpoints and concurrent actions."""
+"""What jobs need from the cluster: a shared folder, reliable checkpoints and busy cores."""
 
 import tempfile
 import uuid
@@ -13,6 +13,9 @@ from loanloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FAN_OUT_TASK_BYTES = 256 * 1024
+_SCAN_TASK_BYTES = 16 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -42,6 +45,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which is the size of the files for a table read from storage."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fan_out(table: DataFrame, key: str) -> DataFrame:
+    """Deal a small stored table out by ``key``, ahead of work that is heavy per row.
+
+    Spark reads a few megabytes in one task however many cores are idle. A larger table already
+    gets a task per core, and is left as it is.
+    """
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _FAN_OUT_TASK_BYTES)
+    return table.repartition(tasks, key) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else table
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
