@@ -23,6 +23,20 @@ def rewrite(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     )
 
 
+def cells(table: DataFrame, array: str, value_name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the SQL ``array``: ``keep``, its ``place`` from 0, and its value.
+
+    The array is projected first, which compiles it. The outer generator stops Spark from building
+    it a second time just to filter out empty ones.
+    """
+    kept = [quote(name) for name in keep]
+    return (
+        table.selectExpr(*kept, f"{array} AS _cells")
+        .selectExpr(*kept, f"posexplode_outer(_cells) AS (place, {quote(value_name)})")
+        .where("place IS NOT NULL")
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 

@@ -2,9 +2,6 @@
 
 INFINITY = "double('inf')"
 
-_DIGIT_GROUP = 10**13
-_DIGIT_GROUPS = 4
-
 
 def without_nan(value: str) -> str:
     return f"nanvl({value}, NULL)"
@@ -35,15 +32,15 @@ def exact(count: str) -> str:
     return f"CAST({count} AS DECIMAL(38, 0))"
 
 
-def fraction_key(numerator: str, denominator: str) -> str:
+def fraction_key(numerator: str, denominator: str, digit_bits: int = 16) -> str:
     """A key that orders fractions from 0 to 1 exactly, where doubles would round them together.
 
-    It is the long division to 52 digits, which tells apart any two different fractions whose
-    denominators are below 10**25.
+    It is six digits of the long division, which tells apart any fractions whose denominators have
+    fewer than ``3 * digit_bits`` bits. The default suits bigints; ``exact`` operands allow 30.
     """
-    groups, remainder, divisor = [], exact(numerator), exact(denominator)
-    for _ in range(_DIGIT_GROUPS):
-        shifted = f"({remainder}) * {_DIGIT_GROUP}"
-        groups.append(f"({shifted}) div {divisor}")
-        remainder = f"({shifted}) % {divisor}"
-    return f"array({', '.join(groups)})"
+    digits, remainder = [], numerator
+    for _ in range(6):
+        shifted = f"({remainder}) * {2**digit_bits}"
+        digits.append(f"({shifted}) div ({denominator})")
+        remainder = f"({shifted}) % ({denominator})"
+    return f"array({', '.join(digits)})"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import array_of, exprs, literal, literal_array, quote
+from loanloom.functions.frames import cells
 from loanloom.operators.ordering import running_totals
 
 # Where each value becomes a column or a list entry, more than this cannot be a usable table.
@@ -25,12 +26,9 @@ def long_form(
     """
     if not isinstance(columns, Mapping):
         columns = {name: quote(name) for name in columns}
-    kept = [quote(name) for name in keep]
-    return table.selectExpr(
-        *kept, f"posexplode({array_of(columns.values(), 'string')}) AS (_place, category_value)"
-    ).selectExpr(
-        *kept, f"{literal_array(columns, 'string')}[_place] AS column_name", "category_value"
-    )
+    name = f"{literal_array(columns, 'string')}[place] AS column_name"
+    values = cells(table, array_of(columns.values(), "string"), "category_value", keep)
+    return values.selectExpr(*map(quote, keep), name, "category_value")
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -70,13 +68,13 @@ def assign_codes(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> Dat
     )
 
 
-def list_values(cells: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def list_values(values: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The sorted distinct non-null values of each column of a ``long_form`` table.
 
     This is for values that will each become a column. It fails rather than leave any out.
     """
     rows = (
-        cells.where("category_value IS NOT NULL")
+        values.where("category_value IS NOT NULL")
         .select("column_name", "category_value")
         .distinct()
         .take(MAX_LISTED_VALUES + 1)

@@ -41,6 +41,10 @@ class CellTree:
             parts[2 * node + 1], parts[2 * node + 2] = part[~beyond], part[beyond]
         return tree
 
+    @property
+    def cell_count(self) -> int:
+        return len(self.cuts) + 1
+
     def cell_of(self, points: np.ndarray, nudges: np.ndarray) -> np.ndarray:
         """Each point's cell. ``nudges`` holds one fixed random number from 0 to 1 per point."""
         positions, rows = self._positions(points, nudges), np.arange(len(points))

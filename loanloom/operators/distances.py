@@ -1,5 +1,6 @@
 """Distances that mix numbers and categories, measured inside one cell of the neighbour join."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,17 +45,15 @@ class Points:
 
         Returns seeker rows, member rows and distances, ordered by seeker, distance and member id.
         """
-        size = max(1, _CHUNK_ESTIMATES // len(members))
         chunks = [
-            self._closest(seekers[start : start + size], members, radii[start : start + size], k)
-            for start in range(0, len(seekers), size)
+            self._closest(seekers[chunk], members, floors, radii[chunk], k)
+            for chunk, floors in self._squared_floors(seekers, members)
         ]
         return tuple(np.concatenate(parts) for parts in zip(*chunks))
 
     def _closest(
-        self, seekers: np.ndarray, members: np.ndarray, radii: np.ndarray, k: int
+        self, seekers: np.ndarray, members: np.ndarray, floors: np.ndarray, radii: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        floors = self._squared_floors(seekers, members)
         if len(members) > k:
             # Any k + 1 members include k others, so the farthest of them bounds the search.
             likely = members[np.argpartition(floors, k, axis=1)[:, : k + 1]]
@@ -68,12 +67,18 @@ class Points:
         best = order[np.arange(len(order)) - np.searchsorted(left[order], left[order]) < k]
         return left[best], right[best], distances[best]
 
-    def _squared_floors(self, seekers: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """Lower bounds on the squared distances, from one matrix product."""
-        right = self.numbers[members]
-        centre = right.mean(axis=0)
-        left, right = self.numbers[seekers] - centre, right - centre
-        floors = (-2 * left) @ right.T
-        floors += (1 - _ROUNDING) * np.square(left).sum(axis=1)[:, None]
-        floors += (1 - _ROUNDING) * np.square(right).sum(axis=1)
-        return floors
+    def _squared_floors(
+        self, seekers: np.ndarray, members: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Per chunk of seekers, lower bounds on the squared distances, from one matrix product."""
+        centre = np.median(self.numbers[members], axis=0)
+        right = self.numbers[members] - centre
+        right_squares = (1 - _ROUNDING) * np.square(right).sum(axis=1)
+        size = max(1, _CHUNK_ESTIMATES // len(members))
+        for start in range(0, len(seekers), size):
+            chunk = slice(start, start + size)
+            left = self.numbers[seekers[chunk]] - centre
+            floors = (-2 * left) @ right.T
+            floors += (1 - _ROUNDING) * np.square(left).sum(axis=1)[:, None]
+            floors += right_squares
+            yield chunk, floors

@@ -13,20 +13,29 @@ from loanloom.runtime import estimated_bytes
 HOT_KEY_ROWS = 100_000
 # Only the heaviest keys are salted; any other key then holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# About 100 MB as a hash table of bigints.
+MAX_BROADCAST_KEYS = 2_000_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _SALT = "_salt"
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot_rows: int = HOT_KEY_ROWS
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    past_facts: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left or inner join of ``facts`` to a ``lookup`` that has one row per key.
 
     A lookup under Spark's broadcast threshold is left to be broadcast. Otherwise hot keys, null
     included, are salted: their fact rows spread over all tasks and their lookup row goes to each.
+    A stream cannot be sampled ahead, so its hot keys are taken from ``past_facts``, if given.
     """
-    hot = [] if facts.isStreaming or fits_broadcast(lookup) else _hot_keys(facts, key, hot_rows)
+    known = facts if past_facts is None else past_facts
+    hot = [] if known.isStreaming or fits_broadcast(lookup) else _hot_keys(known, key, hot_rows)
     if not hot:
         return facts.join(lookup, key, how)
 
@@ -39,6 +48,17 @@ def lookup_join(
     return salted.join(lookup.withColumn(_SALT, F.explode(copies)), [key, _SALT], how).drop(_SALT)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows whose key is in ``keys``, a column of distinct values that is cheap to read twice.
+
+    The keys are counted. If they are few they are broadcast, so that ``rows`` is never shuffled.
+    """
+    (key,) = keys.columns
+    if keys.count() <= max_broadcast:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return lookup_join(rows, keys, key, "inner")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import literal, quote
@@ -35,11 +35,11 @@ EXACT = 1.0
 APPROXIMATE = 0.5
 
 MIN_CELL_ROWS, MAX_CELL_ROWS = 128, 4_096
-# The tree is fitted on a sample of at most 2**14 * 16 rows; past that, cells grow instead.
-MAX_TREE_DEPTH = 14
+# The tree is fitted on a sample of at most 2**13 * 16 rows; past that, cells grow instead.
+MAX_TREE_DEPTH = 13
 SAMPLE_ROWS_PER_CELL = 16
-# A much visited cell is copied, so that one task serves the visitors of only this many cells.
-ORIGINS_PER_TASK = 32
+# A much visited cell is copied, so that one task serves at most about this many visitors.
+MAX_VISITORS = 2**17
 
 _CANDIDATES = "id bigint, neighbour_id bigint, distance double"
 _HOME_RESULT = "radius double, visits array<bigint>, ids array<bigint>, distances array<double>"
@@ -95,12 +95,12 @@ class _Search:
         A later copy is nobody's neighbour, and has the same neighbours as the last one kept.
         """
         identity = "continuous, categories" if self.penalty else "continuous"
-        digests = points.selectExpr("id", f"sha2(to_json(struct({identity})), 256) AS digest")
         crowds = points.groupBy(F.expr(f"xxhash64({identity})")).count()
         if crowds.where(f"count > {self.cell_rows / 2}").isEmpty():
             return self._run(points, count)
 
-        digests = checkpoint(digests)
+        digest = f"sha2(to_json(struct({identity})), 256)"
+        digests = checkpoint(points.selectExpr("id", f"{digest} AS digest"))
         nth = "row_number() OVER (PARTITION BY digest ORDER BY id)"
         kept = checkpoint(digests.selectExpr("*", f"{nth} AS nth").where(f"nth <= {self.k + 1}"))
         found = checkpoint(self._run(checkpoint(points.join(kept, "id", "left_semi")), kept.count()))
@@ -128,8 +128,9 @@ class _Search:
         )
 
         point = ["id", "continuous", "categories"]
+        cells_per_origin = max(1, MAX_VISITORS * tree.cell_count // count)
         visitors = home.selectExpr(
-            *point, "radius", f"cell div {ORIGINS_PER_TASK} AS origin", "explode(visits) AS cell"
+            *point, "radius", f"cell div {cells_per_origin} AS origin", "explode(visits) AS cell"
         )
         hosts = home.select(*point, "cell").join(visitors.select("cell", "origin").distinct(), "cell")
         meetings = visitors.unionByName(hosts, allowMissingColumns=True)
@@ -178,7 +179,7 @@ class _Search:
         )
 
 
-def _per_group(rows: DataFrame, *keys: str):
+def _per_group(rows: DataFrame, *keys: str) -> GroupedData:
     """Group with a fixed number of tasks: the work per byte is too high to merge small ones."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *keys).groupBy(*keys)

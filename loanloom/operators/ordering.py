@@ -13,6 +13,9 @@ from loanloom.functions.expressions import exprs, quote
 from loanloom.functions.hashing import seeded_hash
 from loanloom.runtime import checkpoint
 
+# The most rows that one window of a running total covers.
+SLICE_ROWS = 2**15
+
 # A class is ranked in 2**14 slices, which keeps a slice under a million rows up to 16 billion.
 _SLICE_BITS = 14
 
@@ -31,12 +34,12 @@ def running_totals(
     sliced = checkpoint(
         rows.repartitionByRange(*groups, order)
         .sortWithinPartitions(*groups, order)
-        .selectExpr("*", "monotonically_increasing_id() AS _place", "spark_partition_id() AS _part")
-    ).selectExpr("*", f"struct(_part, struct({', '.join(groups)}) AS _group) AS _slice")
+        .selectExpr("*", "monotonically_increasing_id() AS _place")
+    ).selectExpr("*", f"_place div {SLICE_ROWS} AS _slice", f"struct({', '.join(groups)}) AS _group")
 
-    whole_group = "PARTITION BY _slice._group"
-    across = f"{whole_group} ORDER BY _slice._part"
-    within = "PARTITION BY _slice ORDER BY _place"
+    whole_group = "PARTITION BY _group"
+    across = f"{whole_group} ORDER BY _slice"
+    within = "PARTITION BY _slice, _group ORDER BY _place"
     so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     of_slice, carried, results = [], [], []
     for name in amounts:
@@ -51,8 +54,9 @@ def running_totals(
             f"coalesce(lead({name}) OVER ({within}), _after_{name}) AS next_{name}",
             f"total_{name}",
         ]
-    slices = sliced.groupBy("_slice").agg(*exprs(*of_slice)).selectExpr("_slice", *carried)
-    return sliced.join(slices, "_slice").selectExpr(*map(quote, rows.columns), *results)
+    keys = ["_slice", "_group"]
+    slices = sliced.groupBy(keys).agg(*exprs(*of_slice)).selectExpr(*keys, *carried)
+    return sliced.join(slices, keys).selectExpr(*map(quote, rows.columns), *results)
 
 
 def shuffled_rank(rows: DataFrame, key: str, label: str, seed: int, purpose: str) -> DataFrame:

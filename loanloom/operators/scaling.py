@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loanloom.functions.expressions import exprs, literal_array
-from loanloom.functions.frames import rewrite
+from loanloom.functions.frames import cells, rewrite
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class Scaler:
         """One pass for all features. A constant feature gets exactly its value and deviation 0."""
         constant = "min(value) = max(value)"
         moments = sorted(
-            rows.selectExpr("posexplode(continuous) AS (place, value)")
+            cells(rows, "continuous", "value")
             .groupBy("place")
             .agg(
                 *exprs(

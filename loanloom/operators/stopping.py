@@ -48,7 +48,7 @@ def stopping_points(cases: DataFrame, by: Sequence[str], rules: Sequence[Stoppin
         .agg(*exprs(f"array({watched}) AS watched"))
         .selectExpr(*runs, "step", "inline(watched)")
         .where("whole > 0")
-        .selectExpr("*", f"{fraction_key('part', 'whole')} AS merit")
+        .selectExpr("*", f"{fraction_key('part', 'whole', digit_bits=30)} AS merit")
     )
 
     # From here on a run has one row per step, however many scores it logged.

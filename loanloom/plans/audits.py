@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.columns import ambiguous_names, float_columns, suffix_clashes
 from loanloom.functions.expressions import array_of, exprs, literal, literal_array, quote
-from loanloom.functions.frames import local_table, union_all
+from loanloom.functions.frames import cells, local_table, union_all
 from loanloom.functions.numeric import is_infinite, without_nan
 from loanloom.operators.joins import star_join
 from loanloom.plans.history import ROLLUPS, Categories, History, feature_columns, owner_link
@@ -139,7 +139,10 @@ def matrix_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how many values cleaning replaces, since a filled zero looks like a real one."""
     applications, history = load_inputs(spark, data_dir)
     joined = star_join(applications, history.all_features(_NO_CATEGORIES), APPLICANT)
-    return gap_report(joined.drop(APPLICANT, TARGET, *_COUNT_LISTS))
+    # The application's own gaps need no join, so its many columns are not shuffled for it.
+    own = applications.drop(APPLICANT).toDF(*joined.columns[1 : len(applications.columns)])
+    added = joined.drop(APPLICANT, *own.columns, *_COUNT_LISTS)
+    return gap_report(own.drop(TARGET)).unionByName(gap_report(added))
 
 
 def gap_report(table: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def gap_report(table: DataFrame) -> DataFrame:
         for name in table.columns
     )
     return (
-        table.selectExpr(f"posexplode({array_of(states, 'boolean')}) AS (place, infinite)")
+        cells(table, array_of(states, "boolean"), "infinite")
         .groupBy("place")
         .agg(
             *exprs(

@@ -12,6 +12,7 @@ from loanloom.operators.stopping import StoppingRule, stopping_points
 from loanloom.sources.tables import APPLICANT, TARGET, load_tables
 
 MODEL = ["model_name"]
+SCORE_BANDS = 10
 
 # The rules by which the boosted trees, the neural net and the interaction model stop.
 STOPPING_RULES = (StoppingRule("auc", 50), StoppingRule("auc", 30), StoppingRule("accuracy", 10))
@@ -22,10 +23,18 @@ def usable_scores(log: DataFrame) -> DataFrame:
     return log.where("score BETWEEN 0 AND 1")
 
 
-def labelled_cases(log: DataFrame, applications: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The usable scores of applicants with a known outcome, with that outcome as ``label``."""
+def labelled_cases(
+    log: DataFrame,
+    applications: DataFrame,
+    also: Sequence[str] = (),
+    past_log: DataFrame | None = None,
+) -> DataFrame:
+    """The usable scores of applicants with a known outcome, with that outcome as ``label``.
+
+    For a streamed log, ``past_log`` shows which applicants are scored often enough to skew the join.
+    """
     outcomes = applications.selectExpr(APPLICANT, f"{TARGET} AS label", *also)
-    return lookup_join(usable_scores(log), outcomes, APPLICANT, "inner")
+    return lookup_join(usable_scores(log), outcomes, APPLICANT, "inner", past_log)
 
 
 def _cases(
@@ -58,6 +67,17 @@ def accuracy_and_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(_cases(spark, data_dir), MODEL, metrics)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and tenth of the score range, the claimed and the observed rate of trouble.
+
+    The Brier score says how well a model is calibrated; this shows where it is off.
+    """
+    band = f"least(floor(score * {SCORE_BANDS}), {SCORE_BANDS - 1}) AS score_band"
+    metrics = ["case_count", "positives", "mean_score", "brier"]
+    bands = evaluate(_cases(spark, data_dir).selectExpr("*", band), [*MODEL, "score_band"], metrics)
+    return bands.selectExpr("*", "positives / case_count AS positive_rate")
+
+
 def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC, Gini and KS within a known error, without sorting its scores."""
     return approximate_ranking(_cases(spark, data_dir), MODEL)

@@ -54,6 +54,13 @@ SELECT model_name, count(*) AS case_count, {CORRECT} AS correct, {CORRECT} / cou
 FROM {cases()} GROUP BY model_name
 """
 
+SCORE_CALIBRATION = f"""
+SELECT model_name, least(floor(score * 10), 9)::BIGINT AS score_band, count(*) AS case_count,
+       count(*) FILTER (target = 1) AS positives, avg(score) AS mean_score,
+       avg((score - target) ** 2) AS brier, avg(target) AS positive_rate
+FROM {cases()} GROUP BY model_name, score_band
+"""
+
 THRESHOLD_TABLE = f"""
 SELECT model_name, threshold, pos, neg, tp, fp, all_pos - tp AS fn, all_neg - fp AS tn
 FROM {_BY_MODEL}

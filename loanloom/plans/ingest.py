@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.expressions import literal
+from loanloom.functions.frames import union_all
 from loanloom.operators.vectors import pack_by_type
 from loanloom.runtime import fan_out, new_folder
 from loanloom.sources import csv_payloads
@@ -12,6 +13,7 @@ from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, TABLES, TARGET, load_table
 
+FEEDS = ("bureau", "previous_application", "installments_payments")
 # The only feed that is delivered as UTF-8; all others are Latin-1.
 UTF_8_FEED = "previous_application"
 
@@ -52,6 +54,17 @@ def ingest_previous_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accepted(spark, data_dir, "previous_application")
 
 
+def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that a load sets aside, with its file, place and reason, for the sender to fix."""
+    deliveries = _deliveries(spark, data_dir)
+    return union_all(
+        csv_payloads.rejected_records(parse_feed(deliveries, feed)).selectExpr(
+            f"{literal(feed)} AS feed", "*"
+        )
+        for feed in FEEDS
+    )
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered column's type, judged by all its values: types decide what is categorical."""
     text = f"""IF(feed = {literal(UTF_8_FEED)},

@@ -9,6 +9,7 @@ from loanloom.functions.expressions import exprs
 from loanloom.plans.history import ROLLUPS, History, feature_columns
 from loanloom.plans.layout import MatrixLayout
 from loanloom.runtime import new_folder
+from loanloom.sources.csv_files import CsvTable
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import load_table, load_tables
@@ -82,6 +83,13 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess(data_dir, new_folder(spark, "matrix")).packed()
 
 
+def export_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the matrix as headed CSV for tools without Parquet; return what they read, packed."""
+    folder = new_folder(spark, "matrix-export")
+    matrix = preprocess(data_dir, folder / "matrix")
+    return matrix.layout.pack(CsvTable(folder / "csv").replace(matrix.rows))
+
+
 def new_applicant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix of the undecided applications in the training layout; return it packed."""
     training, history = load_inputs(spark, data_dir)

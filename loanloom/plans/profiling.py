@@ -1,15 +1,17 @@
-"""How each application feature, taken alone, relates to repayment trouble."""
+"""How each feature, taken alone, relates to repayment trouble."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.columns import string_columns
 from loanloom.functions.expressions import literal_array
+from loanloom.functions.frames import cells
 from loanloom.operators.categories import fit_modes, long_form
 from loanloom.operators.classes import class_balance
 from loanloom.operators.cleaning import fill_mode
 from loanloom.operators.metrics import evaluate
 from loanloom.plans.encoding import feature_roles
-from loanloom.runtime import fan_out
+from loanloom.plans.matrix import preprocess
+from loanloom.runtime import fan_out, new_folder
 from loanloom.sources.tables import APPLICANT, TARGET, load_table
 
 _SEPARATION_METRICS = ["mean_positive", "mean_negative", "auc", "gini", "ks"]
@@ -18,9 +20,8 @@ _SEPARATION_METRICS = ["mean_positive", "mean_negative", "auc", "gini", "ks"]
 def separation(table: DataFrame) -> DataFrame:
     """Per numeric feature of a labelled table, its class means and its power when used as a score."""
     roles = feature_roles(table)
-    cases = roles.assemble(table, [TARGET]).selectExpr(
-        f"{TARGET} AS label", "posexplode(continuous) AS (place, score)"
-    )
+    values = cells(roles.assemble(table, [TARGET]), "continuous", "score", keep=[TARGET])
+    cases = values.withColumnRenamed(TARGET, "label")
     return evaluate(cases, ["place"], _SEPARATION_METRICS).selectExpr(
         f"{literal_array(roles.continuous, 'string')}[place] AS column_name", *_SEPARATION_METRICS
     )
@@ -31,10 +32,17 @@ def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation(fan_out(load_table(spark, data_dir, "application_train"), APPLICANT))
 
 
+def history_feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each feature that the history tables add, to show which roll-ups earn their cost."""
+    matrix = preprocess(data_dir, new_folder(spark, "matrix"))
+    features = [name for name in matrix.rows.columns if name not in (APPLICANT, TARGET)]
+    return separation(matrix.rows.select(TARGET, *features[len(matrix.layout.application_columns) :]))
+
+
 def class_balance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and the rate of trouble for each category value, gaps counting as the mode."""
     applications = load_table(spark, data_dir, "application_train")
     columns = string_columns(applications)
     filled = fill_mode(applications.select(TARGET, *columns), fit_modes(applications, columns))
-    cells = long_form(filled, columns, keep=[TARGET]).where("category_value IS NOT NULL")
-    return class_balance(cells, TARGET, by=["column_name", "category_value"]).drop("row_count")
+    values = long_form(filled, columns, keep=[TARGET]).where("category_value IS NOT NULL")
+    return class_balance(values, TARGET, by=["column_name", "category_value"]).drop("row_count")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.hashing import content_digest
 from loanloom.operators.cleaning import fill_zero
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import rows_with_keys
 from loanloom.plans.history import ROLLUPS, History
 from loanloom.plans.matrix import FeatureMatrix, load_inputs, store_matrix
-from loanloom.runtime import new_folder
+from loanloom.runtime import checkpoint, new_folder
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, load_table
@@ -54,7 +54,8 @@ class RunningFeatures:
         }
         states = delivery.states(self.name, categories)
         if before["deliveries"]:
-            touched = stored.read().join(states, APPLICANT, "left_semi")
+            states = checkpoint(states)
+            touched = rows_with_keys(stored.read(), states.select(APPLICANT))
             states = ROLLUPS[self.name].counting(categories).merge(touched.unionByName(states))
         properties = {"deliveries": [*before["deliveries"], delivery_id], "categories": categories}
         stored.upsert(states, [APPLICANT], properties)
@@ -68,12 +69,11 @@ def refresh_payments(location: Location, payments: DataFrame, delivery: DataFram
     filled zeros out of the new means, and makes a repeated delivery harmless. No other history
     table is read, and only the touched rows are written. Returns the touched applicants.
     """
-    matrix = FeatureMatrix.read(location).rows
-    touched = delivery.select(APPLICANT).distinct()
-    their_payments = lookup_join(payments, touched, APPLICANT, "inner")
-    features = fill_zero(ROLLUPS["installments_payments"].apply(their_payments))
+    touched = checkpoint(delivery.select(APPLICANT).distinct())
+    features = fill_zero(ROLLUPS["installments_payments"].apply(rows_with_keys(payments, touched)))
     stale = [name for name in features.columns if name != APPLICANT]
-    updated = matrix.drop(*stale).join(features, APPLICANT)
+    their_rows = rows_with_keys(FeatureMatrix.read(location).rows, touched)
+    updated = their_rows.drop(*stale).join(features, APPLICANT)
     StoredTable(location).upsert(updated, [APPLICANT])
     return touched
 

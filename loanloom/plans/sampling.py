@@ -8,7 +8,8 @@ from loanloom.operators.classes import class_balance, count_classes, filter_by_c
 from loanloom.operators.cleaning import fill_mode
 from loanloom.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from loanloom.operators.resampling import NEIGHBOURS, balanced_draws, oversample
-from loanloom.operators.splitting import SPLITS, fingerprints, get_or_create_split
+from loanloom.operators.splitting import SPLITS, TEST, fingerprints, get_or_create_split, take_split
+from loanloom.operators.vectors import pack_by_type
 from loanloom.plans.encoding import feature_roles
 from loanloom.runtime import new_folder
 from loanloom.sources.files import Location
@@ -48,6 +49,14 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_set.join(balance, "split", "left").fillna(0, ["row_count", "positives", "negatives"])
 
 
+def held_out_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set's applications, packed, so that an outside system can be judged on the same rows."""
+    applications = load_table(spark, data_dir, "application_train")
+    split = get_or_create_split(applications, APPLICANT, TARGET, new_folder(spark, "split"), SEED)
+    held_out = take_split(applications, split.assignments, APPLICANT, TEST)
+    return pack_by_type(held_out, [APPLICANT, TARGET])
+
+
 def _application_points(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = load_table(spark, data_dir, "application_train")
     roles = feature_roles(applications)

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and busy cores."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -16,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FAN_OUT_TASK_BYTES = 256 * 1024
 _SCAN_TASK_BYTES = 16 * 1024 * 1024
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -36,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """A place in the shared folder that nothing has used yet."""
-    return Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    log.info("Storing under %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -56,6 +61,8 @@ def fan_out(table: DataFrame, key: str) -> DataFrame:
     Spark reads a few megabytes in one task however many cores are idle. A larger table already
     gets a task per core, and is left as it is.
     """
+    if table.isStreaming:
+        return table
     size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _FAN_OUT_TASK_BYTES)
     return table.repartition(tasks, key) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else table

@@ -11,7 +11,25 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Jobs of a few seconds on one machine spend most of their time warming up. Small memory pages, a
+# young generation that is reused rather than grown, and the JVM's quick compiler all shorten that.
+SMALL_RUN_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shared folder come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def start_local_session(name: str, cores: int = 8) -> SparkSession:
+    """A session on this machine, for tests and for trial runs on small tables."""
+    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return start_session(name, SMALL_RUN_SETTINGS | local)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import float_columns, string_columns
 from loanloom.functions.expressions import array_of, exprs, literal, quote
-from loanloom.functions.frames import rewrite
+from loanloom.functions.frames import cells, rewrite
 from loanloom.functions.numeric import is_infinite, without_nan
 from loanloom.sources import csv_fields
 from loanloom.sources.files import Location
@@ -56,7 +56,7 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     if not columns:
         return {}
     found = dict(
-        texts.selectExpr(f"posexplode({array_of(map(quote, columns), 'string')}) AS (place, field)")
+        cells(texts, array_of(map(quote, columns), "string"), "field")
         .groupBy("place")
         .agg(*exprs(csv_fields.inferred_type(csv_fields.width_of("field"))))
         .collect()
@@ -77,22 +77,27 @@ def _typed(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rewrite(texts, {name: convert(name) for name in texts.columns})
 
 
+def write_csv(rows: DataFrame, folder: Location, encoding: str = csv_fields.UTF_8) -> None:
+    """Write headed files to a new folder. A gap is an empty field; infinities are inf and -inf."""
+
+    def spelled(number: str) -> str:
+        infinity = f"IF({number} > 0, 'inf', '-inf')"
+        return f"IF({is_infinite(number)}, {infinity}, string({without_nan(number)}))"
+
+    fields = {name: spelled(quote(name)) for name in float_columns(rows)}
+    fields |= {name: csv_fields.parse(quote(name), "string") for name in string_columns(rows)}
+    rewrite(rows, fields).write.csv(folder.uri, encoding=encoding, lineSep="\n", **_DIALECT)
+
+
 class CsvTable(StoredTable):
     """A stored table whose files are headed UTF-8 CSV, for handing rows to tools without Parquet.
 
-    A missing value is an empty field and infinities are ``inf`` and ``-inf``. Everything is read
-    back unchanged, except that NaN and text spelled like a missing value become null.
+    Every file has all columns, so the table is never partitioned. Everything is read back
+    unchanged, except that NaN and text spelled like a missing value become null.
     """
 
     def _write_folder(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
-        def spelled(number: str) -> str:
-            infinity = f"IF({number} > 0, 'inf', '-inf')"
-            return f"IF({is_infinite(number)}, {infinity}, string({without_nan(number)}))"
-
-        fields = {name: spelled(quote(name)) for name in float_columns(rows)}
-        fields |= {name: csv_fields.parse(quote(name), "string") for name in string_columns(rows)}
-        writer = rewrite(rows, fields).write.partitionBy(*partition_by)
-        writer.csv(folder.uri, lineSep="\n", **_DIALECT)
+        write_csv(rows, folder)
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.location.spark.read.csv(

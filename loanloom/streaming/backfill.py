@@ -14,14 +14,16 @@ from pyspark.sql.types import StructType
 from loanloom.sources.files import Location
 
 DELIVERIES = 3
+# A larger backlog is worked off in several batches, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 256 * 2**30
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def arrivals(landing: Location, schema: StructType) -> DataFrame:
     """The stream of all Parquet files that appear under ``landing``."""
-    reader = landing.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(landing.uri)
+    reader = landing.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(landing.uri, recursiveFileLookup=True)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

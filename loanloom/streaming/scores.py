@@ -51,12 +51,15 @@ def score_arrivals(
     return append_once(applications, score, output)
 
 
-def track_daily_quality(log: DataFrame, outcomes: DataFrame, output: Location) -> DataStreamWriter:
+def track_daily_quality(
+    log: DataFrame, outcomes: DataFrame, output: Location, past_log: DataFrame | None = None
+) -> DataStreamWriter:
     """Keep each model's daily measures current. A late score counts under its own date."""
-    cases = labelled_cases(log, outcomes).selectExpr("*", "date(scored_at) AS score_date")
+    cases = labelled_cases(log, outcomes, past_log=past_log)
+    dated = cases.selectExpr("*", "date(scored_at) AS score_date")
     day = ["model_name", "score_date"]
     metrics = ["case_count", "positives", "mean_score", "brier", "accuracy"]
-    return upsert_changes(evaluate(cases, day, metrics), day, output)
+    return upsert_changes(evaluate(dated, day, metrics), day, output)
 
 
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +83,7 @@ def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the score log in, with restarts, and return each model's stored daily measures."""
     folder = new_folder(spark, "score-stream")
-    tables = load_tables(spark, data_dir, "model_scores", "application_train")
-    backfill(
-        tables["model_scores"],
-        folder,
-        lambda stream: track_daily_quality(stream, tables["application_train"], folder / "quality"),
-    )
-    return StoredTable(folder / "quality").read()
+    log, outcomes = load_tables(spark, data_dir, "model_scores", "application_train").values()
+    output = folder / "quality"
+    backfill(log, folder, lambda stream: track_daily_quality(stream, outcomes, output, past_log=log))
+    return StoredTable(output).read()

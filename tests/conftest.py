@@ -3,24 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from loanloom.session import start_session
+from loanloom.session import start_local_session
 from loanloom.sources.files import Location
 from tests.rough_tables import write_rough_tables
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = start_session(
-        "loanloom-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+def spark():
+    session = start_local_session("loanloom-tests")
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,7 +4,7 @@ import csv
 import io
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +17,7 @@ from loanloom.sources.csv_payloads import accepted_records, parse_payloads, reje
 from loanloom.sources.tables import TABLES, load_table
 from loanloom.streaming.ingest import stream_installment_csv
 from tests.rough_tables import ODD_TEXTS
-from tests.support import INF, NAN, assert_rows
+from tests.support import INF, NAN, assert_rows, rows_of
 
 COLUMNS = {"id": "bigint", "amount": "double", "note": "string"}
 
@@ -27,11 +27,16 @@ def parsed(spark, *payloads, encoding=UTF_8, columns=COLUMNS):
     return parse_payloads(files, columns, encoding)
 
 
-def plain_records(file: dict) -> list[dict]:
-    """A delivered file's records as Python's own CSV reader sees them, without overlong ones."""
+def plain_rows(file: dict) -> list[list[str]]:
+    """A delivered file as Python's own CSV reader sees it."""
     codec = "utf-8-sig" if file["feed"] == "previous_application" else "latin-1"
     text = (file["payload"] or b"").decode(codec, "replace")
-    header, *records = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+
+
+def plain_records(file: dict) -> list[dict]:
+    """The file's records by header name, without the overlong ones."""
+    header, *records = plain_rows(file) or [[]]
     names = [name.lower() for name in header]
     padded = (row + [""] * (len(names) - len(row)) for row in records if len(row) <= len(names))
     return [
@@ -59,6 +64,10 @@ def fits(texts, sql_type: str) -> bool:
     return True
 
 
+def is_readable(record: dict, columns: dict) -> bool:
+    return all(fits([record.get(name)], kind) for name, kind in columns.items())
+
+
 @pytest.mark.parametrize(
     ("job", "feed"),
     [
@@ -74,7 +83,7 @@ def test_loaded_feeds_match_a_plain_python_reader(spark, data_root, job, feed):
         for file in pq.read_table(data_root / "sf0.1" / "csv_files.parquet").to_pylist()
         if file["feed"] == feed
         for record in plain_records(file)
-        if all(fits([record.get(name)], kind) for name, kind in columns.items())
+        if is_readable(record, columns)
     ]
     assert_rows(job(spark, str(data_root / "sf0.1")), expected)
 
@@ -177,6 +186,16 @@ def test_loading_a_feed_again_adds_no_rows(spark, data_root, folder):
     assert second.count() == first.count() > rejected_records(second).count() > 0
 
 
+def test_every_delivered_record_is_either_accepted_or_listed_as_rejected(spark, data_root):
+    expected = Counter()
+    for file in pq.read_table(data_root / "sf0.1" / "csv_files.parquet").to_pylist():
+        columns = TABLES[file["feed"]].columns
+        accepted = sum(is_readable(record, columns) for record in plain_records(file))
+        expected[file["feed"], file["file_id"]] = len(plain_rows(file)[1:]) - accepted
+    rejected = rows_of(ingest.rejected_csv_records(spark, str(data_root / "sf0.1")))
+    assert rejected and Counter(row[:2] for row in rejected) == expected
+
+
 def test_a_csv_table_returns_every_value_unchanged(spark, folder, tmp_path):
     chance = random.Random(4)
     alphabet = 'a ,"\n\r\t\\#\0é\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'

@@ -1,8 +1,8 @@
 import pytest
 
 from loanloom.functions.frames import local_table
-from loanloom.operators.joins import bridge_join, fits_broadcast, lookup_join, star_join
-from tests.support import assert_rows, rows_of
+from loanloom.operators.joins import bridge_join, fits_broadcast, lookup_join, rows_with_keys, star_join
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -17,6 +17,14 @@ def test_hot_keys_are_spread_over_tasks_without_changing_the_join(spark, as_on_a
     assert len(tasks) > 2
 
 
+@pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_when_counted_to_be_few(spark, as_on_a_cluster, max_broadcast, is_broadcast):
+    rows = local_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, value string")
+    kept = rows_with_keys(rows, local_table(spark, [(1,), (3,), (None,)], "key bigint"), max_broadcast)
+    assert ("BroadcastExchange" in plan_of(kept)) == is_broadcast
+    assert_rows(kept, [(1, "a"), (1, "b")])
+
+
 def test_only_a_table_of_known_small_size_counts_as_broadcastable(spark):
     assert fits_broadcast(spark.range(10))
     assert not fits_broadcast(spark.range(10**9))

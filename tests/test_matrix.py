@@ -1,5 +1,6 @@
 import csv
 import logging
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,12 @@ import pytest
 from loanloom.functions.columns import ambiguous_names
 from loanloom.plans.history import ROLLUPS
 from loanloom.plans.layout import MatrixLayout
-from loanloom.plans.matrix import FeatureMatrix, load_inputs, preprocess
+from loanloom.plans.matrix import FeatureMatrix, export_feature_matrix, load_inputs, preprocess
 from loanloom.plans.matrix_sql import FEATURE_MATRIX
+from loanloom.plans.profiling import history_feature_separation
+from loanloom.sources.csv_fields import MISSING_TOKENS
 from loanloom.sources.tables import TABLES, load_table
-from tests.support import assert_agrees_with_sql, plan_of
+from tests.support import assert_agrees_with_sql, pairwise_auc, plan_of
 
 INPUTS = ["application_train", *ROLLUPS]
 
@@ -53,6 +56,23 @@ def test_empty_inputs_give_a_matrix_too(data_root, folder, tmp_path, emptied):
     assert_agrees_with_sql(matrix.packed(), FEATURE_MATRIX, str(tmp_path))
 
 
+def test_the_exported_matrix_differs_only_in_text_spelled_like_a_gap(spark, rough_dir):
+    texts = f"list_transform(string_values, lambda text: if(text IN {MISSING_TOKENS}, NULL, text))"
+    expected = f"SELECT * REPLACE ({texts} AS string_values) FROM ({FEATURE_MATRIX})"
+    assert_agrees_with_sql(export_feature_matrix(spark, rough_dir), expected, rough_dir)
+
+
+def test_history_features_are_ranked_with_absent_history_as_zero(spark, data_root):
+    source = data_root / "sf0.001"
+    report = {row.column_name: row for row in history_feature_separation(spark, str(source)).collect()}
+    applications = pq.read_table(source / "application_train.parquet").to_pydict()
+    credits = Counter(pq.read_table(source / "bureau.parquet")["sk_id_curr"].to_pylist())
+
+    expected = pairwise_auc(applications["target"], (credits[key] for key in applications["sk_id_curr"]))
+    assert report["bureau_count"].auc == pytest.approx(expected)
+    assert "amt_credit_y" in report and not {"amt_credit_x", "cnt_enquiry_6"} & set(report)
+
+
 def test_the_joins_add_only_the_applications_own_shuffle(spark, rough_dir, as_on_a_cluster):
     applications, history = load_inputs(spark, rough_dir)
     layout = MatrixLayout.fit(applications, history)

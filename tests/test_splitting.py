@@ -14,7 +14,7 @@ from loanloom.operators.splitting import (
     split_sizes,
     take_split,
 )
-from loanloom.plans.sampling import stratified_split, write_sets
+from loanloom.plans.sampling import held_out_applications, stratified_split, write_sets
 from loanloom.sources.store import StoredTable
 from tests.support import assert_rows, rows_of
 
@@ -86,7 +86,9 @@ def test_each_written_set_can_be_read_alone(spark, folder):
     assert spark.read.parquet(str(Path(written.uri) / "split=val")).count() == 150
 
 
-def test_the_split_job_returns_the_stored_split(spark, rough_dir):
+def test_the_split_jobs_agree_on_the_stored_split(spark, rough_dir):
     rows = rows_of(stratified_split(spark, rough_dir))
     assert len({row[0] for row in rows}) == 200
     assert Counter(row[2:] for row in rows) == {("train", True): 140, ("val", True): 30, ("test", True): 30}
+    held_out = held_out_applications(spark, rough_dir).select("sk_id_curr", "target")
+    assert_rows(held_out, [row[:2] for row in rows if row[2] == "test"])
