@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanloom.functions.expressions import quote
+from loanloom.functions.expressions import literal_array, quote
 
 
 def rewrite(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -41,6 +41,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
+def one_row_each(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A column of the given names, to keep those without any rows in a report."""
+    return spark.sql(f"SELECT explode({literal_array(values, 'string')}) AS {quote(name)}")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow spares it a job of Python tasks."""
     struct = StructType.fromDDL(schema)

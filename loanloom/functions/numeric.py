@@ -33,7 +33,7 @@ def exact(count: str) -> str:
 
 
 def fraction_key(numerator: str, denominator: str, digit_bits: int = 16) -> str:
-    """A key that orders fractions from 0 to 1 exactly, where doubles would round them together.
+    """A key that orders fractions from 0 to 1 exactly, also those that are equal as doubles.
 
     It is six digits of the long division, which tells apart any fractions whose denominators have
     fewer than ``3 * digit_bits`` bits. The default suits bigints; ``exact`` operands allow 30.

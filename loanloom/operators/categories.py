@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import array_of, exprs, literal, literal_array, quote
-from loanloom.functions.frames import cells
+from loanloom.functions.frames import cells, one_row_each
 from loanloom.operators.ordering import running_totals
 
 # Where each value becomes a column or a list entry, more than this cannot be a usable table.
@@ -40,24 +40,29 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
-def mode_table(counts: DataFrame) -> DataFrame:
-    """Per column of ``value_counts``, its commonest non-null value; the smallest wins a tie."""
+def describe_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: its commonest value (the smallest wins a tie), its nulls and its distinct values."""
+    every_column = one_row_each(table.sparkSession, "column_name", columns)
     candidate = "IF(category_value IS NULL, NULL, struct(-row_count AS rarity, category_value))"
-    return counts.groupBy("column_name").agg(
-        *exprs(
-            f"min({candidate}).category_value AS mode_value",
-            f"coalesce(-min({candidate}).rarity, 0) AS mode_count",
-            "sum(IF(category_value IS NULL, row_count, 0)) AS null_count",
+    return (
+        value_counts(table, columns)
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            *exprs(
+                f"min({candidate}).category_value AS mode_value",
+                f"coalesce(-min({candidate}).rarity, 0) AS mode_count",
+                "coalesce(sum(IF(category_value IS NULL, row_count, 0)), 0) AS null_count",
+                "count(category_value) AS distinct_count",
+            )
         )
     )
 
 
 def fit_modes(table: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """The value that fills each column's gaps; None for a column without any value."""
-    found = dict(
-        mode_table(value_counts(table, columns)).select("column_name", "mode_value").collect()
-    )
-    return {name: found.get(name) for name in columns}
+    found = dict(describe_categories(table, columns).select("column_name", "mode_value").collect())
+    return {name: found[name] for name in columns}
 
 
 def assign_codes(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import ambiguous_names, suffix_clashes
@@ -30,12 +30,13 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join of ``facts`` to a ``lookup`` that has one row per key.
 
-    A lookup under Spark's broadcast threshold is left to be broadcast. Otherwise hot keys, null
+    If a side is under Spark's broadcast threshold, the join is left to Spark. Otherwise hot keys, null
     included, are salted: their fact rows spread over all tasks and their lookup row goes to each.
     A stream cannot be sampled ahead, so its hot keys are taken from ``past_facts``, if given.
     """
     known = facts if past_facts is None else past_facts
-    hot = [] if known.isStreaming or fits_broadcast(lookup) else _hot_keys(known, key, hot_rows)
+    is_plain = known.isStreaming or fits_broadcast(lookup) or fits_broadcast(known)
+    hot = [] if is_plain else _hot_keys(known, key, hot_rows)
     if not hot:
         return facts.join(lookup, key, how)
 
@@ -54,11 +55,16 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BR
     The keys are counted. If they are few they are broadcast, so that ``rows`` is never shuffled.
     """
     (key,) = keys.columns
-    if keys.count() <= max_broadcast:
+    if are_few(keys, max_broadcast):
         return rows.join(F.broadcast(keys), key, "left_semi")
     return lookup_join(rows, keys, key, "inner")
 
 
+def are_few(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> bool:
+    """Whether a column of keys is, by count, small enough to broadcast."""
+    return keys.count() <= max_broadcast
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -87,17 +93,11 @@ def bridge_join(children: DataFrame, parents: DataFrame, link: str, owner: str)
     )
 
 
-def star_join(
-    spine: DataFrame,
-    tables: Sequence[DataFrame],
-    key: str,
-    observations: Sequence[Observation] = (),
-) -> DataFrame:
+def star_join(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join tables of one row per key to ``spine``, in order. Clashing names get _x and _y.
 
     Tables that come straight from an aggregation by ``key`` are already partitioned for the join,
-    so only the spine is shuffled, and only once. ``observations``, one per table, receive the
-    ``row_count`` after each join when the result is computed.
+    so only the spine is shuffled, and only once.
     """
     parts = [spine, *tables]
     fields = [[name for name in part.columns if name != key] for part in parts]
@@ -110,10 +110,8 @@ def star_join(
         part.selectExpr(quote(key), f"struct({', '.join(map(quote, own))}) AS _part_{number}")
         for number, (part, own) in enumerate(zip(parts, fields))
     )
-    for number, table in enumerate(packed):
+    for table in packed:
         joined = joined.join(table, key, "left")
-        if observations:
-            joined = joined.observe(observations[number], F.expr("count(*) AS row_count"))
 
     values = (f"_part_{number}.{quote(name)}" for number, own in enumerate(fields) for name in own)
     return joined.selectExpr(

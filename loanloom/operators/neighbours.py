@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import literal, quote
+from loanloom.functions.frames import local_table
 from loanloom.functions.hashing import uniform
 from loanloom.operators.cells import CellTree
 from loanloom.operators.distances import Points
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.scaling import Scaler
 from loanloom.operators.vectors import to_matrix
-from loanloom.runtime import checkpoint, in_parallel
+from loanloom.runtime import checkpoint
 
 EXACT = 1.0
 # Visiting only the cells within this share of the radius skips most visits. A neighbour that is
@@ -50,26 +51,27 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
-    ``rows`` has a unique bigint ``key`` and the lists ``continuous`` and ``categories``. A differing
-    category counts like a difference of the median deviation of the continuous features. Equal
-    distances go to the smaller key. With ``reach`` below 1 some neighbours may be missed, but all
-    returned distances are true.
+    ``rows`` has a unique bigint ``key`` and the lists ``continuous`` and ``categories``. It is read
+    several times, so checkpoint it if it is costly to compute.
+
+    A differing category counts like a difference of the median deviation of the continuous
+    features. Equal distances go to the smaller key. With ``reach`` below 1 some neighbours may be
+    missed, but all returned distances are true.
     """
     spark = rows.sparkSession
-    points = checkpoint(rows.selectExpr(f"bigint({quote(key)}) AS id", "continuous", "categories"))
-    count, scaler = in_parallel(spark, points.count, lambda: Scaler.fit(points))
-    if count and not scaler.deviations:
+    points = rows.selectExpr(f"bigint({quote(key)}) AS id", "continuous", "categories")
+    moments = Scaler.fit(points)
+    if not moments.deviations and not points.isEmpty():
         raise ValueError("Distances need at least one continuous feature.")
 
-    if count < 2:
-        candidates = spark.createDataFrame([], _CANDIDATES)
-        ranked = _best(candidates, k)
+    if moments.row_count < 2:
+        ranked = _best(local_table(spark, [], _CANDIDATES), k)
     else:
         if cell_rows is None:
-            per_core = count / spark.sparkContext.defaultParallelism
+            per_core = moments.row_count / spark.sparkContext.defaultParallelism
             cell_rows = min(max(per_core, MIN_CELL_ROWS), MAX_CELL_ROWS)
-        penalty = statistics.median(scaler.deviations) ** 2
-        ranked = _Search(k, reach, penalty, cell_rows).around_copies(points, count)
+        penalty = statistics.median(moments.deviations) ** 2
+        ranked = _Search(k, reach, penalty, cell_rows).around_copies(points, moments.row_count)
     return ranked.withColumnRenamed("id", key)
 
 

@@ -5,95 +5,125 @@ aggregation, a roll-up through a bridge table and the incremental update of stor
 combines states before it shuffles, so a key that holds most of the rows costs nothing extra.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.expressions import array_of, exprs, literal, quote
 from loanloom.operators.cleaning import nan_to_null
 
+_MAX_LABEL_LENGTH = 30
+
+
+class State(NamedTuple):
+    """A column of intermediate results: the aggregate that makes it, and the function that merges it."""
+
+    column: str
+    aggregate: str
+    merged_by: str = "sum"
+
 
 @dataclass(frozen=True)
-class Measure:
+class Measure(ABC):
     """An output column, computed from the SQL ``source`` or else the input column of its name.
 
-    Null and NaN values are skipped. The methods return SQL over a value or a state.
+    Null and NaN values are skipped.
     """
 
     name: str
     source: str | None = None
 
     @property
-    def expression(self) -> str:
-        return self.source or quote(self.name)
+    def column(self) -> str:
+        return quote(self.name)
 
-    def partial(self, value: str) -> str:
-        raise NotImplementedError
+    @property
+    def expression(self) -> str:
+        return self.source or self.column
 
-    def merge(self, state: str) -> str:
-        return self.partial(state)
+    @abstractmethod
+    def states(self) -> list[State]:
+        """What to keep per key. The aggregates find the measure's values in ``column``."""
 
-    def result(self, state: str) -> str:
-        return state
+    def result(self) -> str:
+        """SQL for the measure's value, over its state columns."""
+        return self.column
 
 
 class Count(Measure):
     """How many values there are, repeats included."""
 
-    def partial(self, value: str) -> str:
-        return f"count({value})"
-
-    def merge(self, state: str) -> str:
-        return f"sum({state})"
+    def states(self) -> list[State]:
+        return [State(self.column, f"count({self.column})")]
 
 
 class Sum(Measure):
     """The total, which is 0 when there is no value."""
 
-    def partial(self, value: str) -> str:
-        return f"sum({value})"
+    def states(self) -> list[State]:
+        return [State(self.column, f"sum({self.column})")]
 
-    def result(self, state: str) -> str:
-        return f"coalesce({state}, 0)"
+    def result(self) -> str:
+        return f"coalesce({self.column}, 0)"
 
 
 class Max(Measure):
-    def partial(self, value: str) -> str:
-        return f"max({value})"
+    def states(self) -> list[State]:
+        return [State(self.column, f"max({self.column})", merged_by="max")]
 
 
 class Mean(Measure):
-    def partial(self, value: str) -> str:
-        return f"named_struct('total', sum(double({value})), 'n', count({value}))"
-
-    def merge(self, state: str) -> str:
-        return f"named_struct('total', sum({state}.total), 'n', sum({state}.n))"
+    def states(self) -> list[State]:
+        return [
+            State(quote(f"{self.name}__total"), f"sum(double({self.column}))"),
+            State(quote(f"{self.name}__count"), f"count({self.column})"),
+        ]
 
-    def result(self, state: str) -> str:
-        return f"try_divide({state}.total, {state}.n)"
+    def result(self) -> str:
+        total, count = self.states()
+        return f"try_divide({total.column}, {count.column})"
 
 
 @dataclass(frozen=True)
 class CategoryCounts(Measure):
     """A list of row counts, one for each of ``values``, in code-point order.
 
-    The state follows the order in which ``values`` are given. New values can thus be appended
-    without invalidating the shorter states stored before.
+    States are numbered in the order in which ``values`` are given, so new values can be appended
+    without invalidating the states stored before.
     """
 
     values: tuple[str, ...] = ()
 
-    def partial(self, value: str) -> str:
-        return array_of((f"count_if({value} = {literal(each)})" for each in self.values), "bigint")
+    def states(self) -> list[State]:
+        return [
+            State(quote(f"{self.name}__{place}"), f"count({_if_equal(self.column, value)})")
+            for place, value in enumerate(self.values)
+        ]
+
+    def result(self) -> str:
+        in_order = sorted(zip(self.values, self.states()))
+        return array_of((f"coalesce({state.column}, 0)" for _, state in in_order), "bigint")
+
+    def spread(self) -> list[Count]:
+        """The same counts as a column each, such as ``credit_type_0_car_loan``.
+
+        The number is the value's code. It keeps apart values that differ only in case, blanks or
+        punctuation, which a column name cannot.
+        """
+        counts = []
+        for code, value in enumerate(sorted(self.values)):
+            label = re.sub(r"[^a-z0-9]+", "_", value.lower()).strip("_")[:_MAX_LABEL_LENGTH]
+            name = f"{self.name.removesuffix('_counts')}_{code}_{label}".rstrip("_")
+            counts.append(Count(name, _if_equal(self.expression, value)))
+        return counts
 
-    def merge(self, state: str) -> str:
-        places = range(len(self.values))
-        return array_of((f"sum(get({state}, {place}))" for place in places), "bigint")
 
-    def result(self, state: str) -> str:
-        places = sorted(range(len(self.values)), key=self.values.__getitem__)
-        return array_of((f"coalesce(get({state}, {place}), 0)" for place in places), "bigint")
+def _if_equal(text: str, value: str) -> str:
+    return f"IF({text} = {literal(value)}, true, NULL)"
 
 
 AGGREGATES = {"count": Count, "sum": Sum, "mean": Mean, "max": Max}
@@ -141,33 +171,38 @@ class Rollup:
         )
         return replace(self, measures=tuple(measures))
 
+    def spread(self) -> "Rollup":
+        """Replace each count list, in place, by one column per value."""
+        measures = []
+        for measure in self.measures:
+            measures += measure.spread() if isinstance(measure, CategoryCounts) else [measure]
+        return replace(self, measures=tuple(measures))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         return self.finish(self.partial(rows))
 
     def partial(self, rows: DataFrame) -> DataFrame:
         """From history rows to one row of states per key."""
-        values = rows.selectExpr(
-            quote(self.key), *(f"{each.expression} AS {quote(each.name)}" for each in self.measures)
-        )
-        return self._grouped(nan_to_null(values), "partial")
+        values = (f"{measure.expression} AS {measure.column}" for measure in self.measures)
+        aggregates = (f"{state.aggregate} AS {state.column}" for state in self._states())
+        return self._grouped(nan_to_null(rows.selectExpr(quote(self.key), *values)), aggregates)
 
     def merge(self, states: DataFrame) -> DataFrame:
         """From any number of state rows per key to one."""
-        return self._grouped(states, "merge")
+        merges = (f"{state.merged_by}({state.column}) AS {state.column}" for state in self._states())
+        return self._grouped(states, merges)
 
     def finish(self, states: DataFrame) -> DataFrame:
         """From states to the measures' values."""
-        return nan_to_null(states.selectExpr(quote(self.key), *self._columns("result")))
+        results = (f"{measure.result()} AS {measure.column}" for measure in self.measures)
+        return nan_to_null(states.selectExpr(quote(self.key), *results))
 
-    def _grouped(self, rows: DataFrame, phase: str) -> DataFrame:
-        key = quote(self.key)
-        return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*exprs(*self._columns(phase)))
+    def _states(self) -> list[State]:
+        return [state for measure in self.measures for state in measure.states()]
 
-    def _columns(self, phase: str) -> list[str]:
-        return [
-            f"{getattr(measure, phase)(quote(measure.name))} AS {quote(measure.name)}"
-            for measure in self.measures
-        ]
+    def _grouped(self, rows: DataFrame, aggregates: Iterable[str]) -> DataFrame:
+        key = quote(self.key)
+        return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*exprs(*aggregates))
 
 
 def aggregate_spec(

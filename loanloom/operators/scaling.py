@@ -12,6 +12,7 @@ from loanloom.functions.frames import cells, rewrite
 class Scaler:
     means: list[float]
     deviations: list[float]
+    row_count: int
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
@@ -24,11 +25,13 @@ class Scaler:
                 *exprs(
                     f"IF({constant}, min(value), avg(value)) AS mean",
                     f"IF({constant}, 0D, stddev_pop(value)) AS deviation",
+                    "count(*) AS row_count",
                 )
             )
             .collect()
         )
-        return cls([row.mean for row in moments], [row.deviation for row in moments])
+        row_count = moments[0].row_count if moments else 0
+        return cls([row.mean for row in moments], [row.deviation for row in moments], row_count)
 
     @property
     def divisors(self) -> list[float]:

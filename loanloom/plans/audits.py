@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.columns import ambiguous_names, float_columns, suffix_clashes
 from loanloom.functions.expressions import array_of, exprs, literal, literal_array, quote
-from loanloom.functions.frames import cells, local_table, union_all
+from loanloom.functions.frames import cells, local_table, one_row_each, union_all
 from loanloom.functions.numeric import is_infinite, without_nan
 from loanloom.operators.joins import star_join
-from loanloom.plans.history import ROLLUPS, Categories, History, feature_columns, owner_link
+from loanloom.operators.rollup import CategoryCounts
+from loanloom.plans.history import ROLLUPS, History, owner_link
 from loanloom.plans.matrix import load_inputs
 from loanloom.sources.tables import APPLICANT, TARGET, load_tables
 
-_COUNT_LISTS = [measure.name for rollup in ROLLUPS.values() for measure in rollup.category_counts]
-# For reports that do not look at the count lists, and so need not find their values.
-_NO_CATEGORIES: Categories = dict.fromkeys(_COUNT_LISTS, ())
+# The roll-ups without their count lists, for reports that need not find the values to count.
+_SCALAR_ROLLUPS = {name: rollup.spread() for name, rollup in ROLLUPS.items()}
 
 
 def audit_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,9 @@ def matrix_stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     applications, history = load_inputs(spark, data_dir)
     categories = history.categories()
     stages = {"application_train": applications}
-    stages |= zip(ROLLUPS, history.all_features(_NO_CATEGORIES))
+    stages |= zip(ROLLUPS, history.all_features(_SCALAR_ROLLUPS))
     added = [len(applications.columns)]
-    added += [len(feature_columns(name, categories)) for name in ROLLUPS]
+    added += [len(_feature_columns(name, categories)) for name in ROLLUPS]
 
     keys = union_all(
         table.selectExpr(APPLICANT, f"{stage} AS stage") for stage, table in enumerate(stages.values())
@@ -121,7 +121,7 @@ def matrix_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, sql_type in applications.dtypes
     ]
     for table in ROLLUPS:
-        columns += [(*column, "continuous") for column in feature_columns(table, categories)]
+        columns += [(*column, "continuous") for column in _feature_columns(table, categories)]
 
     names = suffix_clashes([base_name for _, base_name, _ in columns])
     ambiguous = ambiguous_names(names)
@@ -138,11 +138,14 @@ def matrix_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how many values cleaning replaces, since a filled zero looks like a real one."""
     applications, history = load_inputs(spark, data_dir)
-    joined = star_join(applications, history.all_features(_NO_CATEGORIES), APPLICANT)
+    joined = star_join(applications, history.all_features(_SCALAR_ROLLUPS), APPLICANT)
     # The application's own gaps need no join, so its many columns are not shuffled for it.
     own = applications.drop(APPLICANT).toDF(*joined.columns[1 : len(applications.columns)])
-    added = joined.drop(APPLICANT, *own.columns, *_COUNT_LISTS)
-    return gap_report(own.drop(TARGET)).unionByName(gap_report(added))
+    added = joined.drop(APPLICANT, *own.columns)
+    parts = [own.drop(TARGET), added]
+    every_feature = one_row_each(spark, "column_name", [name for part in parts for name in part.columns])
+    report = every_feature.join(union_all(map(gap_report, parts)), "column_name", "left")
+    return report.fillna(0, ["missing_count", "infinite_count"])
 
 
 def gap_report(table: DataFrame) -> DataFrame:
@@ -172,3 +175,14 @@ def gap_report(table: DataFrame) -> DataFrame:
             "(missing_count + infinite_count) / row_count AS replaced_share",
         )
     )
+
+
+def _feature_columns(table: str, categories: dict[str, list[str]]) -> list[tuple[str, str]]:
+    """The origin and bare name of each column that a history table adds to the matrix."""
+    columns = []
+    for measure in ROLLUPS[table].measures:
+        if isinstance(measure, CategoryCounts):
+            columns += [(f"{table}.{measure.source}", value) for value in categories[measure.name]]
+        else:
+            columns.append((table, measure.name))
+    return columns

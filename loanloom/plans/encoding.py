@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.columns import string_columns
-from loanloom.functions.expressions import exprs, literal, literal_array
+from loanloom.functions.expressions import literal, literal_array
 from loanloom.functions.frames import union_all
-from loanloom.operators.categories import assign_codes, fit_modes, mode_table, value_counts
+from loanloom.operators.categories import assign_codes, describe_categories, fit_modes, value_counts
 from loanloom.operators.cleaning import impute
 from loanloom.operators.scaling import Scaler
 from loanloom.operators.vectors import FeatureRoles, pack_by_type
@@ -24,7 +24,7 @@ def feature_roles(table: DataFrame) -> FeatureRoles:
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category column's commonest value, which fills its gaps, and the number of gaps."""
     applications = load_table(spark, data_dir, "application_train")
-    return mode_table(value_counts(applications, string_columns(applications)))
+    return describe_categories(applications, string_columns(applications)).drop("distinct_count")
 
 
 def impute_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +60,11 @@ def category_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = load_table(spark, data_dir, "application_train")
     roles = feature_roles(applications)
     place = f"array_position({literal_array(roles.categorical, 'string')}, column_name) - 1"
-    return (
-        value_counts(applications, roles.categorical)
-        .groupBy("column_name")
-        .agg(
-            *exprs(
-                "count(category_value) AS distinct_count",
-                "count(category_value) + 1 AS cardinality",
-                f"{len(roles.continuous)} + {place} AS input_index",
-            )
-        )
+    return describe_categories(applications, roles.categorical).selectExpr(
+        "column_name",
+        "distinct_count",
+        "distinct_count + 1 AS cardinality",
+        f"{len(roles.continuous)} + {place} AS input_index",
     )
 
 

@@ -1,15 +1,16 @@
 """The six history tables, and the features that each gives an applicant."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import exprs, literal
 from loanloom.functions.frames import union_all
 from loanloom.functions.numeric import difference, ratio
 from loanloom.operators.categories import list_values, long_form, one_hot, value_counts
-from loanloom.operators.joins import bridge_join
+from loanloom.operators.joins import are_few, bridge_join
 from loanloom.operators.rollup import CategoryCounts, Count, Max, Mean, Rollup, Sum, aggregate_spec
 from loanloom.sources.tables import APPLICANT, load_table, load_tables
 
@@ -103,26 +104,12 @@ ROLLUPS = {
     ),
 }
 
-# For each count list, by name, the category values that it covers.
-Categories = Mapping[str, Sequence[str]]
-
 
 def counted_columns(name: str) -> list[str]:
     """The category columns of a history table that are counted per applicant."""
     return [measure.source for measure in ROLLUPS[name].category_counts]
 
 
-def feature_columns(table: str, categories: Categories) -> list[tuple[str, str]]:
-    """The origin and bare name of each column that a history table adds to the matrix."""
-    columns = []
-    for measure in ROLLUPS[table].measures:
-        if isinstance(measure, CategoryCounts):
-            columns += [(f"{table}.{measure.source}", value) for value in categories[measure.name]]
-        else:
-            columns.append((table, measure.name))
-    return columns
-
-
 def owner_link(name: str) -> str:
     """The column by which a history table's rows belong to an applicant."""
     return CREDIT if name == "bureau_balance" else APPLICANT
@@ -149,6 +136,21 @@ class History:
             return {}
         return list_values(union_all(cells), [each for columns in lists.values() for each in columns])
 
+    def focused_on(self, applications: DataFrame) -> "History":
+        """Leave other applicants' rows out at the scan, if these applicants are few enough for that.
+
+        If they are many, rolling everything up first shuffles less than filtering would.
+        """
+        applicants = applications.select(APPLICANT)
+        if not are_few(applicants):
+            return self
+        filtered = {
+            name: table.join(F.broadcast(applicants), APPLICANT, "left_semi")
+            for name, table in self.tables.items()
+            if owner_link(name) == APPLICANT
+        }
+        return History({**self.tables, **filtered})
+
     def with_owner(self, name: str, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give rows of table ``name`` their applicant, which monthly bureau rows get by credit.
 
@@ -158,20 +160,18 @@ class History:
             return rows
         return rows.join(self.tables["bureau"].select(CREDIT, APPLICANT), CREDIT, how)
 
-    def states(self, name: str, categories: Categories) -> DataFrame:
+    def states(self, name: str, rollup: Rollup) -> DataFrame:
         """The mergeable form of a table's features."""
-        rollup, link = ROLLUPS[name].counting(categories), owner_link(name)
-        states = rollup.by(link).partial(self.tables[name])
-        return states if link == APPLICANT else rollup.merge(self.with_owner(name, states))
-
-    def features(self, name: str, categories: Categories | None = None) -> DataFrame:
-        """One row per applicant with rows in the table, counting its own categories by default."""
-        if categories is None:
-            categories = self.categories(name)
-        return ROLLUPS[name].counting(categories).finish(self.states(name, categories))
-
-    def all_features(self, categories: Categories) -> list[DataFrame]:
-        return [self.features(name, categories) for name in ROLLUPS]
+        states = rollup.by(owner_link(name)).partial(self.tables[name])
+        return states if owner_link(name) == APPLICANT else rollup.merge(self.with_owner(name, states))
+
+    def features(self, name: str, rollup: Rollup | None = None) -> DataFrame:
+        """One row per applicant with rows in the table; by default with lists of its own categories."""
+        rollup = rollup or ROLLUPS[name].counting(self.categories(name))
+        return rollup.finish(self.states(name, rollup))
+
+    def all_features(self, rollups: Mapping[str, Rollup]) -> list[DataFrame]:
+        return [self.features(name, rollup) for name, rollup in rollups.items()]
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,21 @@
 """The columns and fill values of the feature matrix, fitted on training data and kept with it."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from loanloom.functions.columns import string_columns
 from loanloom.functions.expressions import array_of, quote
 from loanloom.operators.categories import fit_modes
 from loanloom.operators.cleaning import fill_mode, fill_zero
 from loanloom.operators.joins import star_join
+from loanloom.operators.rollup import Rollup
 from loanloom.operators.vectors import lists_by_type
-from loanloom.plans.history import History
+from loanloom.plans.history import ROLLUPS, History
 from loanloom.runtime import fan_out, in_parallel
 from loanloom.sources.tables import APPLICANT, TARGET
 
-_MAX_LABEL_LENGTH = 30
-
 
 @dataclass(frozen=True)
 class MatrixLayout:
@@ -40,20 +38,17 @@ class MatrixLayout:
         return cls(dict(applications.drop(APPLICANT, TARGET).dtypes), modes, categories)
 
     @property
-    def count_columns(self) -> dict[str, list[str]]:
-        """The matrix columns of each count list, such as ``credit_type_0_car_loan``.
-
-        The number is the value's code. It keeps apart values that differ only in case, blanks or
-        punctuation, which a column name cannot.
-        """
-
-        def column(list_name: str, code: int, value: str) -> str:
-            label = re.sub(r"[^a-z0-9]+", "_", value.lower()).strip("_")[:_MAX_LABEL_LENGTH]
-            return f"{list_name.removesuffix('_counts')}_{code}_{label}".rstrip("_")
+    def rollups(self) -> dict[str, Rollup]:
+        """Each history table's features as the matrix has them, with a column per counted value."""
+        return {name: rollup.counting(self.categories).spread() for name, rollup in ROLLUPS.items()}
 
+    @property
+    def count_columns(self) -> dict[str, list[str]]:
+        """The matrix columns of each count list."""
         return {
-            name: [column(name, code, value) for code, value in enumerate(values)]
-            for name, values in self.categories.items()
+            counts.name: [count.name for count in counts.spread()]
+            for rollup in ROLLUPS.values()
+            for counts in rollup.counting(self.categories).category_counts
         }
 
     def conform(self, applications: DataFrame) -> DataFrame:
@@ -62,31 +57,14 @@ class MatrixLayout:
             raise ValueError(f"The applications lack the columns {', '.join(absent)}.")
         return applications.selectExpr(APPLICANT, *map(quote, self.application_columns))
 
-    def assemble(
-        self,
-        applications: DataFrame,
-        features: Sequence[DataFrame],
-        observations: Sequence[Observation] = (),
-    ) -> DataFrame:
-        """The flat, filled matrix of ``applications`` and the six history feature tables.
+    def assemble(self, applications: DataFrame, features: Sequence[DataFrame]) -> DataFrame:
+        """The flat, filled matrix of ``applications`` and the feature tables made by ``rollups``.
 
         Infinities stay. A missing id or label is not a gap to fill, so it stays too.
         """
-        tables = [self.spread(table) for table in features]
-        joined = star_join(fan_out(applications, APPLICANT), tables, APPLICANT, observations)
+        joined = star_join(fan_out(applications, APPLICANT), features, APPLICANT)
         return fill_mode(fill_zero(joined, exclude=(APPLICANT, TARGET)), self.modes)
 
-    def spread(self, features: DataFrame) -> DataFrame:
-        """Replace each count list, in place, by one column per value."""
-        count_columns, selection = self.count_columns, []
-        for name in features.columns:
-            if name in count_columns:
-                columns = enumerate(count_columns[name])
-                selection += [f"{name}[{code}] AS {column}" for code, column in columns]
-            else:
-                selection.append(quote(name))
-        return features.selectExpr(*selection)
-
     def pack(self, matrix: DataFrame) -> DataFrame:
         """The matrix under a schema that does not depend on the data.
 

@@ -3,12 +3,11 @@
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.expressions import exprs
-from loanloom.plans.history import ROLLUPS, History, feature_columns
+from loanloom.plans.history import ROLLUPS, History
 from loanloom.plans.layout import MatrixLayout
-from loanloom.runtime import new_folder
+from loanloom.runtime import in_parallel, new_folder
 from loanloom.sources.csv_files import CsvTable
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
@@ -50,19 +49,19 @@ def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]
 
 
 def store_matrix(applications: DataFrame, history: History, location: Location) -> FeatureMatrix:
-    """Fit the layout, then build and store the matrix, logging its size after each join.
-
-    The sizes are observed while the matrix is written, so they cost no extra pass.
-    """
-    layout = MatrixLayout.fit(applications, history)
-    observations = [Observation() for _ in ROLLUPS]
-    rows = layout.assemble(applications, history.all_features(layout.categories), observations)
+    """Fit the layout, then build and store the matrix, and log its size after each join."""
+    layout, expected_rows = in_parallel(
+        location.spark, lambda: MatrixLayout.fit(applications, history), applications.count
+    )
+    rows = layout.assemble(applications, history.all_features(layout.rollups))
     matrix = FeatureMatrix(rows, layout).write(location)
 
-    column_count = len(applications.columns)
-    for name, observation in zip(ROLLUPS, observations):
-        row_count = observation.get.get("row_count", 0)
-        column_count += len(feature_columns(name, layout.categories))
+    # No left join can lose a row, so if the last count equals the first, so do all between them.
+    row_count, column_count = matrix.rows.count(), len(applications.columns)
+    if row_count != expected_rows:
+        raise RuntimeError(f"The matrix at {location} has {row_count} rows, not {expected_rows}.")
+    for name, rollup in layout.rollups.items():
+        column_count += len(rollup.measures)
         log.info("Joined %s: %d rows, %d columns", name, row_count, column_count)
     log.info("Stored the matrix at %s: %d rows, %d columns", location, row_count, column_count)
     return matrix
@@ -95,5 +94,6 @@ def new_applicant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     training, history = load_inputs(spark, data_dir)
     layout = MatrixLayout.fit(training, history)
     applications = load_new_applications(spark, data_dir, layout)
-    rows = layout.assemble(applications, history.all_features(layout.categories))
+    features = history.focused_on(applications).all_features(layout.rollups)
+    rows = layout.assemble(applications, features)
     return FeatureMatrix(rows, layout).write(new_folder(spark, "new-matrix")).packed()

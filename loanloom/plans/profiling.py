@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.columns import string_columns
 from loanloom.functions.expressions import literal_array
-from loanloom.functions.frames import cells
+from loanloom.functions.frames import cells, one_row_each
 from loanloom.operators.categories import fit_modes, long_form
 from loanloom.operators.classes import class_balance
 from loanloom.operators.cleaning import fill_mode
@@ -22,9 +22,11 @@ def separation(table: DataFrame) -> DataFrame:
     roles = feature_roles(table)
     values = cells(roles.assemble(table, [TARGET]), "continuous", "score", keep=[TARGET])
     cases = values.withColumnRenamed(TARGET, "label")
-    return evaluate(cases, ["place"], _SEPARATION_METRICS).selectExpr(
+    report = evaluate(cases, ["place"], _SEPARATION_METRICS).selectExpr(
         f"{literal_array(roles.continuous, 'string')}[place] AS column_name", *_SEPARATION_METRICS
     )
+    every_feature = one_row_each(table.sparkSession, "column_name", roles.continuous)
+    return every_feature.join(report, "column_name", "left")
 
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,21 @@ from loanloom.plans.encoding_sql import FILLED, FINITE, NUMBERS, STRINGS, each
 from loanloom.plans.evaluation_sql import RANKING, thresholds
 
 _NUMBER_CELLS = f"""(
-    SELECT target, unnest([{each("'{0}'", NUMBERS)}]) AS column_name,
+    SELECT target, unnest({NUMBERS}) AS column_name,
            unnest([{each(FINITE, NUMBERS)}]) AS score
     FROM application_train)"""
 
 FEATURE_SEPARATION = f"""
-SELECT column_name, sum(pos * threshold) / nullif(sum(pos), 0) AS mean_positive,
-       sum(neg * threshold) / nullif(sum(neg), 0) AS mean_negative, {RANKING}
-FROM {thresholds(_NUMBER_CELLS, "column_name")} GROUP BY column_name
+SELECT * FROM (SELECT unnest({NUMBERS}) AS column_name) LEFT JOIN (
+    SELECT column_name, sum(pos * threshold) / nullif(sum(pos), 0) AS mean_positive,
+           sum(neg * threshold) / nullif(sum(neg), 0) AS mean_negative, {RANKING}
+    FROM {thresholds(_NUMBER_CELLS, "column_name")} GROUP BY column_name
+) USING (column_name)
 """
 
 CLASS_BALANCE_BY_CATEGORY = f"""
 WITH cells AS (
-    SELECT target, unnest([{each("'{0}'", STRINGS)}]) AS column_name,
+    SELECT target, unnest({STRINGS}) AS column_name,
            unnest([{each(FILLED, STRINGS)}]) AS category_value
     FROM application_train
 )

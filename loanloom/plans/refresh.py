@@ -52,11 +52,12 @@ class RunningFeatures:
             name: list(dict.fromkeys([*before["categories"].get(name, ()), *values]))
             for name, values in delivery.categories(self.name).items()
         }
-        states = delivery.states(self.name, categories)
+        rollup = ROLLUPS[self.name].counting(categories)
+        states = delivery.states(self.name, rollup)
         if before["deliveries"]:
             states = checkpoint(states)
             touched = rows_with_keys(stored.read(), states.select(APPLICANT))
-            states = ROLLUPS[self.name].counting(categories).merge(touched.unionByName(states))
+            states = rollup.merge(states.unionByName(touched, allowMissingColumns=True))
         properties = {"deliveries": [*before["deliveries"], delivery_id], "categories": categories}
         stored.upsert(states, [APPLICANT], properties)
         return True

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.frames import local_table
+from loanloom.functions.frames import one_row_each
 from loanloom.operators.categories import fit_modes
 from loanloom.operators.classes import class_balance, count_classes, filter_by_class
 from loanloom.operators.cleaning import fill_mode
@@ -11,7 +11,7 @@ from loanloom.operators.resampling import NEIGHBOURS, balanced_draws, oversample
 from loanloom.operators.splitting import SPLITS, TEST, fingerprints, get_or_create_split, take_split
 from loanloom.operators.vectors import pack_by_type
 from loanloom.plans.encoding import feature_roles
-from loanloom.runtime import new_folder
+from loanloom.runtime import checkpoint, new_folder
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, TARGET, load_table
@@ -45,7 +45,7 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three sets and report each one's size, class counts and positive-class weight."""
     sets = write_sets(load_table(spark, data_dir, "application_train"), new_folder(spark, "sets"))
     balance = class_balance(sets, TARGET, by=["split"]).drop("positive_rate")
-    every_set = local_table(spark, zip(SPLITS), "split string")
+    every_set = one_row_each(spark, "split", SPLITS)
     return every_set.join(balance, "split", "left").fillna(0, ["row_count", "positives", "negatives"])
 
 
@@ -67,7 +67,7 @@ def _application_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _minority_neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
     points = _application_points(spark, data_dir)
     minority = filter_by_class(points, TARGET, count_classes(points, TARGET).minority_label)
-    return nearest_neighbours(minority, APPLICANT, NEIGHBOURS, reach)
+    return nearest_neighbours(checkpoint(minority), APPLICANT, NEIGHBOURS, reach)
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ SELECT run_name, count(*) AS pair_count,
 FROM pairs GROUP BY run_name
 """
 
-# With two classes, largest remainder rounds the positives' share to the nearest, halves down.
+# With two classes, largest remainder gives the positives the nearest whole share, halves going down.
 SPLIT_CLASS_BALANCE = """
 WITH sizes AS (
     SELECT count(*) AS n, count(*) FILTER (target = 1) AS p,

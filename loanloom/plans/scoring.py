@@ -28,7 +28,7 @@ def score_applications(model_folder: Location, data_dir: str, output: Location)
     model = RiskModel.load(model_folder)
     spark, layout = model_folder.spark, model.preparation.layout
     applications = load_new_applications(spark, data_dir, layout)
-    features = History.load(spark, data_dir).all_features(layout.categories)
+    features = History.load(spark, data_dir).focused_on(applications).all_features(layout.rollups)
     return StoredTable(output).replace(model.score(applications, features))
 
 

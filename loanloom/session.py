@@ -9,10 +9,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job over the wide matrix generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Jobs of a few seconds on one machine spend most of their time warming up. Small memory pages, a
-# young generation that is reused rather than grown, and the JVM's quick compiler all shorten that.
+# Jobs of a few seconds on one machine spend most of their time warming up. These shorten that: the
+# JVM's quick compiler, memory that is reused rather than grown, and generated classes that are shared.
 SMALL_RUN_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
@@ -20,6 +22,8 @@ SMALL_RUN_SETTINGS = {
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
     ),
     "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -25,10 +25,14 @@ MAX_FOLDERS = 8
 class _Manifest:
     folders: list[str]
     key: list[str]
-    schema: dict
+    fields: list[dict]
     properties: dict
 
 
+def _fields_of(rows: DataFrame) -> list[dict]:
+    return rows.schema.jsonValue()["fields"]
+
+
 class StoredTable:
     """A Parquet table with properties, such as a fingerprint, that are committed with its rows."""
 
@@ -63,7 +67,7 @@ class StoredTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         folder = self._add_folder(rows, partition_by)
-        manifest = _Manifest([folder], [], rows.schema.jsonValue(), dict(properties or {}))
+        manifest = _Manifest([folder], [], _fields_of(rows), dict(properties or {}))
         self._commit(manifest)
         return self._rows(manifest)
 
@@ -76,7 +80,8 @@ class StoredTable:
     ) -> None:
         """Add ``rows``, one per non-null key, in place of any stored rows with the same key.
 
-        Only the given rows are written, and doing it twice leaves the same table.
+        Only the given rows are written, and doing it twice leaves the same table. They may bring
+        new columns, which are null in the other rows.
         """
         manifest = self._extended(rows, key, properties)
         self._commit(self._compacted(manifest) if len(manifest.folders) > MAX_FOLDERS else manifest)
@@ -84,9 +89,14 @@ class StoredTable:
     def _extended(
         self, rows: DataFrame, key: Sequence[str], properties: Mapping[str, Any] | None
     ) -> _Manifest:
-        before = self._current() if self.exists() else _Manifest([], [], rows.schema.jsonValue(), {})
-        folders = [*before.folders, self._add_folder(rows)]
-        return _Manifest(folders, list(key), before.schema, before.properties | dict(properties or {}))
+        before = self._current() if self.exists() else _Manifest([], [], [], {})
+        known = {field["name"] for field in before.fields}
+        return _Manifest(
+            [*before.folders, self._add_folder(rows)],
+            list(key),
+            [*before.fields, *(field for field in _fields_of(rows) if field["name"] not in known)],
+            before.properties | dict(properties or {}),
+        )
 
     def _compacted(self, manifest: _Manifest) -> _Manifest:
         """Merge the folders of changes into one, and into the first once they rival it in size."""
@@ -108,7 +118,7 @@ class StoredTable:
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
         """Each folder's rows, less those whose key turns up again in a later folder."""
-        schema = StructType.fromJson(manifest.schema)
+        schema = StructType.fromJson({"fields": manifest.fields})
         folders = [(self._data / name).uri for name in manifest.folders]
         if not manifest.key:
             return self._read_folders(folders, schema)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.operators.metrics import evaluate
 from loanloom.plans.evaluation import labelled_cases
-from loanloom.plans.history import ROLLUPS, Categories, History
+from loanloom.plans.history import ROLLUPS, History
+from loanloom.plans.layout import MatrixLayout
 from loanloom.plans.matrix import FeatureMatrix, load_new_applications
 from loanloom.plans.preparation import new_workspace
 from loanloom.plans.risk_model import RiskModel
@@ -21,11 +22,11 @@ from loanloom.streaming.backfill import backfill
 from loanloom.streaming.sinks import append_once, upsert_changes
 
 
-def store_history_features(history: History, categories: Categories, folder: Location) -> None:
+def store_history_features(history: History, layout: MatrixLayout, folder: Location) -> None:
     """Store the six feature tables, so that scoring need not roll the history up again."""
 
     def store(name: str) -> None:
-        StoredTable(folder / name).replace(history.features(name, categories))
+        StoredTable(folder / name).replace(history.features(name, layout.rollups[name]))
 
     in_parallel(folder.spark, *(partial(store, name) for name in ROLLUPS))
 
@@ -70,7 +71,7 @@ def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(
         spark,
         lambda: fit_and_save(workspace, COMPACT_TREES, model),
-        lambda: store_history_features(History.load(spark, data_dir), layout.categories, features),
+        lambda: store_history_features(History.load(spark, data_dir), layout, features),
     )
 
     applications = load_new_applications(spark, data_dir, layout)

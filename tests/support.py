@@ -1,7 +1,8 @@
 """Comparing results, and the brute-force measures that several tests share."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -39,6 +40,22 @@ def assert_agrees_with_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, rows_of(expected), rel=2e-7 if has_single_precision else 1e-9)
 
 
+@contextmanager
+def started_together(actions: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
+    """Run independent jobs a few at a time. On small tables, one alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {key: pool.submit(action) for key, action in actions.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, parameter: str) -> list:
+    """The values of ``parameter`` in those tests of the requesting module that are going to run."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params[parameter] for item in tests if parameter in item.fixturenames]
+
+
 def pairwise_auc(labels: Iterable, scores: Iterable[float]) -> float:
     labels, scores = np.array(list(labels)) == 1, np.array(list(scores))
     gaps = scores[labels][:, None] - scores[~labels]

@@ -76,7 +76,7 @@ def test_history_features_are_ranked_with_absent_history_as_zero(spark, data_roo
 def test_the_joins_add_only_the_applications_own_shuffle(spark, rough_dir, as_on_a_cluster):
     applications, history = load_inputs(spark, rough_dir)
     layout = MatrixLayout.fit(applications, history)
-    plan = plan_of(layout.assemble(applications, history.all_features(layout.categories)))
+    plan = plan_of(layout.assemble(applications, history.all_features(layout.rollups)))
     # One per table by applicant, and two by credit to find the owners of the bureau months.
     assert plan.count("Exchange hashpartitioning(sk_id_curr") == 7
     assert plan.count("Exchange") == 9

@@ -3,7 +3,7 @@ import pytest
 from loanloom.functions.frames import local_table
 from loanloom.operators.rollup import CategoryCounts, Count, Max, Mean, Rollup, Sum, aggregate_spec
 from loanloom.plans.history import ROLLUPS, History
-from tests.support import INF, NAN, assert_rows, plan_of, rows_of
+from tests.support import INF, NAN, assert_rows, plan_of, rows_of, settings
 
 ROWS = [
     (1, 2.0, "b"),
@@ -45,11 +45,23 @@ def test_merged_states_equal_one_pass_even_when_values_were_added_later(spark):
     later = earlier.counting({"kind": ["b", "B", "a", "", "A"]})
     old, new = local_table(spark, ROWS, SCHEMA), local_table(spark, [(1, 8.0, "A"), (4, 1.0, "A")], SCHEMA)
 
-    merged = later.finish(later.merge(earlier.partial(old).unionByName(later.partial(new))))
+    states = earlier.partial(old).unionByName(later.partial(new), allowMissingColumns=True)
+    merged = later.finish(later.merge(states))
     assert_rows(merged, rows_of(later.apply(old.unionByName(new))))
     assert_rows(merged.where("id = 1"), [(1, 3, 12.0, 4.0, 8.0, [0, 1, 1, 0, 2])])
 
 
+def test_spread_counts_get_distinct_names_and_each_is_planned_once(spark):
+    values = ["b", "B", "", *(f"other {number}" for number in range(300))]
+    rollup = Rollup("id", (CategoryCounts("kind_counts", "kind"),)).counting({"kind_counts": values})
+    listed, spread = (each.apply(local_table(spark, ROWS, SCHEMA)) for each in (rollup, rollup.spread()))
+
+    assert spread.columns[:5] == ["id", "kind_0", "kind_1_b", "kind_2_b", "kind_3_other_0"]
+    assert_rows(spread, [(key, *counts) for key, counts in rows_of(listed)])
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        assert listed._jdf.queryExecution().optimizedPlan().toString().count("count(") == len(values)
+
+
 def test_a_payment_against_nothing_due_makes_the_mean_ratio_infinite(spark):
     payments = local_table(
         spark,

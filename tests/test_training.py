@@ -1,7 +1,8 @@
-"""The training jobs from end to end, on the smallest tables."""
+"""The training jobs from end to end."""
 
 import json
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -18,12 +19,30 @@ from loanloom.plans.scoring import score_applications, score_new_applications
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import load_table
 from loanloom.streaming.scores import stream_score_applications
-from tests.support import assert_agrees_with_sql, assert_rows, pairwise_auc, rows_of
+from tests.support import assert_agrees_with_sql, assert_rows, pairwise_auc, rows_of, started_together
 
 # The training set of the smallest tables, whose 200 applicants include 16 positives.
 TRAINING = ClassCounts(negatives=128, positives=12)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_root, rough_dir):
+    """Each whole job's result, computed once. Those judged by held-out AUC get larger tables."""
+    inputs = {
+        prepare_training_data: rough_dir,
+        training.train_and_compare_models: str(data_root / "sf0.01"),
+        stream_score_applications: rough_dir,
+        resume_training_run: rough_dir,
+        score_new_applications: rough_dir,
+        experiments.compare_imbalance_remedies: rough_dir,
+        experiments.history_feature_lift: str(data_root / "sf0.1"),
+        training.boosting_learning_curve: rough_dir,
+        training.neural_learning_curves: rough_dir,
+    }
+    with started_together({job: partial(job, spark, inputs[job]) for job in inputs}) as started:
+        yield lambda job: started[job].result()
+
+
 @pytest.fixture(scope="module")
 def workspace(spark, rough_dir):
     return new_workspace(spark, rough_dir)
@@ -34,8 +53,8 @@ def run(workspace):
     return training.train(workspace, remedy="class_weight", max_steps=8, depth=3)
 
 
-def test_prepared_data_is_balanced_by_rows_between_minority_training_rows(spark, rough_dir):
-    rows = prepare_training_data(spark, rough_dir).collect()
+def test_prepared_data_is_balanced_by_rows_between_minority_training_rows(spark, rough_dir, result_of):
+    rows = result_of(prepare_training_data).collect()
     assert Counter((row.split, row.target, row.is_synthetic) for row in rows) == {
         ("train", 0, False): TRAINING.negatives,
         ("train", 1, False): TRAINING.positives,
@@ -84,7 +103,7 @@ def test_the_reloaded_model_gives_the_run_s_scores_from_raw_tables(spark, rough_
     model = RiskModel.load(run.folder / "model")
     applications = load_table(spark, rough_dir, "application_train")
     reordered = applications.selectExpr(*reversed(applications.columns))
-    features = History.load(spark, rough_dir).all_features(model.preparation.layout.categories)
+    features = History.load(spark, rough_dir).all_features(model.preparation.layout.rollups)
     expected = rows_of(run.table("scores").selectExpr("sk_id_curr", "0", "score"))
     assert_rows(model.score(reordered, features), expected)
 
@@ -110,9 +129,9 @@ def test_training_and_scoring_say_which_job_must_run_first(rough_dir, folder):
         score_applications(folder / "model", rough_dir, folder / "scores")
 
 
-def test_a_restarted_run_reuses_its_stages_and_has_the_usual_split(spark, rough_dir, run):
+def test_a_restarted_run_reuses_its_stages_and_has_the_usual_split(result_of, run):
     fingerprint = run.record["split_fingerprint"]
-    assert rows_of(resume_training_run(spark, rough_dir)) == [
+    assert rows_of(result_of(resume_training_run)) == [
         (1, "matrix", False, 200, None),
         (1, "split", False, 200, fingerprint),
         (2, "matrix", True, 200, None),
@@ -121,20 +140,20 @@ def test_a_restarted_run_reuses_its_stages_and_has_the_usual_split(spark, rough_
     ]
 
 
-def test_new_applications_are_scored_with_their_unseen_categories_counted(spark, rough_dir):
-    scored = score_new_applications(spark, rough_dir).where("score BETWEEN 0 AND 1")
+def test_new_applications_are_scored_with_their_unseen_categories_counted(rough_dir, result_of):
+    scored = result_of(score_new_applications).where("score BETWEEN 0 AND 1")
     unseen = f"SELECT sk_id_curr, unseen_categories FROM ({ENCODED_NEW_APPLICATIONS})"
     assert_agrees_with_sql(scored.drop("score"), unseen, rough_dir)
 
 
-def test_streamed_scores_equal_batch_scores(spark, rough_dir):
-    keys, streamed, at_once = zip(*rows_of(stream_score_applications(spark, rough_dir)))
+def test_streamed_scores_equal_batch_scores(result_of):
+    keys, streamed, at_once = zip(*rows_of(result_of(stream_score_applications)))
     assert len(keys) == len(set(keys)) == 30
     assert streamed == pytest.approx(at_once, abs=1e-9)
 
 
-def test_every_remedy_is_tried_on_the_same_split(spark, rough_dir):
-    trials = experiments.compare_imbalance_remedies(spark, rough_dir)
+def test_every_remedy_is_tried_on_the_same_split(result_of):
+    trials = result_of(experiments.compare_imbalance_remedies)
     assert_rows(
         trials.where("test_auc BETWEEN 0 AND 1").select(trials.columns[:4]),
         [
@@ -146,14 +165,14 @@ def test_every_remedy_is_tried_on_the_same_split(spark, rough_dir):
     )
 
 
-def test_the_history_features_lift_the_held_out_auc(spark, data_root):
-    application, full = experiments.history_feature_lift(spark, str(data_root / "sf0.1")).collect()
+def test_the_history_features_lift_the_held_out_auc(result_of):
+    application, full = result_of(experiments.history_feature_lift).collect()
     assert (application.feature_count, full.feature_count) == (120, 206)
     assert full.test_auc > application.test_auc >= 0.70
 
 
-def test_all_models_beat_chance_on_held_out_applicants(spark, data_root):
-    runs = training.train_and_compare_models(spark, str(data_root / "sf0.01")).collect()
+def test_all_models_beat_chance_on_held_out_applicants(result_of):
+    runs = result_of(training.train_and_compare_models).collect()
     assert {run.model_name for run in runs} == {"boosted_trees", "neural_net", "interaction_model"}
     for run in runs:
         assert run[1:5] == (2_576, 300, 300, 24)
@@ -167,14 +186,14 @@ def assert_stopped_by_patience(curve: list, watched: str, patience: int, max_ste
     assert [row.step for row in curve if row.is_best] == [best]
 
 
-def test_the_boosting_curve_ends_fifty_trees_after_its_best(spark, rough_dir):
-    curve = sorted(training.boosting_learning_curve(spark, rough_dir).collect())
+def test_the_boosting_curve_ends_fifty_trees_after_its_best(result_of):
+    curve = sorted(result_of(training.boosting_learning_curve).collect())
     assert_stopped_by_patience(curve, "val_auc", 50, 1_000)
     assert curve[-1].train_auc >= curve[0].train_auc
 
 
-def test_each_neural_curve_ends_by_its_own_rule(spark, rough_dir):
-    rows = sorted(training.neural_learning_curves(spark, rough_dir).collect())
+def test_each_neural_curve_ends_by_its_own_rule(result_of):
+    rows = sorted(result_of(training.neural_learning_curves).collect())
     rules = {"neural_net": ("val_auc", 30, 200), "interaction_model": ("val_accuracy", 10, 100)}
     for name, rule in rules.items():
         curve = [row for row in rows if row.model_name == name]
