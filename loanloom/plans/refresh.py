@@ -34,17 +34,17 @@ class RunningFeatures:
         stored = StoredTable(self.location)
         return ROLLUPS[self.name].counting(stored.properties()["categories"]).finish(stored.read())
 
-    def merge(self, delivery: History, delivery_id: str | None = None) -> bool:
+    def merge(self, delivery: History, source: str | None = None, number: int = 0) -> bool:
         """Add a delivery and return True, or return False if it was applied before.
 
-        Without a ``delivery_id``, a delivery is recognised by a digest of its rows.
+        A delivery is known by its ``source`` and its ``number``, which must rise within a source.
+        Without a source, it is known by a digest of its rows.
         """
-        if delivery_id is None:
-            digest = content_digest("to_json(struct(*))")
-            (delivery_id,) = delivery.tables[self.name].selectExpr(digest).first()
+        if source is None:
+            (source,) = delivery.tables[self.name].selectExpr(content_digest("to_json(struct(*))")).first()
         stored = StoredTable(self.location)
-        before = stored.properties() if stored.exists() else {"deliveries": [], "categories": {}}
-        if delivery_id in before["deliveries"]:
+        before = stored.properties() if stored.exists() else {"applied": {}, "categories": {}}
+        if number <= before["applied"].get(source, -1):
             return False
 
         # Known values keep their places in the stored counts, and new ones follow them.
@@ -54,11 +54,11 @@ class RunningFeatures:
         }
         rollup = ROLLUPS[self.name].counting(categories)
         states = delivery.states(self.name, rollup)
-        if before["deliveries"]:
+        if before["applied"]:
             states = checkpoint(states)
             touched = rows_with_keys(stored.read(), states.select(APPLICANT))
             states = rollup.merge(states.unionByName(touched, allowMissingColumns=True))
-        properties = {"deliveries": [*before["deliveries"], delivery_id], "categories": categories}
+        properties = {"applied": before["applied"] | {source: number}, "categories": categories}
         stored.upsert(states, [APPLICANT], properties)
         return True
 

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom import __version__
 from loanloom.functions.expressions import literal
 from loanloom.functions.frames import local_table, union_all
 from loanloom.models.base import Fit, ModelSettings, fit_until_no_progress
@@ -43,9 +44,9 @@ TEST_METRICS = {
 TEST_METRICS_SCHEMA = ", ".join(f"{name} double" for name in TEST_METRICS)
 
 _RECORD_SCHEMA = f"""
-    run_id string, model_name string, settings map<string, string>, remedy string, seed bigint,
-    split_fingerprint string, positive_weight double, best_step bigint, train_rows bigint,
-    val_rows bigint, test_rows bigint, test_positives bigint, {TEST_METRICS_SCHEMA}"""
+    run_id string, library_version string, model_name string, settings map<string, string>,
+    remedy string, seed bigint, split_fingerprint string, positive_weight double, best_step bigint,
+    train_rows bigint, val_rows bigint, test_rows bigint, test_positives bigint, {TEST_METRICS_SCHEMA}"""
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +105,7 @@ def train_prepared(
     )
     record = {
         "run_id": run_id,
+        "library_version": __version__,
         "model_name": settings.name,
         "settings": asdict(settings),
         "remedy": remedy,

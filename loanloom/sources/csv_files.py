@@ -31,16 +31,15 @@ def read_csv(
     *,
     encoding: str = csv_fields.UTF_8,
     infer_rest: bool = True,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, under lower-cased column names.
 
     Columns in ``types`` get that type, and unreadable text in them fails the job. The others get
-    the type inferred from all their values, or stay text if ``infer_rest`` is off. Turn
-    ``multiline`` off if no field holds a line break; Spark can then split large files among tasks.
+    the type inferred from all their values, or stay text if ``infer_rest`` is off.
     """
     if not location.exists():
         raise FileNotFoundError(f"There are no CSV files at {location}.")
+    multiline = _has_quoted_line_breaks(location)
     texts = location.spark.read.csv(
         location.uri, encoding=encoding, multiLine=multiline, enforceSchema=False, **_DIALECT
     )
@@ -51,6 +50,12 @@ def read_csv(
     return _typed(texts, types)
 
 
+def _has_quoted_line_breaks(location: Location) -> bool:
+    """Whether any line leaves a quote open. Only if none does can Spark split a file among tasks."""
+    lines = location.spark.read.text(location.uri)
+    return lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").count() > 0
+
+
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """For each text column, the narrowest of bigint, double and string that holds all its values."""
     if not columns:

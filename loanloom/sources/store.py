@@ -7,6 +7,7 @@ writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -39,10 +40,9 @@ class StoredTable:
     def __init__(self, location: Location):
         self.location = location
         self._data = location / "data"
-        self._manifests = location / "manifests"
 
     def exists(self) -> bool:
-        return bool(self._manifests.names())
+        return self._manifest(1).exists()
 
     def properties(self) -> dict[str, Any]:
         return self._current().properties
@@ -130,12 +130,21 @@ class StoredTable:
         return union_all([parts[-1], *surviving])
 
     def _current(self) -> _Manifest:
-        names = self._manifests.names()
-        if not names:
+        version = self._version()
+        if not version:
             raise FileNotFoundError(f"No finished table has been written to {self.location}.")
-        return _Manifest(**(self._manifests / names[-1]).read_json())
+        return _Manifest(**self._manifest(version).read_json())
 
     def _commit(self, manifest: _Manifest) -> None:
-        names = self._manifests.names()
-        version = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        (self._manifests / f"{version:012d}.json").write_json(asdict(manifest))
+        self._manifest(self._version() + 1).write_json(asdict(manifest))
+
+    def _manifest(self, version: int) -> Location:
+        return self.location / "manifests" / f"{version:012d}.json"
+
+    def _version(self) -> int:
+        """The number of commits. A stream makes very many, so it is found by bisection, not listing."""
+        present, absent = 0, 1
+        while self._manifest(absent).exists():
+            present, absent = absent, 2 * absent
+        between = range(present + 1, absent)
+        return present + bisect_left(between, True, key=lambda each: not self._manifest(each).exists())

@@ -25,15 +25,11 @@ class Table:
     encoding: str = LATIN_1
     # Whether the columns beyond the needed ones are features, so that their types matter.
     open_ended: bool = False
-    # Whether a field may hold line breaks, which keeps Spark from splitting a file.
-    free_text: bool = False
 
 
 TABLES = {
-    "application_train": Table(
-        {APPLICANT: "bigint", TARGET: "bigint"}, UTF_8, open_ended=True, free_text=True
-    ),
-    "application_new": Table({APPLICANT: "bigint"}, UTF_8, open_ended=True, free_text=True),
+    "application_train": Table({APPLICANT: "bigint", TARGET: "bigint"}, UTF_8, open_ended=True),
+    "application_new": Table({APPLICANT: "bigint"}, UTF_8, open_ended=True),
     "bureau": Table(
         {
             "sk_id_bureau": "bigint",
@@ -48,7 +44,6 @@ TABLES = {
             "amt_credit_sum_overdue": "double",
             "amt_credit_max_overdue": "double",
         },
-        free_text=True,
     ),
     "bureau_balance": Table(
         {"sk_id_bureau": "bigint", "months_balance": "bigint", "status": "string"}
@@ -66,7 +61,6 @@ TABLES = {
             "cnt_payment": "double",
         },
         UTF_8,
-        free_text=True,
     ),
     "credit_card_balance": Table(
         {
@@ -135,13 +129,7 @@ def load_table(
     needed = {**table.columns, **(also or {})}
     source = _find(Location(spark, data_dir), name)
     if source.uri.lower().endswith(".csv"):
-        rows = read_csv(
-            source,
-            needed,
-            encoding=table.encoding,
-            infer_rest=table.open_ended,
-            multiline=table.free_text,
-        )
+        rows = read_csv(source, needed, encoding=table.encoding, infer_rest=table.open_ended)
     else:
         rows = spark.read.parquet(source.uri)
         if any(column != column.lower() for column in rows.columns):

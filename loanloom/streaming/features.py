@@ -31,7 +31,7 @@ def track_bureau_balance_features(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        features.merge(History({"bureau_balance": batch, "bureau": bureau}), f"batch {batch_id}")
+        features.merge(History({"bureau_balance": batch, "bureau": bureau}), "stream", batch_id)
 
     return resumable(months, features.location).foreachBatch(merge)
 

@@ -17,7 +17,7 @@ from loanloom.sources.csv_payloads import accepted_records, parse_payloads, reje
 from loanloom.sources.tables import TABLES, load_table
 from loanloom.streaming.ingest import stream_installment_csv
 from tests.rough_tables import ODD_TEXTS
-from tests.support import INF, NAN, assert_rows, rows_of
+from tests.support import INF, NAN, assert_rows, rows_of, settings
 
 COLUMNS = {"id": "bigint", "amount": "double", "note": "string"}
 
@@ -231,6 +231,14 @@ def test_reading_csv_infers_types_from_all_values(folder):
     assert_rows(table, [(1, INF, None, "7"), (2, None, None, "x\ny")])
 
 
+def test_a_file_without_quoted_line_breaks_is_split_among_tasks(spark, folder):
+    (folder / "a.csv").write_bytes(b"id,note\n" + b"".join(b'%d,"\xe9, ""x"""\n' % n for n in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_csv(folder / "a.csv", encoding=LATIN_1)
+        assert table.rdd.getNumPartitions() > 1
+        assert_rows(table, [(number, 'é, "x"') for number in range(500)])
+
+
 def test_reading_csv_fails_clearly(folder):
     with pytest.raises(FileNotFoundError, match="no CSV files"):
         read_csv(folder / "absent.csv")
