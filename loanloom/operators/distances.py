@@ -27,7 +27,8 @@ class Points:
     @classmethod
     def from_arrow(cls, rows: pa.Table, penalty: float) -> "Points":
         values = pc.list_flatten(rows["categories"]).combine_chunks()
-        codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        encoded = values.dictionary_encode(null_encoding="encode")
+        codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
         categories = codes.reshape(len(rows), len(codes) // len(rows))
         numbers = np.asfortranarray(to_matrix(rows["continuous"]))
         return cls(rows["id"].to_numpy(), numbers, categories, penalty)
@@ -35,8 +36,7 @@ class Points:
     def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Exact distances between rows, summed in feature order so that all tasks agree on ties."""
         squares = sum(np.square(column[left] - column[right]) for column in self.numbers.T)
-        differing = sum(column[left] != column[right] for column in self.categories.T)
-        return np.sqrt(squares + self.penalty * differing)
+        return np.sqrt(squares + self.penalty * self._differing(left, right))
 
     def closest(
         self, seekers: np.ndarray, members: np.ndarray, radii: np.ndarray, k: int
@@ -81,4 +81,12 @@ class Points:
             floors = (-2 * left) @ right.T
             floors += (1 - _ROUNDING) * np.square(left).sum(axis=1)[:, None]
             floors += right_squares
+            floors += (1 - _ROUNDING) * self.penalty * self._differing(seekers[chunk, None], members)
             yield chunk, floors
+
+    def _differing(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shape = np.broadcast_shapes(left.shape, right.shape)
+        counts = np.zeros(shape, np.min_scalar_type(self.categories.shape[1]))
+        for column in self.categories.T:
+            counts += (column[left] != column[right]).view(np.uint8)
+        return counts

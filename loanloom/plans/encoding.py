@@ -48,10 +48,11 @@ def category_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications' categories as integer codes."""
+    """The applications' categories as integer codes. The vocabulary that explains them is stored."""
     applications = load_table(spark, data_dir, "application_train")
     columns = string_columns(applications)
     vocabulary = Vocabulary.fit(applications, columns)
+    vocabulary.save(new_folder(spark, "vocabulary"))
     return vocabulary.encode(applications.select(APPLICANT, TARGET, *columns))
 
 

@@ -144,14 +144,9 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded sets, with the synthetic rows that even out the training set."""
     data = prepare(new_workspace(spark, data_dir))
     features = f"{data.preparation.roles.in_table_order()} AS features"
-    made = data.oversampled().synthetic.selectExpr(
-        f"'{TRAIN}' AS split", TARGET, "true AS is_synthetic", "continuous", "categories"
-    )
-    return (
-        data.rows.selectExpr("*", "false AS is_synthetic")
-        .unionByName(made, allowMissingColumns=True)
-        .selectExpr(APPLICANT, "split", TARGET, "is_synthetic", features)
-    )
+    training = data.oversampled().balanced.fillna({"split": TRAIN}).drop("synthetic_no")
+    held_out = data.rows.where(f"split != '{TRAIN}'").selectExpr("*", "false AS is_synthetic")
+    return training.unionByName(held_out).selectExpr(APPLICANT, "split", TARGET, "is_synthetic", features)
 
 
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

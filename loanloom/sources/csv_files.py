@@ -1,8 +1,11 @@
 """Headed CSV files on a file system, read by column name and written without loss."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import float_columns, string_columns
@@ -14,6 +17,7 @@ from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 # Quotes are doubled, no other character escapes anything, and blanks belong to their field.
 _DIALECT = {
@@ -32,28 +36,52 @@ def read_csv(
     encoding: str = csv_fields.UTF_8,
     infer_rest: bool = True,
 ) -> DataFrame:
-    """Read a file, or a folder of files with one header, under lower-cased column names.
+    """Read a file or a folder of files, each by its own header, under lower-cased column names.
 
     Columns in ``types`` get that type, and unreadable text in them fails the job. The others get
-    the type inferred from all their values, or stay text if ``infer_rest`` is off.
+    the type inferred from all their values, or stay text if ``infer_rest`` is off. A column that
+    only some files have is null in the rows of the others.
     """
-    if not location.exists():
+    groups = _files_by_header(location) if location.exists() else []
+    if not groups:
         raise FileNotFoundError(f"There are no CSV files at {location}.")
-    multiline = _has_quoted_line_breaks(location)
-    texts = location.spark.read.csv(
-        location.uri, encoding=encoding, multiLine=multiline, enforceSchema=False, **_DIALECT
-    )
-    texts = texts.toDF(*(name.lstrip(_BYTE_ORDER_MARK).strip('"').lower() for name in texts.columns))
+
+    def read(group: Row) -> DataFrame:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(group.uris)]
+        part = location.spark.read.csv(paths, encoding=encoding, multiLine=group.multiline, **_DIALECT)
+        return part.toDF(*(name.lstrip(_BYTE_ORDER_MARK).strip('"').lower() for name in part.columns))
+
+    texts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(read, groups))
     types = dict(types or {})
     rest = [name for name in texts.columns if name not in types]
     types |= infer_types(texts, rest) if infer_rest else dict.fromkeys(rest, "string")
     return _typed(texts, types)
 
 
-def _has_quoted_line_breaks(location: Location) -> bool:
-    """Whether any line leaves a quote open. Only if none does can Spark split a file among tasks."""
-    lines = location.spark.read.text(location.uri)
-    return lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").count() > 0
+def _files_by_header(location: Location) -> list[Row]:
+    """The files that can be scanned together: equal in header, and in being ``multiline``.
+
+    A file is multiline if any line leaves a quote open. Spark can split only the others among tasks.
+    """
+    lines = location.spark.read.text(location.uri).selectExpr(
+        "value",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+    )
+    is_open = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    files = (
+        lines.where("value != ''")
+        .groupBy("uri")
+        .agg(
+            *exprs(
+                "min_by(xxhash64(value), IF(block = 0, place, NULL)) AS header",
+                f"bool_or({is_open}) AS multiline",
+            )
+        )
+    )
+    groups = files.groupBy("header", "multiline").agg(*exprs("collect_list(uri) AS uris"))
+    return sorted(groups.collect(), key=lambda group: min(group.uris))
 
 
 def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:

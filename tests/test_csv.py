@@ -239,6 +239,21 @@ def test_a_file_without_quoted_line_breaks_is_split_among_tasks(spark, folder):
         assert_rows(table, [(number, 'é, "x"') for number in range(500)])
 
 
+def test_each_file_of_a_folder_is_read_by_its_own_header(folder):
+    files = {
+        "a.csv": b"id,note\n1,x\n",
+        "b [copy] 100%.csv": b"id,note\n2,y\n",
+        "c.csv": b'\r\nNOTE,EXTRA,ID\r\n"two\nlines",0.5,3\r\n',
+        "d.csv": b"note,id\nz,4\n",
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    table = read_csv(folder)
+    assert table.columns == ["id", "note", "extra"]
+    assert_rows(table, [(1, "x", None), (2, "y", None), (3, "two\nlines", 0.5), (4, "z", None)])
+
+
 def test_reading_csv_fails_clearly(folder):
     with pytest.raises(FileNotFoundError, match="no CSV files"):
         read_csv(folder / "absent.csv")

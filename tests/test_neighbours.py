@@ -40,12 +40,20 @@ def a_third_are_copies(random):
     return numbers, categories
 
 
+def a_third_differ_only_in_categories(random):
+    numbers = random.normal(size=(600, 4))
+    numbers[::3] = 0
+    return numbers, random.choice(["a", "b", "c"], (600, 6))
+
+
 def mostly_constant(random):
     numbers = np.hstack([random.integers(0, 2, (300, 1)), np.ones((300, 2))])
     return numbers, np.arange(300).astype(str)[:, None]
 
 
-@pytest.mark.parametrize("make", [scattered, tied_grid, a_third_are_copies, mostly_constant])
+@pytest.mark.parametrize(
+    "make", [scattered, tied_grid, a_third_are_copies, a_third_differ_only_in_categories, mostly_constant]
+)
 def test_the_search_across_cells_equals_brute_force(spark, make):
     numbers, categories = make(np.random.default_rng(6))
     found = nearest_neighbours(points_table(spark, numbers, categories), "key", cell_rows=12)
