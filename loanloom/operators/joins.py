@@ -1,5 +1,6 @@
 """Many-to-one lookups that survive hot keys, and the one-to-one join of feature tables."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ MAX_HOT_KEYS = 1_000
 # About 100 MB as a hash table of bigints.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_SIGHTINGS_OF_A_HOT_KEY = 100
+# For a key that is only just hot; heavier ones get more of both.
+_SIGHTINGS_OF_A_HOT_KEY, _SALTS_OF_A_HOT_KEY = 100, 4
 _SALT = "_salt"
 
 
@@ -31,22 +33,25 @@ def lookup_join(
     """Left or inner join of ``facts`` to a ``lookup`` that has one row per key.
 
     If a side is under Spark's broadcast threshold, the join is left to Spark. Otherwise hot keys, null
-    included, are salted: their fact rows spread over all tasks and their lookup row goes to each.
+    included, are salted: their rows spread over as many tasks as they need, each with the lookup row.
     A stream cannot be sampled ahead, so its hot keys are taken from ``past_facts``, if given.
     """
     known = facts if past_facts is None else past_facts
     is_plain = known.isStreaming or fits_broadcast(lookup) or fits_broadcast(known)
-    hot = [] if is_plain else _hot_keys(known, key, hot_rows)
+    hot = {} if is_plain else _salts_of_hot_keys(known, key, hot_rows)
     if not hot:
         return facts.join(lookup, key, how)
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     column = F.col(quote(key))
-    is_hot = column.isNull() | column.isin([value for value in hot if value is not None])
+    salts = F.when(column.isNull(), hot.pop(None, 1))
+    if hot:
+        salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        salts = salts.when(column.isin(list(hot)), F.try_element_at(salts_by_key, column))
+    salts = salts.otherwise(1)
     # The input partition of a row, unlike its place within it, is the same when a task is retried.
-    salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(lookup.withColumn(_SALT, F.explode(copies)), [key, _SALT], how).drop(_SALT)
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -61,7 +66,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BR
 
 
 def are_few(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> bool:
-    """Whether a column of keys is, by count, small enough to broadcast."""
+    """Whether a narrow table of keys is, by count, small enough to broadcast."""
     return keys.count() <= max_broadcast
 
 
@@ -70,8 +75,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(facts: DataFrame, key: str, hot_rows: int) -> list:
-    """The keys that a sample shows to be hot. A miss costs time but never changes a result."""
+def _salts_of_hot_keys(facts: DataFrame, key: str, hot_rows: int) -> dict:
+    """How many ways to split each key that a sample shows to be hot. A miss only costs time."""
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     heaviest = (
         facts.selectExpr(f"{quote(key)} AS key")
@@ -82,7 +87,8 @@ def _hot_keys(facts: DataFrame, key: str, hot_rows: int) -> list:
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return [row.key for row in heaviest.collect()]
+    sightings_per_salt = hot_rows * fraction / _SALTS_OF_A_HOT_KEY
+    return {value: math.ceil(sightings / sightings_per_salt) for value, sightings in heaviest.collect()}
 
 
 def bridge_join(children: DataFrame, parents: DataFrame, link: str, owner: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import exprs
 from loanloom.operators import curves
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import are_few, lookup_join
 from loanloom.operators.metrics import approximate_ranking, evaluate, threshold_counts
 from loanloom.operators.stopping import StoppingRule, stopping_points
+from loanloom.runtime import checkpoint
 from loanloom.sources.tables import APPLICANT, TARGET, load_tables
 
 MODEL = ["model_name"]
@@ -117,17 +119,18 @@ def flag_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each waiting applicant's latest score against the model's best-F1 cutoff."""
     tables = load_tables(spark, data_dir, "model_scores", "application_train", "application_new")
     cases = labelled_cases(tables["model_scores"], tables["application_train"])
-    cutoffs = curves.f1_cutoffs(threshold_counts(cases, MODEL), MODEL).select(*MODEL, "threshold")
-
-    waiting = tables["application_new"].select(APPLICANT)
+    cutoffs = checkpoint(curves.f1_cutoffs(threshold_counts(cases, MODEL), MODEL).select(*MODEL, "threshold"))
     latest = (
-        lookup_join(usable_scores(tables["model_scores"]), waiting, APPLICANT, "inner")
+        usable_scores(tables["model_scores"])
         .groupBy(*MODEL, APPLICANT)
         .agg(*exprs("max(struct(scored_at, score)).score AS score"))
+        .join(tables["application_new"], APPLICANT, "left_semi")
     )
-    return lookup_join(latest, cutoffs, "model_name").selectExpr(
-        *MODEL, APPLICANT, "score", "threshold", "score >= threshold AS is_flagged"
-    )
+    if are_few(cutoffs):
+        compared = latest.join(F.broadcast(cutoffs), MODEL, "left")
+    else:
+        compared = lookup_join(latest, cutoffs, *MODEL)
+    return compared.selectExpr(*MODEL, APPLICANT, "score", "threshold", "score >= threshold AS is_flagged")
 
 
 def checkpoint_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, load_table
 
-LATEST_MONTH = "coalesce(months_balance >= -1, false)"
-RECENT_PAYMENT = "coalesce(nanvl(days_entry_payment, NULL) >= -30, false)"
+LATEST_MONTH = "months_balance >= -1"
+RECENT_PAYMENT = "days_entry_payment >= -30 AND NOT isnan(days_entry_payment)"
 
 
 @dataclass(frozen=True)
@@ -84,12 +84,12 @@ def refresh_pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "pos_cash_balance"
     months = load_table(spark, data_dir, name, also={"months_balance": "bigint"})
     features = RunningFeatures(name, new_folder(spark, "pos-cash-features"))
-    features.merge(History({name: months.where(f"NOT {LATEST_MONTH}")}), "older months")
+    features.merge(History({name: months.where(f"({LATEST_MONTH}) IS NOT TRUE")}), "older months")
     known = features.read().selectExpr(APPLICANT, "true AS known")
 
     delivery = months.where(LATEST_MONTH)
     features.merge(History({name: delivery}))
-    touched = delivery.selectExpr(APPLICANT, "true AS touched").distinct()
+    touched = delivery.select(APPLICANT).distinct().selectExpr("*", "true AS touched")
     merged = features.read()
     change = "CASE WHEN known AND touched THEN 'updated' WHEN known THEN 'kept' ELSE 'inserted' END"
     return (
@@ -103,7 +103,8 @@ def refresh_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix without the last 30 days of payments, deliver them, and return it packed."""
     applications, history = load_inputs(spark, data_dir)
     payments = history.tables["installments_payments"]
-    earlier = {**history.tables, "installments_payments": payments.where(f"NOT {RECENT_PAYMENT}")}
+    older_payments = payments.where(f"({RECENT_PAYMENT}) IS NOT TRUE")
+    earlier = {**history.tables, "installments_payments": older_payments}
     location = new_folder(spark, "matrix")
     store_matrix(applications, History(earlier), location)
 

@@ -31,7 +31,7 @@ from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, TARGET
 
 # A small model for comparisons and trial runs, which takes a fraction of the baseline's time.
-COMPACT_TREES = BoostedTrees(max_steps=50, patience=50, depth=3, learning_rate=0.15, track_train_auc=False)
+COMPACT_TREES = BoostedTrees(max_steps=40, patience=40, depth=4, learning_rate=0.2, track_train_auc=False)
 
 # The recorded test measures, and the metrics that they are.
 TEST_METRICS = {

@@ -14,6 +14,7 @@ from loanloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The least input worth a task of its own, and the input per core from which a scan uses all cores.
 _FAN_OUT_TASK_BYTES = 256 * 1024
 _SCAN_TASK_BYTES = 16 * 1024 * 1024
 

@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loanloom.operators.joins import are_few
 from loanloom.operators.metrics import evaluate
 from loanloom.plans.evaluation import labelled_cases
 from loanloom.plans.history import ROLLUPS, History
@@ -42,11 +44,10 @@ def score_arrivals(
     model = RiskModel.load(model_folder)
 
     def score(batch: DataFrame) -> DataFrame:
-        # Cutting each table down to the batch first keeps a small batch from shuffling all of it.
-        features = [
-            table.join(batch.select(APPLICANT), APPLICANT, "left_semi")
-            for table in read_history_features(features_folder)
-        ]
+        features, applicants = read_history_features(features_folder), batch.select(APPLICANT)
+        if are_few(applicants):
+            # Cutting each table down to the batch keeps a small batch from shuffling all of it.
+            features = [table.join(F.broadcast(applicants), APPLICANT, "left_semi") for table in features]
         return model.score(batch, features)
 
     return append_once(applications, score, output)

@@ -22,7 +22,8 @@ def test_a_delivery_is_recognised_by_its_rows_and_may_bring_new_statuses(spark,
 def test_refreshing_payments_writes_only_touched_rows_and_is_repeatable(spark, rough_dir, folder):
     applications, history = load_inputs(spark, rough_dir)
     payments = history.tables["installments_payments"]
-    earlier = {**history.tables, "installments_payments": payments.where(f"NOT {RECENT_PAYMENT}")}
+    older_payments = payments.where(f"({RECENT_PAYMENT}) IS NOT TRUE")
+    earlier = {**history.tables, "installments_payments": older_payments}
     store_matrix(applications, History(earlier), folder)
     for _ in range(2):
         touched = refresh_payments(folder, payments, payments.where(RECENT_PAYMENT))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from loanloom.operators.joins import lookup_join
 from loanloom.plans import history_sql
 from loanloom.plans.ingest import parse_feed
 from loanloom.plans.refresh import RunningFeatures
@@ -72,6 +73,18 @@ def test_each_delivered_file_is_loaded_once(spark, data_root, folder, run_with_a
     assert_rows(loaded, rows_of(parse_feed(deliveries, "bureau")))
 
 
+def test_a_stream_is_salted_by_the_hot_keys_of_its_past(spark, folder, as_on_a_cluster, run_with_a_crash):
+    facts = spark.range(3_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key", "id")
+    lookup = facts.select("key").distinct().selectExpr("key", "length(key) AS value")
+
+    def job(stream, output):
+        joined = lookup_join(stream, lookup, "key", "inner", past_facts=facts, hot_rows=200)
+        return append_once(joined, lambda batch: batch, output)
+
+    run_with_a_crash(facts, "id < 1000", job)
+    assert_rows(StoredTable(folder / "output").read(), rows_of(facts.join(lookup, "key")))
+
+
 def test_an_appended_batch_is_not_appended_again(spark, folder, run_with_a_crash):
     run_with_a_crash(
         spark.range(10), "id < 4", lambda ids, output: append_once(ids, lambda batch: batch, output)
