@@ -37,8 +37,8 @@ def cells(table: DataFrame, array: str, value_name: str, keep: Sequence[str] = (
     )
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), tables)
+def union_all(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), tables)
 
 
 def one_row_each(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:

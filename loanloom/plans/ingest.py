@@ -1,11 +1,13 @@
 """Loading delivered CSV files into typed tables, and handing tables on as CSV."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.expressions import literal
 from loanloom.functions.frames import union_all
 from loanloom.operators.vectors import pack_by_type
-from loanloom.runtime import fan_out, new_folder
+from loanloom.runtime import fan_out, in_parallel, new_folder
 from loanloom.sources import csv_payloads
 from loanloom.sources.csv_fields import LATIN_1, UTF_8
 from loanloom.sources.csv_files import CsvTable
@@ -35,12 +37,8 @@ def ingest_feed(deliveries: DataFrame, feed: str, location: Location) -> DataFra
     return StoredTable(location).replace(records, partition_by=[csv_payloads.OUTCOME])
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fan_out(load_table(spark, data_dir, "csv_files"), "file_id")
-
-
 def _accepted(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = load_table(spark, data_dir, "csv_files")
     return csv_payloads.accepted_records(ingest_feed(deliveries, feed, new_folder(spark, feed)))
 
 
@@ -55,14 +53,14 @@ def ingest_previous_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that a load sets aside, with its file, place and reason, for the sender to fix."""
-    deliveries = _deliveries(spark, data_dir)
-    return union_all(
-        csv_payloads.rejected_records(parse_feed(deliveries, feed)).selectExpr(
-            f"{literal(feed)} AS feed", "*"
-        )
-        for feed in FEEDS
-    )
+    """Load all feeds and list the records set aside, with their place and reason, for the senders."""
+    deliveries, folder = load_table(spark, data_dir, "csv_files"), new_folder(spark, "feeds")
+
+    def rejected(feed: str) -> DataFrame:
+        records = csv_payloads.rejected_records(ingest_feed(deliveries, feed, folder / feed))
+        return records.selectExpr(f"{literal(feed)} AS feed", "*")
+
+    return union_all(in_parallel(spark, *(partial(rejected, feed) for feed in FEEDS)))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     text = f"""IF(feed = {literal(UTF_8_FEED)},
                   {csv_payloads.decode("payload", UTF_8)},
                   {csv_payloads.decode("payload", LATIN_1)})"""
-    return csv_payloads.infer_payload_types(_deliveries(spark, data_dir), text, ["feed"])
+    return csv_payloads.infer_payload_types(load_table(spark, data_dir, "csv_files"), text, ["feed"])
 
 
 def wide_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

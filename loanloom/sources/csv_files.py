@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import float_columns, string_columns
 from loanloom.functions.expressions import array_of, exprs, literal, quote
-from loanloom.functions.frames import cells, rewrite
+from loanloom.functions.frames import cells, rewrite, union_all
 from loanloom.functions.numeric import is_infinite, without_nan
 from loanloom.sources import csv_fields
 from loanloom.sources.files import Location
@@ -51,7 +50,7 @@ def read_csv(
         part = location.spark.read.csv(paths, encoding=encoding, multiLine=group.multiline, **_DIALECT)
         return part.toDF(*(name.lstrip(_BYTE_ORDER_MARK).strip('"').lower() for name in part.columns))
 
-    texts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(read, groups))
+    texts = union_all(map(read, groups), allow_missing=True)
     types = dict(types or {})
     rest = [name for name in texts.columns if name not in types]
     types |= infer_types(texts, rest) if infer_rest else dict.fromkeys(rest, "string")

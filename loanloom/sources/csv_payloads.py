@@ -2,19 +2,23 @@
 
 Spark's CSV reader binds all files of a scan to one header and cannot tell a short record from an
 overlong one. Here each payload is cut into records and fields by built-in expressions, so files
-may order their columns as they like, and the whole load is one pass without a shuffle. All
-functions work on streams as well.
+may order their columns as they like. All functions work on streams as well.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import exprs, literal, quote
 from loanloom.sources import csv_fields
 
 OUTCOME = "outcome"
 
+# Reading a record's fields costs far more than shuffling it, so records are dealt out in runs of this
+# length first. One huge file then does not hold up the load.
+RUN_RECORDS = 1_000
+
 # A field may open with a quoted part; a carriage return is data unless a line feed follows it.
 # The quantifiers are possessive so that a field of any length matches without recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -48,6 +52,16 @@ def _headed(files: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def _split(headed: DataFrame) -> DataFrame:
+    """Replace ``records`` by a row for each, with its ``position`` and ``fields``; nulls if there is none."""
+    return (
+        headed.selectExpr("*", "posexplode_outer(records) AS (position, record)")
+        .drop("records")
+        .repartition("file_id", F.expr(f"position div {RUN_RECORDS}"))
+        .selectExpr("*", f"{_fields('record')} AS fields")
+    )
+
+
 def parse_payloads(files: DataFrame, columns: Mapping[str, str], encoding: str) -> DataFrame:
     """One row per record of ``files`` (``file_id``, ``payload``), bound by name to ``columns``.
 
@@ -61,11 +75,12 @@ def parse_payloads(files: DataFrame, columns: Mapping[str, str], encoding: str)
         f"THEN {literal(f'{name} is not a {sql_type}')}"
         for name, sql_type in columns.items()
     )
+    bound = _headed(files, decode("payload", encoding), ["file_id"]).selectExpr(
+        "file_id", "records", "size(header) AS width", f"array({places}) AS places"
+    )
     return (
-        _headed(files, decode("payload", encoding), ["file_id"])
-        .selectExpr("file_id", "records", "size(header) AS width", f"array({places}) AS places")
-        .selectExpr("file_id", "width", "places", "posexplode(records) AS (position, record)")
-        .selectExpr("*", f"{_fields('record')} AS fields")
+        _split(bound)
+        .where("record IS NOT NULL")
         .selectExpr(
             "*",
             *(
@@ -102,9 +117,7 @@ def infer_payload_types(files: DataFrame, text: str, by: Sequence[str]) -> DataF
     """
     # A file without any usable record still reports its columns, through rows that do not count.
     return (
-        _headed(files, text, by)
-        .selectExpr(*by, "header", "explode_outer(records) AS record")
-        .selectExpr(*by, "header", f"{_fields('record')} AS fields")
+        _split(_headed(files, text, ["file_id", *by]))
         .selectExpr("*", "fields IS NOT NULL AND size(fields) <= size(header) AS counts")
         .selectExpr(
             *by,

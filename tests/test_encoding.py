@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.functions.frames import local_table
@@ -6,6 +7,7 @@ from loanloom.operators.categories import fit_modes, list_values, long_form, one
 from loanloom.operators.scaling import Scaler
 from loanloom.operators.vectors import FeatureRoles
 from loanloom.operators.vocabulary import Vocabulary
+from loanloom.plans.encoding import standardize_features
 from tests.support import INF, assert_rows
 
 SCHEMA = "id bigint, kind string, unused string"
@@ -67,3 +69,10 @@ def test_roles_follow_types_and_assembled_lists_return_to_table_order(spark):
         assembled.selectExpr("*", roles.in_table_order()),
         [(1, [0.0, 2.5], [7], [0.0, 7.0, 2.5]), (2, [1.0, 0.0], [8], [1.0, 8.0, 0.0])],
     )
+
+
+def test_standardised_rows_carry_the_fitted_means_and_deviations(spark, data_root):
+    fitted = standardize_features(spark, str(data_root / "sf0.001")).schema["scaled_values"].metadata
+    ages = pq.read_table(data_root / "sf0.001" / "application_train.parquet")["days_birth"].to_numpy()
+    place = fitted["features"].index("days_birth")
+    assert (fitted["means"][place], fitted["deviations"][place]) == pytest.approx((ages.mean(), ages.std()))

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from loanloom.functions.frames import local_table
@@ -68,6 +70,12 @@ def test_a_file_is_never_overwritten(folder):
     assert folder.names() == ["note.json"]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = shared_folder(spark)
     assert shared == spark.conf.get("spark.checkpoint.dir", shared)
