@@ -1,7 +1,7 @@
 """The results of ``audits``, restated in DuckDB SQL."""
 
 from loanloom.plans.history_sql import is_number, with_owner
-from loanloom.plans.matrix_sql import COUNT_LISTS, HISTORY_TABLES, MATRIX_COLUMNS, joined
+from loanloom.plans.matrix_sql import COUNT_LISTS, HISTORY_TABLES, MATRIX_COLUMNS, MatrixColumn, joined
 
 # Pairs up equal ``base_name``s in the order of ``place``.
 _SUFFIXED = """base_name || CASE
@@ -78,21 +78,21 @@ SELECT origin, base_name, column_name,
 FROM renamed
 """
 
-_CELLS = ", ".join(
-    f"""struct_pack(place := {place}, base_name := '{column.name}',
-                    x := {"length" if column.sql_type == "string" else ""}({column.value})::DOUBLE)"""
-    for place, column in enumerate(MATRIX_COLUMNS)
-    if column.sql_type != "list"
+
+def _gaps(place: int, column: MatrixColumn) -> str:
+    number = f"length({column.value})" if column.sql_type == "string" else column.value
+    return f"""struct_pack(place := {place}, base_name := '{column.name}',
+                           missing_count := count(*) FILTER (NOT {is_number(number)}),
+                           infinite_count := count(*) FILTER (isinf({number}::DOUBLE)))"""
+
+
+_GAPS = ", ".join(
+    _gaps(place, column) for place, column in enumerate(MATRIX_COLUMNS) if column.sql_type != "list"
 )
 
 MATRIX_GAP_REPORT = f"""
-WITH gaps AS (
-    SELECT place, base_name, count(*) FILTER (NOT {is_number("x")}) AS missing_count,
-           count(*) FILTER (isinf(x)) AS infinite_count, count(*) AS applicants
-    FROM (SELECT unnest([{_CELLS}], recursive := true) FROM {joined()})
-    GROUP BY place, base_name
-)
 SELECT {_SUFFIXED} AS column_name, missing_count, infinite_count,
-       (missing_count + infinite_count) / applicants AS replaced_share
-FROM gaps
+       (missing_count + infinite_count) / nullif(applicants, 0) AS replaced_share
+FROM (SELECT unnest(gaps, recursive := true), applicants
+      FROM (SELECT [{_GAPS}] AS gaps, count(*) AS applicants FROM {joined()}))
 """
