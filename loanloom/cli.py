@@ -15,7 +15,7 @@ from loanloom.plans.preparation import Remedy
 from loanloom.plans.sampling import SEED
 from loanloom.plans.scoring import score_applications
 from loanloom.plans.training import TEST_METRICS, recorded_runs, train
-from loanloom.session import start_session
+from loanloom.session import start_local_session, start_session
 from loanloom.sources.files import Location
 
 
@@ -23,7 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    options.command(start_session("loanloom"), options)
+    spark = start_local_session("loanloom", options.trial) if options.trial else start_session("loanloom")
+    options.command(spark, options)
 
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,6 +63,9 @@ def _override(text: str) -> tuple[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
+    parser.add_argument(
+        "--trial", type=int, metavar="CORES", help="run on this machine, tuned for small tables"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     command = commands.add_parser("preprocess", help="build and store the feature matrix")
