@@ -11,20 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job over the wide matrix generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-}
-
-# Jobs of a few seconds on one machine spend most of their time warming up. These shorten that: the
-# JVM's quick compiler, memory that is reused rather than grown, and generated classes that are shared.
-SMALL_RUN_SETTINGS = {
-    "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages "
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-    ),
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.ui.showConsoleProgress": "false",
+    # A fit runs thousands of short Python tasks, and over TCP each waits for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -33,7 +21,7 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def start_local_session(name: str, cores: int = 8) -> SparkSession:
+def start_local_session(name: str, cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and for trial runs on small tables."""
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return start_session(name, SMALL_RUN_SETTINGS | local)
+    return start_session(name, {"spark.driver.memory": "8g", **local, **(settings or {})})

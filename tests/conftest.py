@@ -8,10 +8,19 @@ from loanloom.sources.files import Location
 from tests.rough_tables import write_rough_tables
 from tests.support import settings
 
+# Tests are many short jobs, which the JVM's quick compiler and shared generated classes suit best.
+SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_local_session("loanloom-tests")
+    session = start_local_session("loanloom-tests", settings=SHORT_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
