@@ -1,11 +1,10 @@
-"""Language identification by cross-parsing (Ziv and Merhav, 1993).
+"""Language identification by cross-parsing entropy.
 
 Each language is a suffix automaton of some labelled text, which knows all its substrings. A document
 is cut greedily into the longest phrases that the automaton knows. Naming a phrase costs the log of the
 labelled text's length, which makes counts comparable between languages, and the cheapest one wins.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import byte_lengths, offsets_of, owners_of, ranges, spans
+from loanloom.llm.arrays import byte_lengths, spans
+from loanloom.llm.cross_parsing import PhraseAutomaton, count_phrases
 from loanloom.llm.rows import column
 
 UNDETERMINED = "und"
 
-# A text is parsed in windows of this many bytes, side by side. A phrase ends where its window does.
-WINDOW_BYTES = 1_024
-
-_SPACE = 0x20
 _BYTES_AT_ONCE = 4 * 2**20
 
 
@@ -58,7 +54,7 @@ def fit_language_identifier(
     passage_chars: int = 256,
     seed: int = 42,
 ) -> LanguageIdentifier:
-    """Learn each language from a bounded sample: ``passages`` of its texts, ``passage_chars`` of each.
+    """Learn each language from a bounded sample: up to ``passages`` texts, ``passage_chars`` of each.
 
     Texts and the places of their passages are picked by a hash of the text. Rows without a language
     or without a letter teach nothing.
@@ -76,98 +72,17 @@ def fit_language_identifier(
     by_language: dict[str, list[str]] = {}
     for language, _, passage in sorted(sample.select("language", "rank", "passage").distinct().collect()):
         by_language.setdefault(language, []).append(passage)
-    automata = [_phrase_automaton(_letters(pa.array([" ".join(own)]))[0]) for own in by_language.values()]
+    # As plain tuples, they can be read on executors that do not have this package.
+    automata = [tuple(PhraseAutomaton.of(" ".join(own))) for own in by_language.values()]
     return LanguageIdentifier(list(by_language), labelled.sparkSession.sparkContext.broadcast(automata))
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' UTF-8 in lower case, with one space for each run of other ASCII than letters and one
-    at either end, and how many bytes each text then has."""
-    framed = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), " ", "")
-    starts = offsets_of(byte_lengths(framed))
-    data = np.frombuffer(framed.buffers()[2], np.uint8, starts[-1])
-    is_letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
-    is_kept = is_letter | np.roll(is_letter, 1)
-    is_kept[starts[:-1]] = True
-    dropped = np.diff(np.searchsorted(np.flatnonzero(~is_kept), starts))
-    return np.where(is_letter, data, np.uint8(_SPACE))[is_kept], np.diff(starts) - dropped
-
-
-def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
-    """The transitions of the smallest automaton in which exactly the substrings can be read from state 0."""
-    moves, links, depths, last = [{}], [-1], [0], 0
-
-    def add_state(own_moves: dict[int, int], link: int, depth: int) -> int:
-        moves.append(own_moves)
-        links.append(link)
-        depths.append(depth)
-        return len(moves) - 1
-
-    for symbol in symbols:
-        suffix, last = last, add_state({}, 0, depths[last] + 1)
-        while suffix >= 0 and symbol not in moves[suffix]:
-            moves[suffix][symbol], suffix = last, links[suffix]
-        if suffix < 0:
-            continue
-        links[last] = known = moves[suffix][symbol]
-        if depths[known] > depths[suffix] + 1:
-            links[last] = links[known] = add_state(dict(moves[known]), links[known], depths[suffix] + 1)
-            while suffix >= 0 and moves[suffix][symbol] == known:
-                moves[suffix][symbol], suffix = links[last], links[suffix]
-    return moves
-
-
-def _phrase_automaton(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The suffix automaton as a flat table, with each byte's symbol and the bits that a phrase costs.
-
-    ``table[state + symbol]`` is twice the next state, plus 1 if the match broke and the symbol begins
-    a new phrase. State 0 matches nothing; parsing starts there, and returns there on a foreign byte.
-    """
-    alphabet, symbols = np.unique(text, return_inverse=True)
-    width = len(alphabet) + 1
-    symbol_of = np.full(256, len(alphabet), np.int32)
-    symbol_of[alphabet] = np.arange(len(alphabet))
-
-    moves = _suffix_automaton(symbols.tolist())
-    restarts = [2 * width * (moves[0].get(symbol, -1) + 1) + 1 for symbol in range(width)]
-    table = np.tile(np.array(restarts, np.int32), (len(moves) + 1, 1))
-    for state, own in enumerate(moves, start=1):
-        for symbol, following in own.items():
-            table[state, symbol] = 2 * width * (following + 1)
-    return table.ravel(), symbol_of, float(np.log2(len(text) + 256))
-
-
-def _window_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The first byte of all windows, then the second of those that have one, and so on. Longest first."""
-    for step, unfinished in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
-        yield data[step:].take(starts[:unfinished])
-
-
-def _costs(texts: pa.Array, automata: list[tuple]) -> np.ndarray:
-    """The bits that each text (row) costs in each language (column)."""
-    data, lengths = _letters(texts)
-    windows = -(-lengths // WINDOW_BYTES)
-    owners = owners_of(windows)
-    skipped = ranges(np.zeros_like(windows), windows) * WINDOW_BYTES
-    sizes = np.minimum(lengths[owners] - skipped, WINDOW_BYTES)
-    order = np.argsort(-sizes, kind="stable")
-    steps = list(_window_bytes(data, (offsets_of(lengths)[owners] + skipped)[order], sizes[order]))
-
-    costs = np.empty((len(texts), len(automata)))
-    for language, (table, symbol_of, phrase_bits) in enumerate(automata):
-        states, phrases = np.zeros(len(order), np.int32), np.zeros(len(order), np.int32)
-        for step in steps:
-            moved = table.take(states[: len(step)] + symbol_of.take(step))
-            phrases[: len(step)] += moved & 1
-            states = moved >> 1
-        costs[:, language] = np.bincount(owners[order], phrases, len(texts)) * phrase_bits
-    return costs
-
-
 def _identify(texts: pa.Array, languages: list[str], automata: list[tuple]) -> pa.StructArray:
     has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
     is_known = has_letter & bool(languages)
-    costs = _costs(texts, automata) if languages else np.zeros((len(texts), 1))
+    # A phrase is a place in the labelled text, or else one of 256 bytes.
+    phrase_bits = np.log2([length + 256 for *_, length in automata])
+    costs = count_phrases(texts, automata) * phrase_bits if languages else np.zeros((len(texts), 1))
     least = costs.min(axis=1)
     fields = {
         "lang_pred": pa.array([*languages, UNDETERMINED]).take(np.where(is_known, costs.argmin(axis=1), len(languages))),
