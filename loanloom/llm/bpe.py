@@ -37,6 +37,8 @@ _SPACED_WORD = r"(?U)\s*+\S+|\s+"
 # Vocabularies spell these bytes as their Latin-1 characters, and the others as U+0100 and onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Decoding joins this many ids in one row, as a row costs far more than a look-up.
+_TOKENS_PER_ROW = 16
 _BYTES_AT_ONCE, _WORDS_AT_ONCE = 2**16, 2**17
 
 
@@ -92,7 +94,7 @@ class BytePairCodec:
             return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
         pieces = ((number, spelled(token)) for token, number in self.tokenizer.value.get_vocab().items())
-        return local_table(spark, pieces, "token int, piece binary")
+        return stage(local_table(spark, pieces, "token int, piece binary").coalesce(1), "bpe-pieces")
 
     def encode(
         self,
@@ -113,6 +115,8 @@ class BytePairCodec:
             table = scratch.stage(self.word_table(words))
             placed = stage(words.join(table, "word").select("block", "position", "packed"), "bpe-ids")
 
+        # Spark hands a long run of empty lists to Arrow far quicker than one of null lists.
+        placed = placed.withColumn("ids", F.array().cast("array<long>"))
         parts = blocks.drop("words").unionByName(placed, allowMissingColumns=True)
         encoded = parts.groupBy("block").applyInArrow(_assemble, "id long, token_ids array<int>, packed_ids binary")
         return encoded.withColumnRenamed("id", id_column)
@@ -124,13 +128,17 @@ class BytePairCodec:
         """
         others = encoded.drop(ids_column, text_column).columns
         row = F.struct(*map(column, others)) if others else F.lit(True)
-        tokens = encoded.select(row.alias("row"), column(ids_column).alias("ids")).select(
-            "row", F.posexplode_outer("ids").alias("position", "token")
-        )
-        # The vocabulary bounds the broadcast, and a broadcast join leaves the tokens in their order.
-        pieces = tokens.join(F.broadcast(self.piece_table(encoded.sparkSession)), "token", "left").selectExpr(
-            "if(position > 0, NULL, row) AS row", "piece"
+        places = range(_TOKENS_PER_ROW)
+        runs = (
+            encoded.select(row.alias("row"), column(ids_column).alias("ids"))
+            .selectExpr("*", f"explode(sequence(0, greatest(size(ids) - 1, 0), {_TOKENS_PER_ROW})) AS start")
+            .selectExpr("if(start = 0, row, NULL) AS row", *(f"get(ids, start + {i}) AS token_{i}" for i in places))
         )
+        # The vocabulary bounds the broadcast, and a broadcast join leaves the rows in their order.
+        table = self.piece_table(encoded.sparkSession)
+        for i in places:
+            runs = runs.join(F.broadcast(table.toDF(f"token_{i}", f"piece_{i}")), f"token_{i}", "left")
+        pieces = runs.select("row", F.concat(*(F.coalesce(f"piece_{i}", F.lit(b"")) for i in places)).alias("piece"))
         decoded = pieces.mapInArrow(_spell, StructType([pieces.schema["row"], StructField("text", StringType())]))
         return decoded.select(*(F.col("row")[name].alias(name) for name in others), F.col("text").alias(text_column))
 
@@ -192,7 +200,7 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = np.flatnonzero(batch["row"].is_valid())
         offsets = len(spelling) + offsets_of(byte_lengths(batch["piece"]))
-        whole = pa.ListArray.from_arrays([0, len(batch)], batch["piece"].fill_null(b""))
+        whole = pa.ListArray.from_arrays([0, len(batch)], batch["piece"])
         spelling += pc.binary_join(whole, b"")[0].as_py()
         if len(starts):
             rows, cuts = batch["row"].take(starts), offsets[starts].tolist()

@@ -138,10 +138,7 @@ def _matrix_row(members: list[dict]) -> dict:
 
 
 def _tiles(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each group's members as ``queries`` beside every later ``group`` that one of them might open.
-
-    Every query opens its own group; there ``group`` is null.
-    """
+    """Lists of ``groups``: each alone, and each before every later one that a member of it might open."""
     probes = matrix.selectExpr("group AS asking", "smallest AS least", "largest AS most", "explode(probes) AS shingle")
     cells = matrix.selectExpr("group AS asked", "smallest", "largest", "explode(shingles) AS shingle")
     above, below = threshold.as_integer_ratio()
@@ -155,8 +152,8 @@ def _tiles(matrix: DataFrame, threshold: Fraction) -> DataFrame:
         .join(matrix.selectExpr("group AS asked", f"{content} AS group"), "asked")
         .repartition("asking", "asked")
     )
-    own = matrix.where("n_members > 1").selectExpr(f"{content} AS queries")
-    return others.select("queries", "group").unionByName(own, allowMissingColumns=True)
+    own = matrix.where("n_members > 1").selectExpr(f"array({content}) AS groups")
+    return own.union(others.select(F.array("queries", "group")))
 
 
 class _Group(NamedTuple):
@@ -205,12 +202,10 @@ class _Join:
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
-                tiles = batch.slice(start, 256)
-                yield links_batch(link for tile in zip(*tiles.columns) for link in self._links(*tile))
+                tiles = ([_Group.of(each) for each in groups] for groups in batch["groups"].slice(start, 256))
+                yield links_batch(link for groups in tiles for link in self._links(groups[0], groups[-1]))
 
-    def _links(self, asking: pa.StructScalar, asked: pa.StructScalar) -> Iterator[tuple[int, int, int]]:
-        queries = _Group.of(asking)
-        group = _Group.of(asked) if asked.is_valid else queries
+    def _links(self, queries: _Group, group: _Group) -> Iterator[tuple[int, int, int]]:
         _, ours, theirs = np.intersect1d(queries.union, group.union, assume_unique=True, return_indices=True)
         bounds = sum(holders.sum(axis=0).astype(np.int64) for holders in queries.holders(ours))
         opening = self._suffices(bounds, queries.sizes)
