@@ -199,8 +199,7 @@ class _Sampler:
             pairs = scratch.stage(deliver(step, of_kind(pairs, "repeated pairs"), weights))
             tables, customers = of_kind(pairs, "tables"), int(single_tables + total(pairs, "repeated pairs"))
             if weight_sum:
-                # The root's appetite is tied to the sum of its weights, which follows its customers.
-                appetite *= (random.gamma(self.root.strength + customers) / weight_sum) ** self.root.discount
+                appetite = self.root.rescale_appetite(appetite, weight_sum, customers, random)
             step = partial(self.seat_root, sweep, is_kept, appetite)
             words = scratch.stage(deliver(step, of_kind(words, "words"), tables))
             scratch.discard(*spent)
