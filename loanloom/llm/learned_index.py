@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.frames import local_table
 from loanloom.llm.arrays import offsets_of, spans
 from loanloom.llm.routing import Router
+from loanloom.llm.rows import bounded_sample
 from loanloom.llm.staging import stage
 from loanloom.llm.vectors import as_matrix, ids_and_vectors
 
@@ -140,7 +141,7 @@ def exact_neighbours(queries: pa.Table, rows: DataFrame, k: int) -> DataFrame:
 def _sample(rows: DataFrame, count: int, seed: int) -> pa.Table:
     """At most ``count`` distinct vectors, picked by their hash, in the order of their ids."""
     draws = rows.groupBy(F.xxhash64(F.lit(seed), "vector").alias("draw")).agg(F.min("id").alias("id"))
-    picked = draws.orderBy("draw").limit(count).select("id")
+    picked = bounded_sample(draws, F.col("draw"), count, draws.count()).select("id")
     return rows.join(F.broadcast(picked), "id").select("id", "vector").toArrow().sort_by("id")
 
 

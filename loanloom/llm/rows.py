@@ -1,5 +1,7 @@
 """Picking the rows that an operator works on or learns from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     return named.groupBy(key.alias("id")).agg(greatest.alias("row")).select("row.*")
 
 
+def bounded_sample(rows: DataFrame, draw: Column, count: int, population: int) -> DataFrame:
+    """The ``count`` rows with the smallest ``draw``, a 64-bit hash, out of about ``population``.
+
+    Rows whose draw has no real chance go first, so that not every task hands in ``count`` of its own.
+    """
+    chance = min((count + 10 * math.sqrt(count) + 10) / max(population, 1), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= chance).orderBy(draw).limit(count)
+
+
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder ``fold``. False for null."""
     return (F.crc32(column(id_column).cast("string")) % folds).eqNullSafe(fold)
