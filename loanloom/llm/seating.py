@@ -16,6 +16,7 @@ import numpy as np
 TABULATED_CUSTOMERS = 512
 
 _CELLS_AT_ONCE = 2**18
+_HAIR = 1e-15
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class Restaurants:
                 tables[some] = _draw_tabulated(stirling[1 : width + 1, customers[some]], rates[some], random)
 
         crowded = customers > TABULATED_CUSTOMERS
-        tables[crowded] = self._draw_crowded(customers[crowded], rates[crowded], random)
+        if crowded.any():
+            tables[crowded] = self._draw_crowded(customers[crowded], rates[crowded], random)
         return tables
 
     def draw_dish_weights(
@@ -66,7 +68,7 @@ class Restaurants:
         return random.gamma(customers - self.discount * tables) + self._draw_empty(len(customers), demand, random)
 
     def _draw_crowded(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """A binomial with the mean and variance that the saddle point of the Stirling numbers gives."""
+        """A beta-binomial with the mean and variance that the saddle point of the Stirling numbers gives."""
         d = self.discount
         others = customers - 1.0
         low, high = np.full(len(others), -700.0), np.full(len(others), 700.0)
@@ -76,9 +78,12 @@ class Restaurants:
             is_past = np.log(rates) + log_point + (d - 1) * log_rest > np.log(others)
             low, high = np.where(is_past, low, log_odds), np.where(is_past, log_odds, high)
         mean = -rates / d * np.expm1(d * log_rest)
-        shortfall_of_variance = others / (1 + (1 - d) * np.exp(log_odds))
-        trials = np.ceil(mean**2 / np.maximum(shortfall_of_variance, mean**2 / others)).clip(1, others)
-        return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        variance = mean - others / (1 + (1 - d) * np.exp(log_odds))
+        trials = np.ceil(mean / np.maximum(1 - variance / mean, mean / others)).clip(1, others)
+        share = (mean / trials).clip(_HAIR, 1 - _HAIR)
+        correlation = ((variance / (trials * share * (1 - share)) - 1) / trials).clip(_HAIR, 1 - _HAIR)
+        chance = random.beta(share * (1 / correlation - 1), (1 - share) * (1 / correlation - 1))
+        return 1 + random.binomial(trials.astype(np.int64), chance)
 
     def _draw_empty(self, dishes: int, demand: float, random: np.random.Generator) -> np.ndarray:
         """Exponentially tilted stable variables: Kanter's formula, then rejection, in likely pieces."""

@@ -83,26 +83,26 @@ def marked_texts(chance: random.Random, count: int) -> list[tuple[str, int]]:
     return [(" ".join(words), 1) if n % 3 else (" ".join(chance.choice(spoilers)(words)), 0) for n, words in enumerate(texts)]
 
 
-@pytest.fixture(scope="module")
-def classifier(spark):
+def test_held_out_junk_is_told_from_prose_by_the_whole_text(spark):
     texts, marks = zip(*marked_texts(random.Random(11), 300))
     rows = [*enumerate(texts), (0, texts[0]), (400, None), (401, "x"), (None, "y")]
     labels = [*enumerate(marks), (1, 1), (400, 1), (401, None), (401, 7), (999, 0), (None, 0)]
     given_labels = local_table(spark, labels, "doc_id bigint, quality int")
-    return fit_quality_classifier(documents(spark, rows), given_labels, max_labelled=250)
+    classifier = fit_quality_classifier(documents(spark, rows), given_labels)
 
-
-def test_held_out_junk_is_told_from_prose_by_the_whole_text(spark, classifier):
     chance = random.Random(12)
     texts, marks = zip(*marked_texts(chance, 150), (prose(chance, 2_000) + " BUY!! NOW!!" * 50_000, 0))
     assert [round(score) for score in applied(spark, classifier.score, texts)] == list(marks)
 
 
-def test_scores_equal_a_vote_worked_out_by_brute_force(spark, classifier):
+def test_scores_equal_a_vote_worked_out_by_brute_force(spark):
     chance = random.Random(13)
+    rows = [(key, text, chance.randrange(2)) for key, (text, _) in enumerate(marked_texts(chance, 300))]
+    table = documents(spark, rows, "doc_id bigint, text string, quality int")
+    classifier = fit_quality_classifier(table, table, max_labelled=120)
     texts = [prose(chance, 60 - junk) + " KA!! lo |" * junk for junk in range(60)] + ODD_TEXTS[3:]
     projection, voters, labels = classifier.voters.value
-    assert len(voters) in (249, 250)
+    assert len(voters) == 120
 
     expected = []
     for latent in term_vectors(pa.array(texts)) @ projection:
