@@ -3,6 +3,7 @@
 import io
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
@@ -29,6 +30,7 @@ from loanloom.llm.warc_records import (
     skippable_frame,
 )
 from loanloom.operators.joins import lookup_join
+from loanloom.sources.files import Location
 
 # Extension fields that tie a record to its row, and a revisit to the row of its response.
 PAGE_ID_FIELD, REFERS_TO_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
@@ -38,7 +40,7 @@ _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 
 # The dictionary is trained on the beginnings of a bounded sample of pages.
 _DICTIONARY_BYTES, _SAMPLE_PAGES, _SAMPLE_PAGE_BYTES = 2**16, 500, 2**13
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES, _RENAMES_AT_ONCE = 4 * 2**20, 32
 
 _RECORDS = pa.schema(
     {
@@ -94,6 +96,7 @@ def write_warc(
         # a row's bytes as they are, and ends them here with an empty frame that readers must skip.
         writer = archives.selectExpr("string(value)").write.option("maxRecordsPerFile", 1)
         writer.text(folder, compression="none", lineSep=skippable_frame(SKIPPABLE_MAGICS[0]).decode())
+    _name_as_archives(Location(pages.sparkSession, folder))
 
 
 def read_warc(
@@ -122,6 +125,14 @@ def read_warc(
     return archives.mapInArrow(partial(_read_archives, strict, max_record_bytes), from_arrow_schema(_RECORDS))
 
 
+def _name_as_archives(folder: Location) -> None:
+    def rename(name: str) -> None:
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.zst")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, folder.names()))
+
+
 def _train_dictionary(rows: DataFrame) -> bytes | None:
     """None if there is too little to learn from; the format then lets an archive go without one."""
     beginnings = rows.withColumn("payload", F.substring("payload", 1, _SAMPLE_PAGE_BYTES))
@@ -196,7 +207,7 @@ def _read_archives(strict: bool, max_record_bytes: int, batches: Iterator[pa.Rec
 def _opened(path: str, content: pa.BinaryScalar) -> BinaryIO:
     if content.is_valid:
         return io.BytesIO(content.as_py())
-    file_system, name = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    file_system, name = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
     return file_system.open_input_stream(name, compression=None, buffer_size=2**20)
 
 
