@@ -11,6 +11,8 @@ MAX_AXES = 16
 _NUDGE = 1e-9
 # Every search reaches this much further, which covers the nudge and all rounding.
 _SLACK = 10 * _NUDGE
+# Points walk down the tree together until they stand on this many nodes; then they go on in halves.
+_NODES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,12 @@ class CellTree:
         bulk = bulk / max(np.abs(bulk).max(), np.finfo(float).tiny)
         bulk -= bulk.mean(axis=0)
         basis = np.linalg.eigh(bulk.T @ bulk).eigenvectors[:, -MAX_AXES:]
+        return cls.along(basis, sample, nudges, depth)
 
-        tree = cls(basis, np.zeros(2**depth - 1, dtype=int), np.zeros(2**depth - 1))
+    @classmethod
+    def along(cls, basis: np.ndarray, sample: np.ndarray, nudges: np.ndarray, depth: int) -> "CellTree":
+        """Like ``fit``, with the axes of another tree."""
+        tree = cls(basis, np.zeros(2**depth - 1, dtype=np.uint8), np.zeros(2**depth - 1))
         parts = {0: tree._positions(sample, nudges)}
         for node in range(len(tree.cuts)):
             part = parts.pop(node)
@@ -41,6 +47,15 @@ class CellTree:
             parts[2 * node + 1], parts[2 * node + 2] = part[~beyond], part[beyond]
         return tree
 
+    def grafted(self, axes: np.ndarray, cuts: np.ndarray) -> "CellTree":
+        """This tree with each cell cut further by a tree of its own, which is a row of both arguments."""
+        levels = [slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(cuts.shape[1].bit_length())]
+        return CellTree(
+            self.basis,
+            np.concatenate([self.axes, *(axes[:, level].ravel() for level in levels)]),
+            np.concatenate([self.cuts, *(cuts[:, level].ravel() for level in levels)]),
+        )
+
     @property
     def cell_count(self) -> int:
         return len(self.cuts) + 1
@@ -53,28 +68,34 @@ class CellTree:
             nodes = 2 * nodes + 1 + (positions[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes - len(self.cuts)
 
-    def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a cell that may hold something within its radius."""
+    def cells_within(
+        self, points: np.ndarray, radii: np.ndarray, at_most: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's row and a cell that may hold something within its radius.
+
+        With ``at_most``, a point follows only that many branches down from each level, the nearest.
+        """
         limits = (radii + _SLACK * (1 + radii + np.linalg.norm(points, axis=1))) ** 2
         positions = points @ self.basis
-        found_rows, found_cells = [np.empty(0, dtype=int)], [np.empty(0, dtype=int)]
-        # Per pending node: the rows that reach it, and how far outside it they lie on each axis.
-        pending = [(0, np.arange(len(points)), np.zeros_like(positions))]
-        while pending:
-            node, rows, gaps = pending.pop()
-            if node >= len(self.cuts):
-                found_rows.append(rows)
-                found_cells.append(np.full(len(rows), node - len(self.cuts)))
-                continue
-            axis = self.axes[node]
-            beyond = positions[rows, axis] - self.cuts[node]
-            for child, outside in ((2 * node + 1, beyond), (2 * node + 2, -beyond)):
-                child_gaps = gaps.copy()
-                child_gaps[:, axis] = np.maximum(gaps[:, axis], outside)
-                reaches = ~(np.square(child_gaps).sum(axis=1) > limits[rows])
-                if reaches.any():
-                    pending.append((child, rows[reaches], child_gaps[reaches]))
-        return np.concatenate(found_rows), np.concatenate(found_cells)
+        # Per row and node that it reaches: how far outside the node the point lies on each axis.
+        rows, nodes, gaps = np.arange(len(points)), np.zeros(len(points), dtype=int), np.zeros_like(positions)
+        for _ in range(len(self.cuts).bit_length()):
+            if len(rows) > _NODES_AT_ONCE and (half := len(points) // 2):
+                first = self.cells_within(points[:half], radii[:half], at_most)
+                second = self.cells_within(points[half:], radii[half:], at_most)
+                return np.append(first[0], second[0] + half), np.append(first[1], second[1])
+            beyond = positions[rows, self.axes[nodes]] - self.cuts[nodes]
+            cut_axes = np.arange(2 * len(rows)), np.tile(self.axes[nodes], 2)
+            rows, nodes, gaps = np.tile(rows, 2), np.append(2 * nodes + 1, 2 * nodes + 2), np.vstack([gaps, gaps])
+            gaps[cut_axes] = np.maximum(gaps[cut_axes], np.append(beyond, -beyond))
+
+            squares = np.square(gaps).sum(axis=1)
+            kept = np.flatnonzero(~(squares > limits[rows]))
+            if at_most is not None:
+                kept = kept[np.lexsort((squares[kept], rows[kept]))]
+                kept = kept[np.arange(len(kept)) - np.searchsorted(rows[kept], rows[kept]) < at_most]
+            rows, nodes, gaps = rows[kept], nodes[kept], gaps[kept]
+        return rows, nodes - len(self.cuts)
 
     def _positions(self, points: np.ndarray, nudges: np.ndarray) -> np.ndarray:
         shifts = _NUDGE * nudges * (1 + np.linalg.norm(points, axis=1))

@@ -3,7 +3,8 @@
 1. Points are shuffled into cells of nearby points, all of about the same size.
 2. Each point searches its own cell. Its k-th distance there is a radius that no true neighbour
    can exceed.
-3. It then visits only the other cells that reach into that radius.
+3. It then visits only the other cells that reach into that radius. An approximate search visits a
+   fixed number of them at most, the nearest, so its work per point does not grow with the data.
 4. The few candidates per point are ranked.
 
 No task sees more than one cell and a bounded number of visitors, and no cell returns more than k
@@ -14,6 +15,7 @@ known without a search.
 import math
 import statistics
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +27,28 @@ from loanloom.functions.frames import local_table
 from loanloom.functions.hashing import uniform
 from loanloom.operators.cells import CellTree
 from loanloom.operators.distances import Points
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import MAX_BROADCAST_KEYS, lookup_join
 from loanloom.operators.scaling import Scaler
 from loanloom.operators.vectors import to_matrix
 from loanloom.runtime import checkpoint
 
-EXACT = 1.0
-# Visiting only the cells within this share of the radius skips most visits. A neighbour that is
-# missed lies in the outer part of the radius, and the one returned instead is at most twice as far.
-APPROXIMATE = 0.5
 
-MIN_CELL_ROWS, MAX_CELL_ROWS = 128, 4_096
-# The tree is fitted on a sample of at most 2**13 * 16 rows; past that, cells grow instead.
-MAX_TREE_DEPTH = 13
+class Reach(NamedTuple):
+    """A point visits the cells within this ``share`` of its radius, but no more than ``cells`` of them."""
+
+    share: float
+    cells: int | None
+
+
+EXACT = Reach(1.0, None)
+APPROXIMATE = Reach(0.5, 48)
+
+CELL_ROWS = 1_024
 SAMPLE_ROWS_PER_CELL = 16
+# The tree grows by this many levels at a time, so no fit sees more than about 2**10 * 16 rows.
+LEVELS_AT_ONCE = 10
+# Every task gets the tree, which at this depth takes 150 MB.
+MAX_TREE_DEPTH = 24
 # A much visited cell is copied, so that one task serves at most about this many visitors.
 MAX_VISITORS = 2**17
 
@@ -47,7 +57,7 @@ _HOME_RESULT = "radius double, visits array<bigint>, ids array<bigint>, distance
 
 
 def nearest_neighbours(
-    rows: DataFrame, key: str, k: int = 5, reach: float = EXACT, cell_rows: int | None = None
+    rows: DataFrame, key: str, k: int = 5, reach: Reach = EXACT, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
@@ -55,7 +65,7 @@ def nearest_neighbours(
     several times, so checkpoint it if it is costly to compute.
 
     A differing category counts like a difference of the median deviation of the continuous
-    features. Equal distances go to the smaller key. With ``reach`` below 1 some neighbours may be
+    features. Equal distances go to the smaller key. With a limited ``reach`` some neighbours may be
     missed, but all returned distances are true.
     """
     spark = rows.sparkSession
@@ -67,14 +77,56 @@ def nearest_neighbours(
     if moments.row_count < 2:
         ranked = _best(local_table(spark, [], _CANDIDATES), k)
     else:
-        if cell_rows is None:
-            per_core = moments.row_count / spark.sparkContext.defaultParallelism
-            cell_rows = min(max(per_core, MIN_CELL_ROWS), MAX_CELL_ROWS)
         penalty = statistics.median(moments.deviations) ** 2
         ranked = _Search(k, reach, penalty, cell_rows).around_copies(points, moments.row_count)
     return ranked.withColumnRenamed("id", key)
 
 
+def fit_cells(points: DataFrame, count: int, cell_rows: int) -> CellTree:
+    """A tree that cuts ``count`` points, with ``id``, ``continuous`` and ``nudge``, into cells of ``cell_rows``.
+
+    Its top is fitted on one bounded sample. Then every cell is cut further on a sample of its own.
+    """
+    depth = max(math.ceil(math.log2(count / cell_rows)), 0)
+    if depth > MAX_TREE_DEPTH:
+        raise ValueError(f"{count} points make too many cells of {cell_rows}; choose larger ones.")
+    drawn = points.selectExpr("continuous", "nudge", f"{uniform(0, 'cells', 'id')} AS lot")
+
+    def sample(levels: int, times: int = 1) -> DataFrame:
+        return drawn.where(f"lot < {literal(times * SAMPLE_ROWS_PER_CELL * 2**levels / count)}")
+
+    fitted = min(depth, LEVELS_AT_ONCE)
+    top = sample(fitted, times=2).orderBy("lot").limit(SAMPLE_ROWS_PER_CELL * 2**fitted).toArrow()
+    tree = CellTree.fit(to_matrix(top["continuous"]), top["nudge"].to_numpy(), fitted)
+    while levels := min(depth - fitted, LEVELS_AT_ONCE):
+        fitted += levels
+        tree = _deepened(tree, sample(fitted), levels)
+    return tree
+
+
+def _deepened(tree: CellTree, sample: DataFrame, levels: int) -> CellTree:
+    basis = tree.basis
+
+    def cut(cell: pa.Table) -> pa.Table:
+        own = CellTree.along(basis, to_matrix(cell["continuous"]), cell["nudge"].to_numpy(), levels)
+        return pa.table({"cell": cell["cell"][:1], "axes": [own.axes.tobytes()], "cuts": [own.cuts.tobytes()]})
+
+    shape = (tree.cell_count, 2**levels - 1)
+    axes, cuts = np.zeros(shape, np.uint8), np.zeros(shape)
+    subtrees = _per_group(_placed(sample, tree), "cell").applyInArrow(cut, "cell bigint, axes binary, cuts binary")
+    for row in subtrees.collect():
+        axes[row.cell], cuts[row.cell] = np.frombuffer(row.axes, np.uint8), np.frombuffer(row.cuts)
+    return tree.grafted(axes, cuts)
+
+
+def _placed(points: DataFrame, tree: CellTree) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def cell_of(continuous: pa.Array, nudge: pa.Array) -> pa.Array:
+        return pa.array(tree.cell_of(to_matrix(continuous), nudge.to_numpy()))
+
+    return points.withColumn("cell", cell_of("continuous", "nudge"))
+
+
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)"
     return (
@@ -87,9 +139,9 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 @dataclass(frozen=True)
 class _Search:
     k: int
-    reach: float
+    reach: Reach
     penalty: float
-    cell_rows: float
+    cell_rows: int
 
     def around_copies(self, points: DataFrame, count: int) -> DataFrame:
         """Search with only the first k + 1 of identical points.
@@ -116,13 +168,8 @@ class _Search:
 
     def _run(self, points: DataFrame, count: int) -> DataFrame:
         nudged = points.selectExpr("*", f"{uniform(0, 'nudge', 'id')} AS nudge")
-        tree = self._fit_tree(nudged, count)
-
-        @F.arrow_udf("bigint")
-        def cell_of(continuous: pa.Array, nudge: pa.Array) -> pa.Array:
-            return pa.array(tree.cell_of(to_matrix(continuous), nudge.to_numpy()))
-
-        placed = nudged.withColumn("cell", cell_of("continuous", "nudge")).drop("nudge")
+        tree = fit_cells(nudged, count, self.cell_rows)
+        placed = _placed(nudged, tree).drop("nudge")
         home = checkpoint(
             _per_group(placed, "cell").applyInArrow(
                 lambda cell: self._search_home(cell, tree), f"{placed.schema.toDDL()}, {_HOME_RESULT}"
@@ -130,30 +177,19 @@ class _Search:
         )
 
         point = ["id", "continuous", "categories"]
-        cells_per_origin = max(1, MAX_VISITORS * tree.cell_count // count)
-        visitors = home.selectExpr(
-            *point, "radius", f"cell div {cells_per_origin} AS origin", "explode(visits) AS cell"
-        )
-        hosts = home.select(*point, "cell").join(visitors.select("cell", "origin").distinct(), "cell")
+        visits = home.selectExpr(*point, "radius", "explode(visits) AS cell")
+        copies = checkpoint(visits.groupBy("cell").agg(F.ceil(F.count("*") / MAX_VISITORS).alias("copies")))
+        if tree.cell_count <= MAX_BROADCAST_KEYS:
+            copies = F.broadcast(copies)
+        visitors = visits.join(copies, "cell").selectExpr(*visits.columns, "pmod(xxhash64(id), copies) AS copy")
+        hosts = home.join(copies, "cell").selectExpr(*point, "cell", "explode(sequence(0, copies - 1)) AS copy")
         meetings = visitors.unionByName(hosts, allowMissingColumns=True)
-        abroad = _per_group(meetings, "cell", "origin").applyInArrow(
+        abroad = _per_group(meetings, "cell", "copy").applyInArrow(
             lambda meeting: self._search_abroad(meeting), _CANDIDATES
         )
         at_home = home.selectExpr("id", "inline(arrays_zip(ids, distances)) AS (neighbour_id, distance)")
         return _best(at_home.unionByName(abroad), self.k)
 
-    def _fit_tree(self, nudged: DataFrame, count: int) -> CellTree:
-        depth = min(max(math.ceil(math.log2(count / self.cell_rows)), 0), MAX_TREE_DEPTH)
-        size = SAMPLE_ROWS_PER_CELL * 2**depth
-        sample = (
-            nudged.selectExpr("continuous", "nudge", f"{uniform(0, 'cells', 'id')} AS lot")
-            .where(f"lot < {literal(2 * size / count)}")
-            .orderBy("lot")
-            .limit(size)
-            .toArrow()
-        )
-        return CellTree.fit(to_matrix(sample["continuous"]), sample["nudge"].to_numpy(), depth)
-
     def _search_home(self, cell: pa.Table, tree: CellTree) -> pa.Table:
         """Add each point's neighbours within the cell, its radius, and the other cells to visit."""
         points, rows = Points.from_arrow(cell, self.penalty), np.arange(len(cell))
@@ -162,7 +198,7 @@ class _Search:
         found = np.bincount(seekers, minlength=len(cell))
         radii[found == self.k] = distances[np.cumsum(found)[found == self.k] - 1]
 
-        visitors, cells = tree.cells_within(points.numbers, radii * self.reach)
+        visitors, cells = tree.cells_within(points.numbers, radii * self.reach.share, self.reach.cells)
         away = cells != cell["cell"][0].as_py()
         return (
             cell.append_column("radius", pa.array(radii))

@@ -9,7 +9,7 @@ from loanloom.functions.expressions import exprs, quote
 from loanloom.functions.hashing import pick, uniform
 from loanloom.operators.classes import ClassCounts, count_classes, filter_by_class
 from loanloom.operators.joins import lookup_join
-from loanloom.operators.neighbours import EXACT, nearest_neighbours
+from loanloom.operators.neighbours import EXACT, Reach, nearest_neighbours
 from loanloom.operators.ordering import shuffled_rank
 from loanloom.runtime import checkpoint
 
@@ -46,15 +46,22 @@ class Oversampled:
 
 
 def oversample(
-    rows: DataFrame, key: str, label: str, seed: int, k: int = NEIGHBOURS, reach: float = EXACT
+    rows: DataFrame,
+    key: str,
+    label: str,
+    seed: int,
+    k: int = NEIGHBOURS,
+    reach: Reach = EXACT,
+    counts: ClassCounts | None = None,
 ) -> Oversampled:
     """Make minority rows until both classes are equally large (SMOTE-NC; Chawla et al., 2002).
 
     ``rows`` has the lists ``continuous`` and ``categories``. A synthetic row lies the share ``gap``
     of the way from a random minority row (``seed_id``) to one of its ``k`` nearest neighbours
-    (``neighbour_id``), and takes the categories that are commonest among those ``k``.
+    (``neighbour_id``), and takes the categories that are commonest among those ``k``. If the
+    ``counts`` of the rows are known, the majority is not read.
     """
-    before = count_classes(rows, label)
+    before = counts or count_classes(rows, label)
     rare = before.of(before.minority_label)
     if rare <= k:
         raise ValueError(f"Oversampling needs at least {k + 1} minority rows, but found {rare}.")
@@ -87,7 +94,7 @@ def oversample(
     return Oversampled(rows, synthetic, before, after)
 
 
-def _neighbourhoods(minority: DataFrame, k: int, reach: float) -> DataFrame:
+def _neighbourhoods(minority: DataFrame, k: int, reach: Reach) -> DataFrame:
     """Per seed, its ``k`` neighbours with their features (``near``) and their commonest categories."""
     pairs = checkpoint(nearest_neighbours(minority, "seed_id", k, reach))
     features = minority.selectExpr("seed_id AS neighbour_id", "continuous", "categories")

@@ -6,7 +6,7 @@ from loanloom.functions.frames import one_row_each
 from loanloom.operators.categories import fit_modes
 from loanloom.operators.classes import class_balance, count_classes, filter_by_class
 from loanloom.operators.cleaning import fill_mode
-from loanloom.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
+from loanloom.operators.neighbours import APPROXIMATE, EXACT, Reach, nearest_neighbours
 from loanloom.operators.resampling import NEIGHBOURS, balanced_draws, oversample
 from loanloom.operators.splitting import SPLITS, TEST, fingerprints, get_or_create_split, take_split
 from loanloom.operators.vectors import pack_by_type
@@ -64,7 +64,7 @@ def _application_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.assemble(filled, [APPLICANT, TARGET])
 
 
-def _minority_neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+def _minority_neighbours(spark: SparkSession, data_dir: str, reach: Reach) -> DataFrame:
     points = _application_points(spark, data_dir)
     minority = filter_by_class(points, TARGET, count_classes(points, TARGET).minority_label)
     return nearest_neighbours(checkpoint(minority), APPLICANT, NEIGHBOURS, reach)
@@ -76,7 +76,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near minority applicants each, from a search that skips the least promising cells."""
+    """Five near minority applicants each, from a search whose work per applicant is bounded."""
     return _minority_neighbours(spark, data_dir, APPROXIMATE)
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from loanloom.functions.frames import local_table
 from loanloom.operators.cells import CellTree
-from loanloom.operators.neighbours import APPROXIMATE, nearest_neighbours
+from loanloom.operators.neighbours import APPROXIMATE, EXACT, fit_cells, nearest_neighbours
 from loanloom.plans.sampling import minority_neighbours, minority_neighbours_approx
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -93,6 +93,36 @@ def test_the_approximate_job_is_close_to_the_exact_one(spark, data_root):
     assert share_within_true_radius(found, exact) >= 0.9
 
 
+def candidates_per_point(count: int, reach) -> float:
+    """With 104 equally scaled features, in cells of 32 points, for a radius like that found at home."""
+    random = np.random.default_rng(9)
+    points = random.normal(size=(count, 104))
+    tree = CellTree.fit(points, random.random(count), depth=(count // 32).bit_length() - 1)
+    radii = np.sort(np.linalg.norm(points[:200, None] - points[-32:], axis=2), axis=1)[:, 4]
+    _, cells = tree.cells_within(points[:200], radii * reach.share, reach.cells)
+    return np.bincount(tree.cell_of(points, np.zeros(count)))[cells].sum() / 200
+
+
+def test_the_approximate_search_s_candidates_per_point_stay_level_as_the_data_grows():
+    small, large = (candidates_per_point(count, APPROXIMATE) for count in (4_096, 8 * 4_096))
+    assert large == pytest.approx(small, rel=0.05)
+    assert candidates_per_point(8 * 4_096, EXACT) > 30 * large
+
+
+def test_cells_that_are_cut_again_in_tasks_stay_even_and_the_search_exact(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.operators.neighbours.LEVELS_AT_ONCE", 2)
+    monkeypatch.setattr("loanloom.operators.neighbours.MAX_VISITORS", 20)
+    monkeypatch.setattr("loanloom.operators.cells._NODES_AT_ONCE", 10)
+    random = np.random.default_rng(10)
+    numbers, categories = scattered(random)
+    table = points_table(spark, numbers, categories)
+    assert_rows(nearest_neighbours(table, "key", cell_rows=30), brute_force(numbers, categories))
+
+    tree = fit_cells(table.selectExpr("key AS id", "continuous", "0.5D AS nudge"), len(numbers), cell_rows=30)
+    sizes = np.bincount(tree.cell_of(numbers, random.random(len(numbers))))
+    assert len(sizes) == 32 and 5 < sizes.min() <= sizes.max() < 75
+
+
 def test_cells_stay_even_when_points_coincide_and_most_are_never_visited():
     random = np.random.default_rng(8)
     points, nudges = random.normal(size=(20_000, 3)), random.random(20_000)
