@@ -23,22 +23,16 @@ _SALT = "_salt"
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    past_facts: DataFrame | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Left or inner join of ``facts`` to a ``lookup`` that has one row per key.
 
     If a side is under Spark's broadcast threshold, the join is left to Spark. Otherwise hot keys, null
     included, are salted: their rows spread over as many tasks as they need, each with the lookup row.
-    A stream cannot be sampled ahead, so its hot keys are taken from ``past_facts``, if given.
+    A stream cannot be sampled ahead, so join its micro-batches one by one.
     """
-    known = facts if past_facts is None else past_facts
-    is_plain = known.isStreaming or fits_broadcast(lookup) or fits_broadcast(known)
-    hot = {} if is_plain else _salts_of_hot_keys(known, key, hot_rows)
+    is_plain = facts.isStreaming or fits_broadcast(lookup) or fits_broadcast(facts)
+    hot = {} if is_plain else _salts_of_hot_keys(facts, key, hot_rows)
     if not hot:
         return facts.join(lookup, key, how)
 

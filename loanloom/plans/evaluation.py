@@ -25,18 +25,13 @@ def usable_scores(log: DataFrame) -> DataFrame:
     return log.where("score BETWEEN 0 AND 1")
 
 
-def labelled_cases(
-    log: DataFrame,
-    applications: DataFrame,
-    also: Sequence[str] = (),
-    past_log: DataFrame | None = None,
-) -> DataFrame:
+def labelled_cases(log: DataFrame, applications: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The usable scores of applicants with a known outcome, with that outcome as ``label``.
 
-    For a streamed log, ``past_log`` shows which applicants are scored often enough to skew the join.
+    Filter the log first: Spark cannot move a filter below the salt of a hot applicant.
     """
     outcomes = applications.selectExpr(APPLICANT, f"{TARGET} AS label", *also)
-    return lookup_join(usable_scores(log), outcomes, APPLICANT, "inner", past_log)
+    return lookup_join(usable_scores(log), outcomes, APPLICANT, "inner")
 
 
 def _cases(
@@ -46,6 +41,12 @@ def _cases(
     return labelled_cases(tables[log], tables["application_train"], also)
 
 
+def validation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled scores that past runs logged for their validation sets."""
+    log, applications = load_tables(spark, data_dir, "checkpoint_scores", "application_train").values()
+    return labelled_cases(log.where("dataset = 'val'"), applications)
+
+
 def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_counts(_cases(spark, data_dir), MODEL)
 
@@ -142,5 +143,4 @@ def checkpoint_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each past run should have stopped, and which step to keep, under each stopping rule."""
-    cases = _cases(spark, data_dir, "checkpoint_scores").where("dataset = 'val'")
-    return stopping_points(cases, ["run_name"], STOPPING_RULES)
+    return stopping_points(validation_cases(spark, data_dir), ["run_name"], STOPPING_RULES)

@@ -40,11 +40,16 @@ class RunningFeatures:
         A delivery is known by its ``source`` and its ``number``, which must rise within a source.
         Without a source, it is known by a digest of its rows.
         """
-        if source is None:
-            (source,) = delivery.tables[self.name].selectExpr(content_digest("to_json(struct(*))")).first()
         stored = StoredTable(self.location)
         before = stored.properties() if stored.exists() else {"applied": {}, "categories": {}}
-        if number <= before["applied"].get(source, -1):
+        if source is None:
+            (digest,) = delivery.tables[self.name].selectExpr(content_digest("to_json(struct(*))")).first()
+            receipt = {"last_digest": digest}
+            was_applied = self._has_digest(digest, before.get("last_digest"))
+        else:
+            receipt = {"applied": before["applied"] | {source: number}}
+            was_applied = number <= before["applied"].get(source, -1)
+        if was_applied:
             return False
 
         # Known values keep their places in the stored counts, and new ones follow them.
@@ -54,14 +59,20 @@ class RunningFeatures:
         }
         rollup = ROLLUPS[self.name].counting(categories)
         states = delivery.states(self.name, rollup)
-        if before["applied"]:
+        if stored.exists():
             states = checkpoint(states)
             touched = rows_with_keys(stored.read(), states.select(APPLICANT))
             states = rollup.merge(states.unionByName(touched, allowMissingColumns=True))
-        properties = {"applied": before["applied"] | {source: number}, "categories": categories}
-        stored.upsert(states, [APPLICANT], properties)
+        stored.upsert(states, [APPLICANT], before | receipt | {"categories": categories})
         return True
 
+    def _has_digest(self, digest: str, last_digest: str | None) -> bool:
+        """Only the last digest is committed with the rows. Before another takes its place, it gets a file."""
+        receipts = self.location / "receipts"
+        if last_digest and not (receipts / last_digest).exists():
+            (receipts / last_digest).write_bytes(b"")
+        return (receipts / digest).exists()
+
 
 def refresh_payments(location: Location, payments: DataFrame, delivery: DataFrame) -> DataFrame:
     """Recompute the stored matrix's payment features for the applicants that a delivery touches.

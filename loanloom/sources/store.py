@@ -8,17 +8,17 @@ writer at a time.
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from loanloom.functions.frames import union_all
+from loanloom.functions.expressions import literal_array, partition_by
 from loanloom.sources.files import Location
 
-# Upserts pile up as folders of changed rows until there are this many; then they are merged.
+# Writes pile up as folders until there are more than this; then the newest ones are merged.
 MAX_FOLDERS = 8
 
 
@@ -64,16 +64,23 @@ class StoredTable:
         rows: DataFrame,
         properties: Mapping[str, Any] | None = None,
         partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], object] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
+        """Make ``rows`` the whole table and return them as stored.
+
+        ``check`` sees the written rows first. If it raises, the earlier table stays.
+        """
         folder = self._add_folder(rows, partition_by)
         manifest = _Manifest([folder], [], _fields_of(rows), dict(properties or {}))
+        stored = self._rows(manifest)
+        if check:
+            check(stored)
         self._commit(manifest)
-        return self._rows(manifest)
+        return stored
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         """Add ``rows`` to a table that has no key. Properties that are not given keep their values."""
-        self._commit(self._extended(rows, [], properties))
+        self._commit(self._compacted(self._extended(rows, [], properties)))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], properties: Mapping[str, Any] | None = None
@@ -83,8 +90,7 @@ class StoredTable:
         Only the given rows are written, and doing it twice leaves the same table. They may bring
         new columns, which are null in the other rows.
         """
-        manifest = self._extended(rows, key, properties)
-        self._commit(self._compacted(manifest) if len(manifest.folders) > MAX_FOLDERS else manifest)
+        self._commit(self._compacted(self._extended(rows, key, properties)))
 
     def _extended(
         self, rows: DataFrame, key: Sequence[str], properties: Mapping[str, Any] | None
@@ -99,35 +105,39 @@ class StoredTable:
         )
 
     def _compacted(self, manifest: _Manifest) -> _Manifest:
-        """Merge the folders of changes into one, and into the first once they rival it in size."""
-        first, *changes = ((self._data / name).size_in_bytes() for name in manifest.folders)
-        untouched = 1 if 2 * sum(changes) < first else 0
-        merged = self._add_folder(self._rows(replace(manifest, folders=manifest.folders[untouched:])))
+        """Merge the newest of too many folders, back to one that is much larger than they are together."""
+        if len(manifest.folders) <= MAX_FOLDERS:
+            return manifest
+        sizes = [(self._data / name).size_in_bytes() for name in manifest.folders]
+        untouched = len(sizes) - 2
+        while untouched and sizes[untouched - 1] <= 2 * sum(sizes[untouched:]):
+            untouched -= 1
+        newest = self._rows(replace(manifest, folders=manifest.folders[untouched:]))
+        merged = self._add_folder(newest.hint("rebalance"))
         return replace(manifest, folders=[*manifest.folders[:untouched], merged])
 
-    def _write_folder(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
-
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.location.spark.read.schema(schema).parquet(*folders)
-
-    def _add_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _add_folder(self, rows: DataFrame, partition_columns: Sequence[str] = ()) -> str:
         name = uuid.uuid4().hex
-        self._write_folder(rows, self._data / name, partition_by)
+        rows.write.parquet((self._data / name).uri, partitionBy=list(partition_columns) or None)
         return name
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
-        """Each folder's rows, less those whose key turns up again in a later folder."""
+        """With a key: its latest change, or else its row in the first folder. That takes three scans."""
         schema = StructType.fromJson({"fields": manifest.fields})
-        folders = [(self._data / name).uri for name in manifest.folders]
-        if not manifest.key:
-            return self._read_folders(folders, schema)
-        parts = [self._read_folders([folder], schema) for folder in folders]
-        surviving = [
-            part.join(union_all(parts[position:]), manifest.key, "left_anti")
-            for position, part in enumerate(parts[:-1], start=1)
-        ]
-        return union_all([parts[-1], *surviving])
+
+        def read(*names: str) -> DataFrame:
+            return self.location.spark.read.schema(schema).parquet(*((self._data / name).uri for name in names))
+
+        first, *later = manifest.folders
+        if not (manifest.key and later):
+            return read(*manifest.folders)
+        latest = changes = read(*later)
+        if len(later) > 1:
+            age = f"array_position({literal_array(later[::-1], 'string')}, split_part(_metadata.file_path, '/', -2))"
+            nth = f"row_number() OVER ({partition_by(manifest.key)} ORDER BY _age)"
+            aged = changes.selectExpr("*", f"{age} AS _age")
+            latest = aged.selectExpr("*", f"{nth} AS _nth").where("_nth = 1").drop("_age", "_nth")
+        return latest.unionByName(read(first).join(changes, manifest.key, "left_anti"))
 
     def _current(self) -> _Manifest:
         version = self._version()

@@ -6,9 +6,10 @@ These are lifetime features, so there is no watermark: a row counts however late
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanloom.plans.history import ROLLUPS, History
+from loanloom.operators.joins import rows_with_keys
+from loanloom.plans.history import CREDIT, ROLLUPS, History
 from loanloom.plans.refresh import RunningFeatures
-from loanloom.runtime import new_folder
+from loanloom.runtime import checkpoint, new_folder
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, load_table, load_tables
@@ -27,11 +28,13 @@ def track_bureau_balance_features(
     """Merge each batch of monthly bureau rows into ``features``.
 
     A streaming aggregation would fix the statuses when it starts. Merging lets a new one appear in
-    any batch, without rewriting the applicants that do not have it.
+    any batch, without rewriting the applicants that do not have it. Of ``bureau``, only the batch's
+    own credits are shuffled.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        features.merge(History({"bureau_balance": batch, "bureau": bureau}), "stream", batch_id)
+        owners = rows_with_keys(bureau, checkpoint(batch.select(CREDIT).distinct()))
+        features.merge(History({"bureau_balance": batch, "bureau": owners}), "stream", batch_id)
 
     return resumable(months, features.location).foreachBatch(merge)
 

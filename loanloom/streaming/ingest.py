@@ -26,9 +26,9 @@ def load_feed_continuously(deliveries: DataFrame, feed: str, output: Location) -
 
 
 def stream_installment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all deliveries in, with restarts, and return the accepted instalment records."""
+    """Stream all instalment deliveries in, with restarts, and return the accepted records."""
     feed, folder = "installments_payments", new_folder(spark, "delivery-stream")
-    deliveries = load_table(spark, data_dir, "csv_files")
+    deliveries = load_table(spark, data_dir, "csv_files").where(f"feed = '{feed}'")
     backfill(deliveries, folder, lambda stream: load_feed_continuously(stream, feed, folder / feed))
     reader = spark.read.schema(parse_feed(deliveries, feed).schema)
     return accepted_records(reader.parquet((folder / feed / "records").uri))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loanloom.functions.expressions import exprs
 from loanloom.operators.joins import are_few
 from loanloom.operators.metrics import evaluate
 from loanloom.plans.evaluation import labelled_cases
@@ -21,7 +22,7 @@ from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, load_tables
 from loanloom.streaming.backfill import backfill
-from loanloom.streaming.sinks import append_once, upsert_changes
+from loanloom.streaming.sinks import store_once
 
 
 def store_history_features(history: History, layout: MatrixLayout, folder: Location) -> None:
@@ -50,18 +51,27 @@ def score_arrivals(
             features = [table.join(F.broadcast(applicants), APPLICANT, "left_semi") for table in features]
         return model.score(batch, features)
 
-    return append_once(applications, score, output)
+    return store_once(applications, score, output)
 
 
-def track_daily_quality(
-    log: DataFrame, outcomes: DataFrame, output: Location, past_log: DataFrame | None = None
-) -> DataStreamWriter:
-    """Keep each model's daily measures current. A late score counts under its own date."""
-    cases = labelled_cases(log, outcomes, past_log=past_log)
-    dated = cases.selectExpr("*", "date(scored_at) AS score_date")
-    day = ["model_name", "score_date"]
-    metrics = ["case_count", "positives", "mean_score", "brier", "accuracy"]
-    return upsert_changes(evaluate(dated, day, metrics), day, output)
+def track_daily_quality(log: DataFrame, outcomes: DataFrame, output: Location) -> DataStreamWriter:
+    """Keep each model's daily measures current. A late score counts under its own date.
+
+    Every batch is joined on its own, so an applicant who floods one batch is split in that batch.
+    """
+    day, counts, means = ["model_name", "score_date"], ["case_count", "positives"], ["mean_score", "brier", "accuracy"]
+    merged = [f"sum({name}) AS {name}" for name in counts]
+    merged += [f"sum({name} * case_count) / sum(case_count) AS {name}" for name in means]
+
+    def changed_days(batch: DataFrame) -> DataFrame:
+        dated = labelled_cases(batch, outcomes).selectExpr("*", "date(scored_at) AS score_date")
+        days, stored = evaluate(dated, day, [*counts, *means]), StoredTable(output)
+        if not stored.exists():
+            return days
+        both = days.selectExpr("*", "true AS is_new").unionByName(stored.read(), allowMissingColumns=True)
+        return both.groupBy(day).agg(*exprs(*merged, "any(is_new) AS is_new")).where("is_new").drop("is_new")
+
+    return store_once(log, changed_days, output, key=day)
 
 
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +97,5 @@ def stream_daily_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "score-stream")
     log, outcomes = load_tables(spark, data_dir, "model_scores", "application_train").values()
     output = folder / "quality"
-    backfill(log, folder, lambda stream: track_daily_quality(stream, outcomes, output, past_log=log))
+    backfill(log, folder, lambda stream: track_daily_quality(stream, outcomes, output))
     return StoredTable(output).read()

@@ -1,6 +1,7 @@
 """Sinks that lose and double nothing when a micro-batch is run again after a stop."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,14 +24,16 @@ def upsert_changes(aggregates: DataFrame, key: Sequence[str], output: Location)
     )
 
 
-def append_once(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: Location
+def store_once(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: Location, key: Sequence[str] = ()
 ) -> DataStreamWriter:
-    """Append ``transform`` of each micro-batch to a stored table, skipping any that is there."""
+    """Append ``transform`` of each micro-batch to a stored table, or upsert it by ``key``, just once."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         table = StoredTable(output)
-        if not table.exists() or table.properties()["last_batch"] < batch_id:
-            table.append(transform(batch), {"last_batch": batch_id})
+        if table.exists() and table.properties()["last_batch"] >= batch_id:
+            return
+        write = partial(table.upsert, key=key) if key else table.append
+        write(transform(batch), properties={"last_batch": batch_id})
 
-    return resumable(stream, output).foreachBatch(append)
+    return resumable(stream, output).foreachBatch(store)

@@ -1,8 +1,11 @@
+from functools import partial
+
 import pytest
 
 from loanloom.functions.frames import local_table
 from loanloom.operators.joins import bridge_join, fits_broadcast, lookup_join, rows_with_keys, star_join
-from tests.support import assert_rows, plan_of, rows_of
+from loanloom.plans.evaluation import validation_cases
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -17,6 +20,13 @@ def test_hot_keys_are_spread_over_tasks_without_changing_the_join(spark, as_on_a
     assert len(tasks) > 2
 
 
+def test_the_validation_filter_reaches_the_scan_under_a_salted_join(spark, rough_dir, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("loanloom.plans.evaluation.lookup_join", partial(lookup_join, hot_rows=10))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(validation_cases(spark, rough_dir))
+    assert "_salt" in plan and "EqualTo(dataset,val)" in plan
+
+
 @pytest.mark.parametrize(("max_broadcast", "is_broadcast"), [(3, True), (2, False)])
 def test_keys_are_broadcast_only_when_counted_to_be_few(spark, as_on_a_cluster, max_broadcast, is_broadcast):
     rows = local_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, value string")

@@ -15,7 +15,8 @@ def test_a_delivery_is_recognised_by_its_rows_and_may_bring_new_statuses(spark,
 
     features = RunningFeatures(name, folder)
     applied = [features.merge(History({name: rows})) for rows in (active, others, active.repartition(3))]
-    assert applied == [True, True, False]
+    assert applied == [True, True, False] and not features.merge(History({name: others}))
+    assert StoredTable(folder).properties()["applied"] == {}
     assert_rows(features.read(), rows_of(History({name: statements}).features(name)))
 
 

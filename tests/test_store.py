@@ -5,7 +5,7 @@ import pytest
 from loanloom.functions.frames import local_table
 from loanloom.runtime import checkpoint, new_folder, shared_folder
 from loanloom.sources.store import MAX_FOLDERS, StoredTable
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def pairs(spark, *rows):
@@ -62,6 +62,30 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, folder, first_row
     assert_rows(table.read(), expected.items())
 
 
+@pytest.mark.parametrize("key", [[], ["id"]], ids=["appends", "upserts"])
+def test_fifty_writes_leave_few_folders_and_few_scans(spark, folder, key):
+    table, written = StoredTable(folder), [(number % 7, str(number)) for number in range(50)]
+    for row in written:
+        if key:
+            table.upsert(pairs(spark, row), key)
+        else:
+            table.append(pairs(spark, row))
+        assert len(table.folders()) <= MAX_FOLDERS
+        assert plan_of(table.read()).count("FileScan") <= 3
+    assert_rows(table.read(), dict(written).items() if key else written)
+
+
+def test_rows_that_fail_their_check_do_not_replace_the_table(spark, folder):
+    def refuse(rows) -> None:
+        raise ValueError(f"{rows.count()} rows")
+
+    table = StoredTable(folder)
+    table.replace(pairs(spark, (1, "a")))
+    with pytest.raises(ValueError, match="2 rows"):
+        table.replace(pairs(spark, (2, "b"), (3, "c")), check=refuse)
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_a_file_is_never_overwritten(folder):
     (folder / "note.json").write_json({"text": "é"})
     with pytest.raises(FileExistsError):

@@ -1,5 +1,6 @@
 """Each streaming job is stopped at the worst moment: its output is written, its progress is not."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from loanloom.streaming.features import track_bureau_balance_features, track_ins
 from loanloom.streaming.ingest import load_feed_continuously
 from loanloom.streaming.scores import track_daily_quality
 from loanloom.streaming.scores_sql import DAILY_SCORE_QUALITY
-from loanloom.streaming.sinks import append_once
+from loanloom.streaming.sinks import store_once
 from tests.support import assert_agrees_with_sql, assert_rows, rows_of
 
 
@@ -73,21 +74,33 @@ def test_each_delivered_file_is_loaded_once(spark, data_root, folder, run_with_a
     assert_rows(loaded, rows_of(parse_feed(deliveries, "bureau")))
 
 
-def test_a_stream_is_salted_by_the_hot_keys_of_its_past(spark, folder, as_on_a_cluster, run_with_a_crash):
-    facts = spark.range(3_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key", "id")
-    lookup = facts.select("key").distinct().selectExpr("key", "length(key) AS value")
+def test_an_applicant_who_floods_one_batch_is_split_in_that_batch(
+    spark, folder, as_on_a_cluster, run_with_a_crash, monkeypatch
+):
+    is_salted = []
 
-    def job(stream, output):
-        joined = lookup_join(stream, lookup, "key", "inner", past_facts=facts, hot_rows=200)
-        return append_once(joined, lambda batch: batch, output)
+    def watched_join(*arguments):
+        joined = lookup_join(*arguments, hot_rows=200)
+        is_salted.append("_salt" in plan_of(joined))
+        return joined
 
-    run_with_a_crash(facts, "id < 1000", job)
-    assert_rows(StoredTable(folder / "output").read(), rows_of(facts.join(lookup, "key")))
+    monkeypatch.setattr("loanloom.plans.evaluation.lookup_join", watched_join)
+    outcomes = spark.range(1_000).selectExpr("id AS sk_id_curr", "id % 2 AS target")
+    log = spark.range(3_000).selectExpr(
+        "IF(id < 1000, id, 7) AS sk_id_curr",
+        "'m' AS model_name",
+        "IF(id < 1000, 0D, 1D) AS score",
+        "TIMESTAMP_NTZ '2024-01-01 10:00:00' AS scored_at",
+    )
+    run_with_a_crash(log, "score = 0", lambda stream, output: track_daily_quality(stream, outcomes, output))
+    assert is_salted == [False, True]
+    expected = ("m", date(2024, 1, 1), 3_000, 2_500, 2 / 3, 1 / 6, 5 / 6)
+    assert_rows(StoredTable(folder / "output").read(), [expected])
 
 
 def test_an_appended_batch_is_not_appended_again(spark, folder, run_with_a_crash):
     run_with_a_crash(
-        spark.range(10), "id < 4", lambda ids, output: append_once(ids, lambda batch: batch, output)
+        spark.range(10), "id < 4", lambda ids, output: store_once(ids, lambda batch: batch, output)
     )
     assert_rows(StoredTable(folder / "output").read(), zip(range(10)))
 
@@ -95,6 +108,6 @@ def test_an_appended_batch_is_not_appended_again(spark, folder, run_with_a_crash
 @pytest.mark.parametrize(("row_count", "batches"), [(100, 3), (0, 1)])
 def test_a_backfill_delivers_every_row_in_several_batches(spark, folder, row_count, batches):
     output = folder / "output"
-    backfill(spark.range(row_count), folder, lambda ids: append_once(ids, lambda batch: batch, output))
+    backfill(spark.range(row_count), folder, lambda ids: store_once(ids, lambda batch: batch, output))
     assert len(StoredTable(output).folders()) == batches
     assert_rows(StoredTable(output).read(), zip(range(row_count)))
