@@ -1,4 +1,4 @@
-"""Command line for the main jobs: preprocess, train, list the runs, and score."""
+"""Command line for the main jobs: preprocess, export, train, list the runs, and score."""
 
 import argparse
 import json
@@ -9,14 +9,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from loanloom.models.classifier import DEFAULT_MODEL, MODELS
+from loanloom.operators.categories import MAX_LISTED_VALUES
 from loanloom.operators.neighbours import APPROXIMATE, EXACT
-from loanloom.plans.matrix import preprocess
+from loanloom.plans.handoff import export_matrix, import_matrix
+from loanloom.plans.matrix import FeatureMatrix, preprocess
 from loanloom.plans.preparation import Remedy
 from loanloom.plans.sampling import SEED
 from loanloom.plans.scoring import score_applications
 from loanloom.plans.training import TEST_METRICS, recorded_runs, train
 from loanloom.session import start_local_session, start_session
 from loanloom.sources.files import Location
+from loanloom.sources.tables import APPLICANT, TARGET, Conventions
+
+_MULTILINE = {"action": "store_true", "help": "history CSV files may hold quoted line breaks"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,10 +33,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
-    preprocess(options.data_dir, Location(spark, options.workspace) / "matrix")
+    conventions = Conventions(options.id_column, options.label_column, options.multiline)
+    location = Location(spark, options.workspace) / "matrix"
+    preprocess(options.data_dir, location, conventions, options.max_listed_values)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    matrix = FeatureMatrix.read(Location(spark, options.workspace) / "matrix")
+    export_matrix(matrix, Location(spark, options.output), options.id_column, options.label_column)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.csv:
+        location = Location(spark, options.workspace) / "matrix"
+        import_matrix(Location(spark, options.csv), location, options.id_column, options.label_column)
     run = train(
         Location(spark, options.workspace),
         options.model,
@@ -50,7 +65,8 @@ def _runs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    score_applications(Location(spark, options.model), options.data_dir, Location(spark, options.output))
+    model, output = Location(spark, options.model), Location(spark, options.output)
+    score_applications(model, options.data_dir, output, options.multiline)
 
 
 def _override(text: str) -> tuple[str, Any]:
@@ -61,20 +77,39 @@ def _override(text: str) -> tuple[str, Any]:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=NUMBER or NAME=[LIST]") from None
 
 
+def _add_names(command: argparse.ArgumentParser, where: str, key: str | None, label: str | None) -> None:
+    command.add_argument("--id-column", default=key, help=f"name of the applicant's id {where}")
+    command.add_argument("--label-column", default=label, help=f"name of the outcome {where}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
-    parser.add_argument(
-        "--trial", type=int, metavar="CORES", help="run on this machine, tuned for small tables"
-    )
+    parser.add_argument("--trial", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     command = commands.add_parser("preprocess", help="build and store the feature matrix")
     command.add_argument("data_dir", help="folder of the seven input tables, as Parquet or CSV")
     command.add_argument("workspace", help="folder for the matrix, the split and the runs")
+    _add_names(command, "in the inputs", APPLICANT, TARGET)
+    command.add_argument("--multiline", **_MULTILINE)
+    command.add_argument(
+        "--max-listed-values",
+        type=int,
+        default=MAX_LISTED_VALUES,
+        help="how many count columns one category of the history may have",
+    )
     command.set_defaults(command=_preprocess)
 
+    command = commands.add_parser("export", help="write the flat feature matrix as headed CSV")
+    command.add_argument("workspace")
+    command.add_argument("output", help="folder for the CSV files")
+    _add_names(command, "in the files", None, None)
+    command.set_defaults(command=_export)
+
     command = commands.add_parser("train", help="train, evaluate and save a model")
     command.add_argument("workspace")
+    command.add_argument("--csv", help="a flat CSV matrix that first takes the place of the workspace's")
+    _add_names(command, "in that CSV", APPLICANT, TARGET)
     command.add_argument("--model", choices=list(MODELS), default=DEFAULT_MODEL)
     command.add_argument("--remedy", choices=list(map(str, Remedy)), default=Remedy.OVERSAMPLE)
     command.add_argument("--seed", type=int, default=SEED)
@@ -99,5 +134,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("model", help="the model folder of a run")
     command.add_argument("data_dir", help="folder of application_new and the history tables")
     command.add_argument("output", help="folder for the table of scores")
+    command.add_argument("--multiline", **_MULTILINE)
     command.set_defaults(command=_score)
     return parser

@@ -5,7 +5,18 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
+
+from loanloom.functions.expressions import quote
+from loanloom.functions.frames import rewrite
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -35,6 +46,19 @@ def string_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]
     return _of_type(table, StringType, exclude)
 
 
+def as_features(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """Make every column an integer, a floating-point number or a string, so that none is overlooked.
+
+    Booleans become 0 or 1 and decimals become doubles. Any other type is refused.
+    """
+    usable = {*exclude, *_of_type(table, (NumericType, StringType, BooleanType), ())}
+    if others := [f"{name} ({sql_type})" for name, sql_type in table.dtypes if name not in usable]:
+        raise ValueError(f"Features must be numbers, booleans or strings, unlike {', '.join(others)}.")
+    casts = {name: f"bigint({quote(name)})" for name in _of_type(table, BooleanType, exclude)}
+    casts |= {name: f"double({quote(name)})" for name in _of_type(table, DecimalType, exclude)}
+    return rewrite(table, casts)
+
+
 def suffix_clashes(names: Sequence[str]) -> list[str]:
     """Pair equal names in order: the earlier gets ``_x``, the later ``_y``, an odd one neither."""
     result = list(names)

@@ -13,7 +13,7 @@ from loanloom.functions.expressions import array_of, exprs, literal, literal_arr
 from loanloom.functions.frames import cells, one_row_each
 from loanloom.operators.ordering import running_totals
 
-# Where each value becomes a column or a list entry, more than this cannot be a usable table.
+# Where each value becomes a column, more than this in one list is taken for a mistake by default.
 MAX_LISTED_VALUES = 20_000
 
 
@@ -73,23 +73,27 @@ def assign_codes(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> Dat
     )
 
 
-def list_values(values: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def list_values(
+    values: DataFrame, columns: Sequence[str], max_values: int = MAX_LISTED_VALUES
+) -> dict[str, list[str]]:
     """The sorted distinct non-null values of each column of a ``long_form`` table.
 
-    This is for values that will each become a column. It fails rather than leave any out.
+    This is for values that will each become a column. If a list would have more than
+    ``max_values``, it fails rather than leave any out.
     """
     rows = (
         values.where("category_value IS NOT NULL")
         .select("column_name", "category_value")
         .distinct()
-        .take(MAX_LISTED_VALUES + 1)
+        .take(len(columns) * max_values + 1)
     )
-    if len(rows) > MAX_LISTED_VALUES:
+    lists = {name: sorted(value for column, value in rows if column == name) for name in columns}
+    if crowded := [name for name, listed in lists.items() if len(listed) > max_values]:
         raise ValueError(
-            f"{', '.join(columns)} hold over {MAX_LISTED_VALUES} distinct values, too many to give "
-            "each a column. Count them in long form with value_counts instead."
+            f"{', '.join(crowded)}: over {max_values} distinct values are too many to give each a column. "
+            "Raise the limit, or count them in long form with value_counts."
         )
-    return {name: sorted(value for column, value in rows if column == name) for name in columns}
+    return lists
 
 
 def one_hot(table: DataFrame, values: Mapping[str, Sequence[str]]) -> DataFrame:

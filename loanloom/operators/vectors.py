@@ -8,12 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loanloom.functions.columns import (
-    float_columns,
-    integer_columns,
-    numeric_columns,
-    string_columns,
-)
+from loanloom.functions.columns import as_features, float_columns, integer_columns, string_columns
 from loanloom.functions.expressions import array_of, quote
 from loanloom.functions.numeric import finite_or
 
@@ -27,10 +22,9 @@ class FeatureRoles:
 
     @classmethod
     def by_type(cls, table: DataFrame, exclude: Collection[str]) -> "FeatureRoles":
-        """Strings are categorical. Every number is continuous, flags and counts included."""
-        categorical = string_columns(table, exclude)
-        usable = {*categorical, *numeric_columns(table, exclude)}
-        return cls([name for name in table.columns if name in usable], categorical)
+        """Strings are categorical. Every number or boolean is continuous, and other types are refused."""
+        features = [name for name in table.columns if name not in exclude]
+        return cls(features, string_columns(as_features(table, exclude), exclude))
 
     @property
     def continuous(self) -> list[str]:
@@ -60,11 +54,19 @@ class FeatureRoles:
 
 
 def lists_by_type(table: DataFrame, exclude: Collection[str]) -> list[str]:
-    """SQL for three columns that list a wide table's integers, doubles and strings in order."""
+    """SQL for three columns that list a wide table's integers, doubles and strings in order.
+
+    Booleans are listed with the integers and decimals with the doubles; other types are refused.
+    """
+    features = as_features(table, exclude)
+
+    def listed(columns: list[str], sql_type: str) -> str:
+        return array_of((f"{sql_type}({quote(name)})" for name in columns), sql_type)
+
     return [
-        f"{array_of(map(quote, integer_columns(table, exclude)), 'bigint')} AS integer_values",
-        f"{array_of(map(quote, float_columns(table, exclude)), 'double')} AS double_values",
-        f"{array_of(map(quote, string_columns(table, exclude)), 'string')} AS string_values",
+        f"{listed(integer_columns(features, exclude), 'bigint')} AS integer_values",
+        f"{listed(float_columns(features, exclude), 'double')} AS double_values",
+        f"{listed(string_columns(features, exclude), 'string')} AS string_values",
     ]
 
 

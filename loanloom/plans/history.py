@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import exprs, literal
+from loanloom.functions.expressions import exprs, literal, quote
 from loanloom.functions.frames import union_all
 from loanloom.functions.numeric import difference, ratio
-from loanloom.operators.categories import list_values, long_form, one_hot, value_counts
+from loanloom.operators.categories import MAX_LISTED_VALUES, list_values, long_form, one_hot, value_counts
 from loanloom.operators.joins import are_few, bridge_join
 from loanloom.operators.rollup import CategoryCounts, Count, Max, Mean, Rollup, Sum, aggregate_spec
-from loanloom.sources.tables import APPLICANT, load_table, load_tables
+from loanloom.sources.tables import APPLICANT, Conventions, load_table, load_tables
 
 CREDIT = "sk_id_bureau"
 CONTRACT = "sk_id_prev"
@@ -122,10 +122,12 @@ class History:
     tables: Mapping[str, DataFrame]
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, *names: str) -> "History":
-        return cls(load_tables(spark, data_dir, *(names or ROLLUPS)))
+    def load(
+        cls, spark: SparkSession, data_dir: str, *names: str, conventions: Conventions = Conventions()
+    ) -> "History":
+        return cls(load_tables(spark, data_dir, *(names or ROLLUPS), conventions=conventions))
 
-    def categories(self, *names: str) -> dict[str, list[str]]:
+    def categories(self, *names: str, max_values: int = MAX_LISTED_VALUES) -> dict[str, list[str]]:
         """The values to count, from all rows: also those that belong to no applicant."""
         lists = {
             name: {measure.name: measure.expression for measure in ROLLUPS[name].category_counts}
@@ -134,14 +136,15 @@ class History:
         cells = [long_form(self.tables[name], columns) for name, columns in lists.items() if columns]
         if not cells:
             return {}
-        return list_values(union_all(cells), [each for columns in lists.values() for each in columns])
+        counted = [each for columns in lists.values() for each in columns]
+        return list_values(union_all(cells), counted, max_values)
 
-    def focused_on(self, applications: DataFrame) -> "History":
+    def focused_on(self, applications: DataFrame, key: str = APPLICANT) -> "History":
         """Leave other applicants' rows out at the scan, if these applicants are few enough for that.
 
         If they are many, rolling everything up first shuffles less than filtering would.
         """
-        applicants = applications.select(APPLICANT)
+        applicants = applications.select(quote(key)).toDF(APPLICANT)
         if not are_few(applicants):
             return self
         filtered = {

@@ -10,7 +10,7 @@ from loanloom.operators.vectors import pack_by_type
 from loanloom.runtime import fan_out, in_parallel, new_folder
 from loanloom.sources import csv_payloads
 from loanloom.sources.csv_fields import LATIN_1, UTF_8
-from loanloom.sources.csv_files import CsvTable
+from loanloom.sources.csv_files import CsvExport
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, TABLES, TARGET, load_table
@@ -74,5 +74,5 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the applications as headed CSV and return what the next job reads back, packed."""
     location = new_folder(spark, "applications-csv")
-    CsvTable(location).replace(fan_out(load_table(spark, data_dir, "application_train"), APPLICANT))
-    return pack_by_type(CsvTable(location).read(), [APPLICANT, TARGET])
+    CsvExport(location).replace(fan_out(load_table(spark, data_dir, "application_train"), APPLICANT))
+    return pack_by_type(CsvExport(location).read(), [APPLICANT, TARGET])

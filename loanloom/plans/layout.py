@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.columns import string_columns
 from loanloom.functions.expressions import array_of, quote
-from loanloom.operators.categories import fit_modes
+from loanloom.operators.categories import MAX_LISTED_VALUES, fit_modes
+from loanloom.operators.classes import check_labelled
 from loanloom.operators.cleaning import fill_mode, fill_zero
 from loanloom.operators.joins import star_join
 from loanloom.operators.rollup import Rollup
-from loanloom.operators.vectors import lists_by_type
+from loanloom.operators.vectors import FeatureRoles, lists_by_type
 from loanloom.plans.history import ROLLUPS, History
 from loanloom.runtime import fan_out, in_parallel
-from loanloom.sources.tables import APPLICANT, TARGET
+from loanloom.sources.tables import APPLICANT, TARGET, Conventions
 
 
 @dataclass(frozen=True)
@@ -25,21 +26,38 @@ class MatrixLayout:
     application_columns: dict[str, str]
     # The value that fills each string column.
     modes: dict[str, str | None]
-    # The sorted values that each count list covers.
+    # The sorted values that each count list covers. A matrix that was not built from history has none.
     categories: dict[str, list[str]]
+    # The names of the applicant's id and outcome.
+    key: str = APPLICANT
+    label: str = TARGET
 
     @classmethod
-    def fit(cls, applications: DataFrame, history: History) -> "MatrixLayout":
+    def fit(
+        cls,
+        applications: DataFrame,
+        history: History,
+        conventions: Conventions = Conventions(),
+        max_listed_values: int = MAX_LISTED_VALUES,
+    ) -> "MatrixLayout":
         modes, categories = in_parallel(
             applications.sparkSession,
             lambda: fit_modes(applications, string_columns(applications)),
-            history.categories,
+            lambda: history.categories(max_values=max_listed_values),
         )
-        return cls(dict(applications.drop(APPLICANT, TARGET).dtypes), modes, categories)
+        key, label = map(conventions.own_name, (APPLICANT, TARGET))
+        return cls(dict(applications.drop(key, label).dtypes), modes, categories, key, label)
+
+    @classmethod
+    def of_flat(cls, rows: DataFrame, key: str, label: str) -> "MatrixLayout":
+        """For a matrix read from CSV, where no text is empty, so that can stand for missing text."""
+        return cls(dict(rows.drop(key, label).dtypes), dict.fromkeys(string_columns(rows), ""), {}, key, label)
 
     @property
     def rollups(self) -> dict[str, Rollup]:
         """Each history table's features as the matrix has them, with a column per counted value."""
+        if not self.categories:
+            return {}
         return {name: rollup.counting(self.categories).spread() for name, rollup in ROLLUPS.items()}
 
     @property
@@ -51,30 +69,37 @@ class MatrixLayout:
             for counts in rollup.counting(self.categories).category_counts
         }
 
+    def roles(self, matrix: DataFrame) -> FeatureRoles:
+        return FeatureRoles.by_type(matrix, exclude=(self.key, self.label))
+
+    def check_labelled(self, matrix: DataFrame) -> None:
+        check_labelled(matrix, self.key, self.label)
+
     def conform(self, applications: DataFrame) -> DataFrame:
         """Put applications without an outcome into the training table's column order."""
         if absent := [name for name in self.application_columns if name not in applications.columns]:
             raise ValueError(f"The applications lack the columns {', '.join(absent)}.")
-        return applications.selectExpr(APPLICANT, *map(quote, self.application_columns))
+        return applications.selectExpr(*map(quote, [self.key, *self.application_columns]))
 
     def assemble(self, applications: DataFrame, features: Sequence[DataFrame]) -> DataFrame:
         """The flat, filled matrix of ``applications`` and the feature tables made by ``rollups``.
 
         Infinities stay. A missing id or label is not a gap to fill, so it stays too.
         """
-        joined = star_join(fan_out(applications, APPLICANT), features, APPLICANT)
-        return fill_mode(fill_zero(joined, exclude=(APPLICANT, TARGET)), self.modes)
+        features = [table.withColumnRenamed(APPLICANT, self.key) for table in features]
+        joined = star_join(fan_out(applications, quote(self.key)), features, self.key)
+        return fill_mode(fill_zero(joined, exclude=(self.key, self.label)), self.modes)
 
     def pack(self, matrix: DataFrame) -> DataFrame:
         """The matrix under a schema that does not depend on the data.
 
         Count columns fold back into their lists, and the other features into one list per type.
         """
-        leading = [name for name in (APPLICANT, TARGET) if name in matrix.columns]
+        leading = [name for name in (self.key, self.label) if name in matrix.columns]
         lists = self.count_columns
         counted = [column for columns in lists.values() for column in columns]
         return matrix.selectExpr(
-            *leading,
+            *map(quote, leading),
             *lists_by_type(matrix, exclude={*leading, *counted}),
             *(f"{array_of(columns, 'bigint')} AS {name}" for name, columns in lists.items()),
         )

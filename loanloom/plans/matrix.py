@@ -1,21 +1,31 @@
 """The preprocessing job: from the seven input tables to the stored feature matrix."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.operators.categories import MAX_LISTED_VALUES
 from loanloom.plans.history import ROLLUPS, History
 from loanloom.plans.layout import MatrixLayout
 from loanloom.runtime import in_parallel, new_folder
-from loanloom.sources.csv_files import CsvTable
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
-from loanloom.sources.tables import load_table, load_tables
+from loanloom.sources.tables import Conventions, delivered_table, load_table, load_tables
+
+INPUTS = ("application_train", *ROLLUPS)
 
 log = logging.getLogger(__name__)
 
 
+def no_matrix_at(location: Location) -> FileNotFoundError:
+    return FileNotFoundError(
+        f"There is no feature matrix at {location}. Run the preprocess job (build_feature_matrix) first."
+    )
+
+
 @dataclass(frozen=True)
 class FeatureMatrix:
     """One row per applicant and one column per feature, with the layout that it was built by."""
@@ -27,39 +37,46 @@ class FeatureMatrix:
     def read(cls, location: Location) -> "FeatureMatrix":
         stored = StoredTable(location)
         if not stored.exists():
-            raise FileNotFoundError(
-                f"There is no feature matrix at {location}. Run the preprocess job "
-                "(build_feature_matrix) first."
-            )
+            raise no_matrix_at(location)
         return cls(stored.read(), MatrixLayout(**stored.properties()["layout"]))
 
-    def write(self, location: Location) -> "FeatureMatrix":
-        """Replace whatever matrix is stored at ``location``, and return this one as stored."""
-        rows = StoredTable(location).replace(self.rows, {"layout": asdict(self.layout)})
+    def write(self, location: Location, check: Callable[[DataFrame], None] | None = None) -> "FeatureMatrix":
+        """Replace the matrix at ``location``, unless ``check`` refuses this one, and return it as stored."""
+        rows = StoredTable(location).replace(self.rows, {"layout": asdict(self.layout)}, check=check)
         return FeatureMatrix(rows, self.layout)
 
     def packed(self) -> DataFrame:
         return self.layout.pack(self.rows)
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, History]:
+def load_inputs(
+    spark: SparkSession, data_dir: str, conventions: Conventions = Conventions()
+) -> tuple[DataFrame, History]:
     """The training applications and the six history tables, each as Parquet or headed CSV."""
-    tables = load_tables(spark, data_dir, "application_train", *ROLLUPS)
+    tables = load_tables(spark, data_dir, *INPUTS, conventions=conventions)
     return tables.pop("application_train"), History(tables)
 
 
-def store_matrix(applications: DataFrame, history: History, location: Location) -> FeatureMatrix:
-    """Fit the layout, then build and store the matrix, and log its size after each join."""
-    layout, expected_rows = in_parallel(
-        location.spark, lambda: MatrixLayout.fit(applications, history), applications.count
-    )
+def store_matrix(
+    applications: DataFrame,
+    history: History,
+    location: Location,
+    conventions: Conventions = Conventions(),
+    max_listed_values: int = MAX_LISTED_VALUES,
+) -> FeatureMatrix:
+    """Fit the layout, then build, check and store the matrix, and log its size after each join."""
+    fit = partial(MatrixLayout.fit, applications, history, conventions, max_listed_values)
+    layout, row_count = in_parallel(location.spark, fit, applications.count)
+
+    def check(written: DataFrame) -> None:
+        # No left join can lose a row, so if the last count equals the first, so do all between them.
+        if (found := written.count()) != row_count:
+            raise RuntimeError(f"The matrix for {location} has {found} rows, not {row_count}.")
+
     rows = layout.assemble(applications, history.all_features(layout.rollups))
-    matrix = FeatureMatrix(rows, layout).write(location)
+    matrix = FeatureMatrix(rows, layout).write(location, check)
 
-    # No left join can lose a row, so if the last count equals the first, so do all between them.
-    row_count, column_count = matrix.rows.count(), len(applications.columns)
-    if row_count != expected_rows:
-        raise RuntimeError(f"The matrix at {location} has {row_count} rows, not {expected_rows}.")
+    column_count = len(applications.columns)
     for name, rollup in layout.rollups.items():
         column_count += len(rollup.measures)
         log.info("Joined %s: %d rows, %d columns", name, row_count, column_count)
@@ -67,14 +84,21 @@ def store_matrix(applications: DataFrame, history: History, location: Location)
     return matrix
 
 
-def preprocess(data_dir: str, location: Location) -> FeatureMatrix:
+def preprocess(
+    data_dir: str,
+    location: Location,
+    conventions: Conventions = Conventions(),
+    max_listed_values: int = MAX_LISTED_VALUES,
+) -> FeatureMatrix:
     """Build the feature matrix from the tables in ``data_dir`` and store it at ``location``."""
-    return store_matrix(*load_inputs(location.spark, data_dir), location)
+    inputs = load_inputs(location.spark, data_dir, conventions)
+    return store_matrix(*inputs, location, conventions, max_listed_values)
 
 
 def load_new_applications(spark: SparkSession, data_dir: str, layout: MatrixLayout) -> DataFrame:
     """The applications without an outcome, with the training table's columns and types."""
-    return layout.conform(load_table(spark, data_dir, "application_new", layout.application_columns))
+    conventions = Conventions(layout.key, layout.label)
+    return layout.conform(load_table(spark, data_dir, "application_new", layout.application_columns, conventions))
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +106,18 @@ def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess(data_dir, new_folder(spark, "matrix")).packed()
 
 
-def export_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the matrix as headed CSV for tools without Parquet; return what they read, packed."""
-    folder = new_folder(spark, "matrix-export")
-    matrix = preprocess(data_dir, folder / "matrix")
-    return matrix.layout.pack(CsvTable(folder / "csv").replace(matrix.rows))
+def feature_matrix_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed matrix of a lender whose seven inputs arrive as CSV payloads in ``input_files``.
+
+    Each input is parsed once and stored typed, as the matrix reads it more than once.
+    """
+    files, folder = load_table(spark, data_dir, "input_files"), new_folder(spark, "delivered-matrix")
+
+    def store(name: str) -> DataFrame:
+        return StoredTable(folder / name).replace(delivered_table(files, name))
+
+    applications, *tables = in_parallel(spark, *(partial(store, name) for name in INPUTS))
+    return store_matrix(applications, History(dict(zip(ROLLUPS, tables))), folder / "matrix").packed()
 
 
 def new_applicant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

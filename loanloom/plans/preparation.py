@@ -11,20 +11,21 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.expressions import quote
 from loanloom.functions.hashing import seeded_hash
 from loanloom.models.blocks import FitData
 from loanloom.operators.classes import ClassCounts, class_balance, count_classes
-from loanloom.operators.neighbours import EXACT
+from loanloom.operators.neighbours import EXACT, Reach
 from loanloom.operators.resampling import Oversampled, balanced_draws, oversample
 from loanloom.operators.splitting import SPLITS, TRAIN, VAL, get_or_create_split
 from loanloom.operators.vectors import FeatureRoles
 from loanloom.operators.vocabulary import Vocabulary
-from loanloom.plans.encoding import feature_roles
 from loanloom.plans.layout import MatrixLayout
 from loanloom.plans.matrix import FeatureMatrix, preprocess
 from loanloom.plans.sampling import SEED
 from loanloom.runtime import checkpoint, in_parallel, new_folder
 from loanloom.sources.files import Location
+from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import APPLICANT, TARGET
 
 UNSEEN = "unseen_categories"
@@ -51,7 +52,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, matrix: FeatureMatrix) -> "Preparation":
-        roles = feature_roles(matrix.rows)
+        roles = matrix.layout.roles(matrix.rows)
         return cls(matrix.layout, roles, Vocabulary.fit(matrix.rows, roles.categorical))
 
     @classmethod
@@ -73,7 +74,7 @@ class Preparation:
 
 @dataclass(frozen=True)
 class PreparedData:
-    """Every real applicant, encoded, with their target and ``split``."""
+    """Every real applicant, encoded, and stored by ``split`` and label so that each part can be read alone."""
 
     rows: DataFrame
     preparation: Preparation
@@ -84,31 +85,33 @@ class PreparedData:
     def of_split(self, name: str) -> DataFrame:
         return self.rows.where(f"split = '{name}'")
 
-    def oversampled(self, reach: float = EXACT) -> Oversampled:
+    def oversampled(self, reach: Reach = EXACT) -> Oversampled:
         """Even out the training set. Validation and test rows take no part in it."""
-        return oversample(self.of_split(TRAIN), APPLICANT, TARGET, self.seed, reach=reach)
+        layout, counts = self.preparation.layout, self.sizes[TRAIN]
+        return oversample(self.of_split(TRAIN), layout.key, layout.label, self.seed, reach=reach, counts=counts)
 
-    def for_fitting(self, remedy: Remedy = Remedy.OVERSAMPLE, reach: float = EXACT) -> FitData:
+    def for_fitting(self, remedy: Remedy = Remedy.OVERSAMPLE, reach: Reach = EXACT) -> FitData:
         """The training set after ``remedy``, and the untouched validation set."""
+        layout = self.preparation.layout
 
-        def keyed(rows: DataFrame, key: str) -> DataFrame:
-            row_key = f"{seeded_hash(self.seed, key, key)} AS row_key"
-            return rows.selectExpr(row_key, f"{TARGET} AS label", "continuous", "categories")
+        def keyed(rows: DataFrame, numbered_by: str | None = None) -> DataFrame:
+            row_key = seeded_hash(self.seed, numbered_by or "applicant", quote(numbered_by or layout.key))
+            return rows.selectExpr(f"{row_key} AS row_key", f"{quote(layout.label)} AS label", "continuous", "categories")
 
-        train, counts = keyed(self.of_split(TRAIN), APPLICANT), self.sizes[TRAIN]
+        train, counts = keyed(self.of_split(TRAIN)), self.sizes[TRAIN]
         if remedy == Remedy.OVERSAMPLE:
             oversampled = self.oversampled(reach)
             train = train.unionByName(checkpoint(keyed(oversampled.synthetic, "synthetic_no")))
             counts = oversampled.after
         elif remedy == Remedy.BALANCED_SAMPLE:
-            draws = balanced_draws(self.of_split(TRAIN), APPLICANT, TARGET, self.seed)
+            draws = balanced_draws(self.of_split(TRAIN), layout.key, layout.label, self.seed)
             train = checkpoint(keyed(draws, "draw_no"))
             counts = count_classes(train, "label")
 
         is_weighted = remedy in (Remedy.CLASS_WEIGHT, Remedy.OVERSAMPLE)
         return FitData(
             train,
-            keyed(self.of_split(VAL), APPLICANT),
+            keyed(self.of_split(VAL)),
             counts,
             self.preparation.vocabulary.cardinalities,
             counts.positive_weight if is_weighted else 1.0,
@@ -118,16 +121,18 @@ class PreparedData:
 def prepare(workspace: Location, seed: int = SEED) -> PreparedData:
     """Encode the workspace's matrix and attach its stored split, drawing one if there is none."""
     matrix = FeatureMatrix.read(workspace / "matrix")
+    key, label = matrix.layout.key, matrix.layout.label
     preparation, split = in_parallel(
         workspace.spark,
         lambda: Preparation.fit(matrix),
-        lambda: get_or_create_split(matrix.rows, APPLICANT, TARGET, workspace / "split", seed),
+        lambda: get_or_create_split(matrix.rows, key, label, workspace / "split", seed),
     )
-    encoded = preparation.encode(matrix.rows, keep=[APPLICANT, TARGET])
-    rows = checkpoint(encoded.join(split.assignments, APPLICANT))
+    encoded = preparation.encode(matrix.rows, keep=[key, label]).join(split.assignments, key)
+    sets = StoredTable(new_folder(workspace.spark, "prepared-sets"))
+    rows = sets.replace(encoded, partition_by=["split", label]).selectExpr(*map(quote, encoded.columns))
 
     sizes = dict.fromkeys(SPLITS, ClassCounts(0, 0))
-    for row in class_balance(rows, TARGET, by=["split"]).collect():
+    for row in class_balance(rows, label, by=["split"]).collect():
         sizes[row.split] = ClassCounts(row.negatives, row.positives)
     log.info("Set sizes: %s", {name: counts.total for name, counts in sizes.items()})
     return PreparedData(rows, preparation, sizes, split.fingerprint, seed)

@@ -17,7 +17,6 @@ from loanloom.plans.training import COMPACT_TREES, train
 from loanloom.runtime import new_folder
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
-from loanloom.sources.tables import APPLICANT, TARGET
 
 
 class Stage(NamedTuple):
@@ -44,10 +43,10 @@ def run_stages(
     has_matrix = StoredTable(workspace / "matrix").exists()
     if not has_matrix and data_dir is not None:
         preprocess(data_dir, workspace / "matrix")
-    rows = FeatureMatrix.read(workspace / "matrix").rows
-    yield Stage("matrix", has_matrix, rows.count(), None)
+    matrix = FeatureMatrix.read(workspace / "matrix")
+    yield Stage("matrix", has_matrix, matrix.rows.count(), None)
 
-    split = get_or_create_split(rows, APPLICANT, TARGET, workspace / "split", seed)
+    split = get_or_create_split(matrix.rows, matrix.layout.key, matrix.layout.label, workspace / "split", seed)
     yield Stage("split", split.reused, split.assignments.count(), split.fingerprint)
 
     run = train(workspace, settings.name, remedy=remedy, seed=seed, **asdict(settings))

@@ -11,6 +11,7 @@ from loanloom.plans.risk_model import RiskModel
 from loanloom.plans.training import COMPACT_TREES
 from loanloom.sources.files import Location
 from loanloom.sources.store import StoredTable
+from loanloom.sources.tables import Conventions, load_tables
 
 
 def fit_and_save(workspace: Location, settings: ModelSettings, model_folder: Location) -> None:
@@ -20,7 +21,7 @@ def fit_and_save(workspace: Location, settings: ModelSettings, model_folder: Loc
     RiskModel(data.preparation, Classifier(settings, fit.parameters)).save(model_folder)
 
 
-def score_applications(model_folder: Location, data_dir: str, output: Location) -> DataFrame:
+def score_applications(model_folder: Location, data_dir: str, output: Location, multiline: bool = False) -> DataFrame:
     """Score ``application_new`` with its history and store that in place of earlier scores.
 
     Nothing is fitted here: columns, counted categories, fill values and codes are the model's.
@@ -28,7 +29,9 @@ def score_applications(model_folder: Location, data_dir: str, output: Location)
     model = RiskModel.load(model_folder)
     spark, layout = model_folder.spark, model.preparation.layout
     applications = load_new_applications(spark, data_dir, layout)
-    features = History.load(spark, data_dir).focused_on(applications).all_features(layout.rollups)
+    conventions = Conventions(layout.key, layout.label, multiline)
+    history = History(load_tables(spark, data_dir, *layout.rollups, conventions=conventions))
+    features = history.focused_on(applications, layout.key).all_features(layout.rollups)
     return StoredTable(output).replace(model.score(applications, features))
 
 

@@ -20,7 +20,7 @@ from loanloom.models.progress import StepQuality
 from loanloom.models.trees import BoostedTrees
 from loanloom.operators.curves import precision_recall_points, roc_points
 from loanloom.operators.metrics import summarize, threshold_counts
-from loanloom.operators.neighbours import EXACT
+from loanloom.operators.neighbours import EXACT, Reach
 from loanloom.operators.splitting import TEST, VAL
 from loanloom.plans.preparation import PreparedData, Remedy, new_workspace, prepare
 from loanloom.plans.risk_model import RiskModel
@@ -72,12 +72,12 @@ def train(
     *,
     remedy: str = Remedy.OVERSAMPLE,
     seed: int = SEED,
-    reach: float = EXACT,
+    reach: Reach = EXACT,
     **overrides: Any,
 ) -> Run:
     """Train the named model on the workspace's matrix and split, as a new run beside earlier ones.
 
-    ``overrides`` replace model settings. A ``reach`` below 1 oversamples from approximate neighbours.
+    ``overrides`` replace model settings. ``reach`` says how hard oversampling looks for neighbours.
     """
     settings, remedy = model_settings(model_name, **overrides), Remedy(remedy)
     data = prepare(workspace, seed)
@@ -128,7 +128,7 @@ def _score_and_evaluate(
     folder: Location, classifier: Classifier, data: PreparedData
 ) -> dict[str, float | None]:
     scores = StoredTable(folder / "scores").replace(classifier.score(data.rows))
-    thresholds = held_out_thresholds(scores)
+    thresholds = held_out_thresholds(scores, data.preparation.layout.label)
     metrics, *_ = in_parallel(
         folder.spark,
         lambda: held_out_metrics(thresholds),
@@ -138,9 +138,9 @@ def _score_and_evaluate(
     return metrics
 
 
-def held_out_thresholds(scores: DataFrame) -> DataFrame:
+def held_out_thresholds(scores: DataFrame, label: str = TARGET) -> DataFrame:
     """The threshold table of the test set's scores."""
-    return threshold_counts(scores.where(f"split = '{TEST}'").withColumnRenamed(TARGET, "label"))
+    return threshold_counts(scores.where(f"split = '{TEST}'").withColumnRenamed(label, "label"))
 
 
 def held_out_metrics(thresholds: DataFrame) -> dict[str, float | None]:

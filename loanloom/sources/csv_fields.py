@@ -16,6 +16,18 @@ NUMBER_PATTERNS = {
 
 _NARROW_TO_WIDE = ("bigint", "double", "string")
 
+# The quoted part with which a field of a record may begin.
+_QUOTED = r'(?<![^,\r\n])"(?:[^"]++|"")*+"'
+
+
+def has_open_quote(record: str) -> str:
+    """Whether the text of a record ends inside a quoted field."""
+    return f"""(contains({record}, '"') AND regexp_replace({record}, r'{_QUOTED}', '') RLIKE r'(^|,)"')"""
+
+
+def count_fields(record: str) -> str:
+    return f"(regexp_count(regexp_replace({record}, r'{_QUOTED}', ''), ',') + 1)"
+
 
 def is_present(text: str) -> str:
     return f"coalesce({text} NOT IN ({', '.join(map(literal, MISSING_TOKENS))}), false)"

@@ -1,22 +1,31 @@
 """Headed CSV files on a file system, read by column name and written without loss."""
 
+import csv
+import io
 import re
+import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import float_columns, string_columns
-from loanloom.functions.expressions import array_of, exprs, literal, quote
-from loanloom.functions.frames import cells, rewrite, union_all
+from loanloom.functions.expressions import literal, quote
+from loanloom.functions.frames import rewrite, union_all
 from loanloom.functions.numeric import is_infinite, without_nan
 from loanloom.sources import csv_fields
+from loanloom.sources.csv_types import typed
 from loanloom.sources.files import Location
-from loanloom.sources.store import StoredTable
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
+_HEADER_BYTES, _HEADERS_AT_ONCE = 2**14, 16
 
 # Quotes are doubled, no other character escapes anything, and blanks belong to their field.
 _DIALECT = {
@@ -34,111 +43,142 @@ def read_csv(
     *,
     encoding: str = csv_fields.UTF_8,
     infer_rest: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a file or a folder of files, each by its own header, under lower-cased column names.
 
-    Columns in ``types`` get that type, and unreadable text in them fails the job. The others get
-    the type inferred from all their values, or stay text if ``infer_rest`` is off. A column that
-    only some files have is null in the rows of the others.
+    Columns get their types as ``csv_types.typed`` says. A column that only some files have is null in
+    the rows of the others, and so are the fields that a short record lacks. A record with more fields
+    than its header fails the job, whichever columns are used.
+
+    Quoted line breaks must be declared by ``multiline``, which gives each file to one task. Otherwise
+    Spark splits large files among tasks, and a record that is cut by a line break fails the job.
     """
-    groups = _files_by_header(location) if location.exists() else []
-    if not groups:
+    files, by_header = location.files(), defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(partial(_header, encoding), files)):
+            by_header[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.uri))
+    by_header.pop((), None)
+    if not by_header:
         raise FileNotFoundError(f"There are no CSV files at {location}.")
+    parts = (_texts(location.spark, paths, header, encoding, multiline) for header, paths in by_header.items())
+    return typed(union_all(parts, allow_missing=True), types or {}, infer_rest)
 
-    def read(group: Row) -> DataFrame:
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(group.uris)]
-        part = location.spark.read.csv(paths, encoding=encoding, multiLine=group.multiline, **_DIALECT)
-        return part.toDF(*(name.lstrip(_BYTE_ORDER_MARK).strip('"').lower() for name in part.columns))
-
-    texts = union_all(map(read, groups), allow_missing=True)
-    types = dict(types or {})
-    rest = [name for name in texts.columns if name not in types]
-    types |= infer_types(texts, rest) if infer_rest else dict.fromkeys(rest, "string")
-    return _typed(texts, types)
 
+def _header(encoding: str, file: Location) -> tuple[str, ...]:
+    """The names in a file's first record, for which only its beginning is read."""
+    size = _HEADER_BYTES
+    while True:
+        beginning = file.read_bytes(size)
+        text = beginning.removeprefix(_BYTE_ORDER_MARK).decode(encoding, "replace")
+        records = list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), 2))
+        if len(records) == 2 or len(beginning) < size:
+            return tuple(name.lower() for record in records[:1] for name in record)
+        size *= 2
 
-def _files_by_header(location: Location) -> list[Row]:
-    """The files that can be scanned together: equal in header, and in being ``multiline``.
 
-    A file is multiline if any line leaves a quote open. Spark can split only the others among tasks.
-    """
-    lines = location.spark.read.text(location.uri).selectExpr(
-        "value",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-    )
-    is_open = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    files = (
-        lines.where("value != ''")
-        .groupBy("uri")
-        .agg(
-            *exprs(
-                "min_by(xxhash64(value), IF(block = 0, place, NULL)) AS header",
-                f"bool_or({is_open}) AS multiline",
-            )
-        )
+def _texts(
+    spark: SparkSession, paths: list[str], header: Sequence[str], encoding: str, multiline: bool
+) -> DataFrame:
+    fields = [f"field_{place}" for place in range(len(header))]
+    records = spark.read.csv(
+        paths,
+        ", ".join(f"{name} string" for name in (*fields, "uneven")),
+        encoding=encoding,
+        multiLine=multiline,
+        columnNameOfCorruptRecord="uneven",
+        **_DIALECT,
     )
-    groups = files.groupBy("header", "multiline").agg(*exprs("collect_list(uri) AS uris"))
-    return sorted(groups.collect(), key=lambda group: min(group.uris))
-
-
-def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """For each text column, the narrowest of bigint, double and string that holds all its values."""
-    if not columns:
-        return {}
-    found = dict(
-        cells(texts, array_of(map(quote, columns), "string"), "field")
-        .groupBy("place")
-        .agg(*exprs(csv_fields.inferred_type(csv_fields.width_of("field"))))
-        .collect()
+    # Spark gives a record's text only if its length is off, and notices that only if it reads all fields.
+    complaint = f"""concat(_metadata.file_path, ': the record ', trim('\\r\\n' FROM uneven), ' has ', fault,
+                           ' and would be read as ', concat_ws(' | ', {", ".join(fields)}))"""
+    fault = f"""CASE WHEN {csv_fields.has_open_quote("uneven")} THEN 'an open quote (is the file multiline?)'
+                     WHEN {csv_fields.count_fields("uneven")} > {len(fields)} THEN 'too many fields' END"""
+    return (
+        records.selectExpr("*", "_metadata", f"{fault} AS fault")
+        .where(f"IF(fault IS NULL, true, raise_error({complaint}))")
+        .selectExpr(*(f"{field} AS {quote(name)}" for field, name in zip(fields, header)))
     )
-    return {name: found.get(place, "double") for place, name in enumerate(columns)}
-
-
-def _typed(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    def convert(name: str) -> str:
-        text = quote(name)
-        value = csv_fields.parse(text, types[name])
-        if types[name] == "string":
-            return value
-        complaint = literal(f"Column {name} needs a {types[name]} but holds: ")
-        failure = f"IF({csv_fields.is_present(text)}, raise_error({complaint} || {text}), NULL)"
-        return f"coalesce({value}, {failure})"
-
-    return rewrite(texts, {name: convert(name) for name in texts.columns})
 
 
 def write_csv(rows: DataFrame, folder: Location, encoding: str = csv_fields.UTF_8) -> None:
-    """Write headed files to a new folder. A gap is an empty field; infinities are inf and -inf."""
+    """Write headed UTF-8 or Latin-1 files to a new folder. Text that Latin-1 lacks fails the job.
 
-    def spelled(number: str) -> str:
-        infinity = f"IF({number} > 0, 'inf', '-inf')"
-        return f"IF({is_infinite(number)}, {infinity}, string({without_nan(number)}))"
-
-    fields = {name: spelled(quote(name)) for name in float_columns(rows)}
-    fields |= {name: csv_fields.parse(quote(name), "string") for name in string_columns(rows)}
+    A gap is an empty field; infinities are inf and -inf.
+    """
+    if encoding not in (csv_fields.UTF_8, csv_fields.LATIN_1):
+        raise ValueError(f"CSV is written as {csv_fields.UTF_8} or {csv_fields.LATIN_1}, not {encoding}.")
+    is_limited = encoding == csv_fields.LATIN_1
+    if is_limited and max("".join(rows.columns)) > "\xff":
+        raise ValueError(f"Not all of the names {rows.columns} can be written as {encoding}.")
+
+    def number(name: str) -> str:
+        infinity = f"IF({quote(name)} > 0, 'inf', '-inf')"
+        return f"IF({is_infinite(quote(name))}, {infinity}, string({without_nan(quote(name))}))"
+
+    def text(name: str) -> str:
+        value = csv_fields.parse(quote(name), "string")
+        failure = f"raise_error({literal(f'Column {name} cannot be written as {encoding}: ')} || {quote(name)})"
+        return rf"IF({quote(name)} RLIKE r'[^\x00-\xFF]', {failure}, {value})" if is_limited else value
+
+    fields = {name: number(name) for name in float_columns(rows)}
+    fields |= {name: text(name) for name in string_columns(rows)}
     rewrite(rows, fields).write.csv(folder.uri, encoding=encoding, lineSep="\n", **_DIALECT)
 
 
-class CsvTable(StoredTable):
-    """A stored table whose files are headed UTF-8 CSV, for handing rows to tools without Parquet.
+@dataclass(frozen=True)
+class CsvExport:
+    """A plain folder of headed UTF-8 CSV files, for handing a table to tools without Parquet.
 
-    Every file has all columns, so the table is never partitioned. Everything is read back
+    Any reader finds each row there once, however often it was written. Everything is read back
     unchanged, except that NaN and text spelled like a missing value become null.
     """
 
-    def _write_folder(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
-        write_csv(rows, folder)
+    location: Location
+
+    _NOTES = "_columns.json"
+
+    @property
+    def history(self) -> Location:
+        """The folder beside the export that keeps the versions it replaced, and unfinished ones."""
+        return Location(self.location.spark, f"{self.location.uri.rstrip('/')}.history")
+
+    def exists(self) -> bool:
+        return (self.location / self._NOTES).exists()
 
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` aside, swap them in once they are complete, and return them as read back."""
+        if self.location.names() and not self.exists():
+            raise FileExistsError(f"{self.location} holds files that are not an earlier export.")
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = self.history / f"draft-{version}"
+        write_csv(rows, draft)
+        is_multiline = not draft.spark.read.text(draft.uri).where(csv_fields.has_open_quote("value")).isEmpty()
+        (draft / self._NOTES).write_json({"schema": rows.schema.jsonValue(), "multiline": is_multiline})
+
+        if self.location.exists():
+            self.location.move_to(self.history / f"replaced-{version}")
+        draft.move_to(self.location)
+        return self.read()
+
+    def is_multiline(self) -> bool:
+        """Whether any field holds a line break, which keeps Spark from splitting the files among tasks."""
+        return self._notes()["multiline"]
+
+    def read(self) -> DataFrame:
+        notes = self._notes()
         return self.location.spark.read.csv(
-            list(folders),
-            schema,
-            multiLine=True,
+            self.location.uri,
+            StructType.fromJson(notes["schema"]),
+            multiLine=notes["multiline"],
             lineSep="\n",
             positiveInf="inf",
             negativeInf="-inf",
             mode="FAILFAST",
             **_DIALECT,
         )
+
+    def _notes(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"No finished table has been written to {self.location}.")
+        return (self.location / self._NOTES).read_json()

@@ -5,7 +5,7 @@ overlong one. Here each payload is cut into records and fields by built-in expre
 may order their columns as they like. All functions work on streams as well.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,25 +62,29 @@ def _split(headed: DataFrame) -> DataFrame:
     )
 
 
+def _bound(files: DataFrame, columns: Iterable[str], encoding: str) -> DataFrame:
+    """Each record's ``fields``, with its header's ``width`` and the ``places`` of ``columns`` in it."""
+    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+    headed = _headed(files, decode("payload", encoding), ["file_id"]).selectExpr(
+        "file_id", "records", "size(header) AS width", f"array({places}) AS places"
+    )
+    return _split(headed).where("record IS NOT NULL")
+
+
 def parse_payloads(files: DataFrame, columns: Mapping[str, str], encoding: str) -> DataFrame:
     """One row per record of ``files`` (``file_id``, ``payload``), bound by name to ``columns``.
 
     ``outcome`` is 'accepted' or 'rejected'. A record is rejected if it has more fields than its
     header or unreadable text in a typed column; it then keeps its ``record`` text and a ``reason``.
     """
-    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
     texts = {name: f"get(fields, places[{index}])" for index, name in enumerate(columns)}
     unreadable = " ".join(
         f"WHEN {quote(name)} IS NULL AND {csv_fields.is_present(texts[name])} "
         f"THEN {literal(f'{name} is not a {sql_type}')}"
         for name, sql_type in columns.items()
     )
-    bound = _headed(files, decode("payload", encoding), ["file_id"]).selectExpr(
-        "file_id", "records", "size(header) AS width", f"array({places}) AS places"
-    )
     return (
-        _split(bound)
-        .where("record IS NOT NULL")
+        _bound(files, columns, encoding)
         .selectExpr(
             "*",
             *(
@@ -102,6 +106,22 @@ def parse_payloads(files: DataFrame, columns: Mapping[str, str], encoding: str)
     )
 
 
+def payload_header(files: DataFrame, encoding: str) -> list[str]:
+    """The lower-cased column names of the first file that has any."""
+    headers = _headed(files, decode("payload", encoding), ["file_id"]).where("size(header) > 0")
+    return headers.selectExpr("min_by(header, file_id)").first()[0] or []
+
+
+def payload_texts(files: DataFrame, columns: Sequence[str], encoding: str) -> DataFrame:
+    """The named fields of every record, as text. A record with too many fields fails the job."""
+    complaint = "concat('File ', file_id, ': the record ', record, ' has too many fields')"
+    return (
+        _bound(files, columns, encoding)
+        .selectExpr("places", f"IF(size(fields) > width, raise_error({complaint}), fields) AS fields")
+        .selectExpr(*(f"get(fields, places[{index}]) AS {quote(name)}" for index, name in enumerate(columns)))
+    )
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"{OUTCOME} = 'accepted'").drop(OUTCOME, "record_no", "reason", "record")
 

@@ -40,6 +40,12 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> list["Location"]:
+        """This file, or the visible files in and below this folder, by name."""
+        if self._file_system.isFile(self._path):
+            return [self]
+        return [file for name in self.names() for file in (self / name).files()]
+
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength()
 
@@ -53,10 +59,10 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readNBytes(at_most))
         finally:
             stream.close()
 

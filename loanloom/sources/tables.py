@@ -6,11 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.expressions import quote
+from loanloom.functions.columns import as_features
+from loanloom.functions.expressions import literal, quote
 from loanloom.functions.frames import rewrite
-from loanloom.runtime import in_parallel
+from loanloom.runtime import checkpoint, in_parallel
 from loanloom.sources.csv_fields import LATIN_1, UTF_8
 from loanloom.sources.csv_files import read_csv
+from loanloom.sources.csv_payloads import payload_header, payload_texts
+from loanloom.sources.csv_types import typed
 from loanloom.sources.files import Location
 
 APPLICANT = "sk_id_curr"
@@ -25,11 +28,25 @@ class Table:
     encoding: str = LATIN_1
     # Whether the columns beyond the needed ones are features, so that their types matter.
     open_ended: bool = False
+    # Whether it has free text, which may hold quoted line breaks.
+    multiline: bool = False
+
+
+@dataclass(frozen=True)
+class Conventions:
+    """What a lender calls the applicant's id and outcome, and whether all its CSV files are multiline."""
+
+    key: str = APPLICANT
+    label: str = TARGET
+    multiline: bool = False
+
+    def own_name(self, column: str) -> str:
+        return {APPLICANT: self.key, TARGET: self.label}.get(column, column).lower()
 
 
 TABLES = {
-    "application_train": Table({APPLICANT: "bigint", TARGET: "bigint"}, UTF_8, open_ended=True),
-    "application_new": Table({APPLICANT: "bigint"}, UTF_8, open_ended=True),
+    "application_train": Table({APPLICANT: "bigint", TARGET: "bigint"}, UTF_8, open_ended=True, multiline=True),
+    "application_new": Table({APPLICANT: "bigint"}, UTF_8, open_ended=True, multiline=True),
     "bureau": Table(
         {
             "sk_id_bureau": "bigint",
@@ -61,6 +78,7 @@ TABLES = {
             "cnt_payment": "double",
         },
         UTF_8,
+        multiline=True,
     ),
     "credit_card_balance": Table(
         {
@@ -114,22 +132,29 @@ TABLES = {
         UTF_8,
     ),
     "csv_files": Table({"file_id": "bigint", "feed": "string", "payload": "binary"}),
+    "input_files": Table({"file_id": "bigint", "feed": "string", "payload": "binary"}),
 }
 
 
 def load_table(
-    spark: SparkSession, data_dir: str, name: str, also: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    also: Mapping[str, str] | None = None,
+    conventions: Conventions = Conventions(),
 ) -> DataFrame:
     """Read ``<name>.parquet``, the Parquet folder ``<name>`` or ``<name>.csv``, in any letter case.
 
     Column names are lower-cased. The needed columns, and any in ``also``, must be there and get
-    their declared types.
+    their declared types. Applications keep the lender's names for the id and the outcome, which
+    results are to carry; in all other tables the id gets its usual name.
     """
     table = TABLES[name]
-    needed = {**table.columns, **(also or {})}
+    needed = {conventions.own_name(column): kind for column, kind in table.columns.items()} | dict(also or {})
     source = _find(Location(spark, data_dir), name)
     if source.uri.lower().endswith(".csv"):
-        rows = read_csv(source, needed, encoding=table.encoding, infer_rest=table.open_ended)
+        multiline = table.multiline or conventions.multiline
+        rows = read_csv(source, needed, encoding=table.encoding, infer_rest=table.open_ended, multiline=multiline)
     else:
         rows = spark.read.parquet(source.uri)
         if any(column != column.lower() for column in rows.columns):
@@ -144,13 +169,26 @@ def load_table(
         for column, sql_type in needed.items()
         if found[column] != sql_type
     }
-    return rewrite(rows, casts)
+    if table.open_ended:
+        return as_features(rewrite(rows, casts))
+    return rewrite(rows, casts).withColumnRenamed(conventions.own_name(APPLICANT), APPLICANT)
 
 
-def load_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def load_tables(
+    spark: SparkSession, data_dir: str, *names: str, conventions: Conventions = Conventions()
+) -> dict[str, DataFrame]:
     """Load several tables, listing their files and reading their schemas side by side."""
-    tables = in_parallel(spark, *(partial(load_table, spark, data_dir, name) for name in names))
-    return dict(zip(names, tables))
+    load = partial(load_table, spark, data_dir, conventions=conventions)
+    return dict(zip(names, in_parallel(spark, *(partial(load, name) for name in names))))
+
+
+def delivered_table(files: DataFrame, name: str) -> DataFrame:
+    """The input that the CSV payloads of the feed ``name`` make up, typed like CSV files on disk."""
+    table, own = TABLES[name], files.where(f"feed = {literal(name)}")
+    if not table.open_ended:
+        return typed(payload_texts(own, list(table.columns), table.encoding), table.columns)
+    columns = list(dict.fromkeys([*payload_header(own, table.encoding), *table.columns]))
+    return as_features(typed(checkpoint(payload_texts(own, columns, table.encoding)), table.columns))
 
 
 def _find(folder: Location, name: str) -> Location:

@@ -5,6 +5,7 @@ import io
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from loanloom.functions.frames import local_table
 from loanloom.plans import ingest
 from loanloom.sources.csv_fields import LATIN_1, MISSING_TOKENS, UTF_8
-from loanloom.sources.csv_files import CsvTable, read_csv
+from loanloom.sources.csv_files import CsvExport, read_csv, write_csv
 from loanloom.sources.csv_payloads import accepted_records, parse_payloads, rejected_records
 from loanloom.sources.tables import TABLES, load_table
 from loanloom.streaming.ingest import stream_installment_csv
@@ -196,37 +197,95 @@ def test_every_delivered_record_is_either_accepted_or_listed_as_rejected(spark,
     assert rejected and Counter(row[:2] for row in rejected) == expected
 
 
-def test_a_csv_table_returns_every_value_unchanged(spark, folder, tmp_path):
+@pytest.mark.parametrize("line_breaks", ["\n\r", ""], ids=["multiline", "splittable"])
+def test_a_csv_export_returns_every_value_unchanged(spark, folder, line_breaks):
     chance = random.Random(4)
-    alphabet = 'a ,"\n\r\t\\#\0é\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
+    alphabet = line_breaks + 'a ,"\t\\#\0é\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
     texts = [*ODD_TEXTS, *MISSING_TOKENS, None, '""', "\r", "\n", "x" * 100_000]
     texts += ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(1_000)]
+    texts = [text for text in texts if line_breaks or not re.search("[\r\n]", text or "")]
     doubles = [INF, -INF, NAN, None, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, 2e-3, 1e23]
     integers = [2**63 - 1, -(2**63), None]
     rows = [(text, doubles[n % 9], integers[n % 3], text) for n, text in enumerate(texts)]
     table = local_table(spark, rows, "first string, x double, n bigint, last string")
 
-    CsvTable(folder).replace(table)
-    CsvTable(folder).replace(table)
+    export = CsvExport(folder / "csv")
+    export.replace(table)
+    export.replace(table)
+    assert export.is_multiline() == bool(line_breaks)
 
     def expected(value):
         return None if value in MISSING_TOKENS or value != value else value
 
-    assert_rows(CsvTable(folder).read(), [tuple(map(expected, row)) for row in rows], rel=0)
+    assert_rows(export.read(), [tuple(map(expected, row)) for row in rows], rel=0)
 
 
 def test_csv_files_spell_gaps_as_empty_fields_and_infinities_as_inf(spark, folder):
     rows = [(1, INF, "NA"), (2, -INF, ""), (None, NAN, " a")]
-    CsvTable(folder).replace(local_table(spark, rows, "id bigint, x double, s string").coalesce(1))
-    (written,) = CsvTable(folder).folders()
+    written = folder / "csv"
+    CsvExport(written).replace(local_table(spark, rows, "id bigint, x double, s string").coalesce(1))
     (name,) = written.names()
     assert (written / name).read_bytes() == b"id,x,s\n1,inf,\n2,-inf,\n,, a\n"
 
 
+def test_any_reader_finds_each_row_once_after_a_rewrite_and_foreign_files_are_left_alone(spark, folder):
+    for count in (7, 10):
+        CsvExport(folder / "csv").replace(spark.range(count))
+    files = Path(folder.uri, "csv").rglob("*.csv")
+    ids = [int(row["id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(ids) == list(range(10))
+
+    (folder / "mine" / "notes.txt").write_bytes(b"keep")
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        CsvExport(folder / "mine").replace(spark.range(1))
+
+
+def test_text_that_latin_1_lacks_fails_the_write(spark, folder):
+    with pytest.raises(Exception, match="Column city cannot be written as ISO-8859-1: Київ"):
+        write_csv(local_table(spark, [("Prêt",), ("Київ",)], "city string"), folder / "csv", LATIN_1)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("record", ["1,1,500,2000", '1,"a,b",500,'])
+def test_an_overlong_record_fails_even_if_its_fields_are_not_used(folder, multiline, record):
+    (folder / "a.csv").write_bytes(f'id,amount,limit\n2,"x,y,z"\n{record}\n3,4,5\n'.encode())
+    table = read_csv(folder, infer_rest=False, multiline=multiline)
+    for action in (table.select("id").where("id = '3'").collect, table.count):
+        with pytest.raises(Exception, match=f"a.csv: the record {record} has too many fields"):
+            action()
+
+
+def test_an_undeclared_line_break_fails_and_a_short_record_does_not(folder):
+    (folder / "a.csv").write_bytes(b'id,note,size\n1,5" disk\n2,"two\nlines",7\n')
+    assert_rows(read_csv(folder, multiline=True), [(1, '5" disk', None), (2, "two\nlines", 7)])
+    with pytest.raises(Exception, match="open quote"):
+        read_csv(folder, infer_rest=False).collect()
+
+
+def test_whole_numbers_may_end_in_point_zero_and_flags_are_booleans(folder):
+    content = b"days,flag,almost\n-3.0,True,true\n9007199254740993.00,fALSE,maybe\nNA,,False\n"
+    (folder / "a.csv").write_bytes(content)
+    table = read_csv(folder / "a.csv", {"days": "bigint"})
+    assert table.schema.simpleString() == "struct<days:bigint,flag:boolean,almost:string>"
+    assert_rows(table, [(-3, True, "true"), (2**53 + 1, False, "maybe"), (None, None, "False")])
+    (folder / "b.csv").write_bytes(b"days\n-3.5\n")
+    with pytest.raises(Exception, match="needs a bigint but holds: -3.5"):
+        read_csv(folder / "b.csv", {"days": "bigint"}).collect()
+
+
+def test_headers_of_any_length_are_found_without_a_spark_job(spark, folder):
+    names = [f"{'long' * 100}_{number}" for number in range(100)]
+    (folder / "a.csv").write_bytes(f"{','.join(names)}\n1\n".encode())
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    assert read_csv(folder, infer_rest=False).columns == names
+    assert set(jobs()) <= before
+
+
 def test_reading_csv_infers_types_from_all_values(folder):
     content = '\N{BYTE ORDER MARK}"ID",Amount,Empty,Mixed\r\n1,inf,,7\r\n2,NA,NULL,"x\ny"\r\n'
     (folder / "a.csv").write_bytes(content.encode())
-    table = read_csv(folder / "a.csv")
+    table = read_csv(folder / "a.csv", multiline=True)
     assert table.schema.simpleString() == "struct<id:bigint,amount:double,empty:double,mixed:string>"
     assert_rows(table, [(1, INF, None, "7"), (2, None, None, "x\ny")])
 
@@ -249,7 +308,7 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(folder):
     }
     for name, content in files.items():
         (folder / name).write_bytes(content)
-    table = read_csv(folder)
+    table = read_csv(folder, multiline=True)
     assert table.columns == ["id", "note", "extra"]
     assert_rows(table, [(1, "x", None), (2, "y", None), (3, "two\nlines", 0.5), (4, "z", None)])
 
@@ -258,7 +317,7 @@ def test_reading_csv_fails_clearly(folder):
     with pytest.raises(FileNotFoundError, match="no CSV files"):
         read_csv(folder / "absent.csv")
     with pytest.raises(FileNotFoundError, match="No finished table"):
-        CsvTable(folder / "absent").read()
+        CsvExport(folder / "absent").read()
     (folder / "a.csv").write_bytes(b"id\nseven\n")
     with pytest.raises(Exception, match="Column id needs a bigint but holds: seven"):
         read_csv(folder / "a.csv", {"id": "bigint"}).collect()

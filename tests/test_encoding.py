@@ -2,10 +2,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanloom.functions.frames import local_table
-from loanloom.operators import categories
 from loanloom.operators.categories import fit_modes, list_values, long_form, one_hot
 from loanloom.operators.scaling import Scaler
 from loanloom.operators.vectors import FeatureRoles
+from loanloom.operators.vectors import FeatureRoles, pack_by_type
 from loanloom.operators.vocabulary import Vocabulary
 from loanloom.plans.encoding import standardize_features
 from tests.support import INF, assert_rows
@@ -44,10 +44,19 @@ def test_indicators_name_their_values_and_ignore_nulls(spark):
     assert_rows(flagged, [(1, [False, True], []), (2, [True, False], []), (3, [False, False], [])])
 
 
-def test_too_many_values_to_list_is_an_error_rather_than_a_cut(spark, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_LISTED_VALUES", 4)
-    with pytest.raises(ValueError, match="over 4 distinct values"):
-        list_values(long_form(local_table(spark, TRAINING, SCHEMA), ["kind"]), ["kind"])
+def test_too_many_values_to_list_is_an_error_rather_than_a_cut(spark):
+    values = long_form(spark.range(5).selectExpr("id AS kind", "id % 4 AS a", "id % 4 AS b"), ["kind", "a", "b"])
+    assert len(list_values(values.where("column_name != 'kind'"), ["a", "b"], max_values=4)["b"]) == 4
+    with pytest.raises(ValueError, match="kind: over 4 distinct values"):
+        list_values(values, ["kind", "a", "b"], max_values=4)
+
+
+def test_booleans_and_decimals_are_features_and_other_types_are_refused(spark):
+    table = spark.sql("SELECT 1L AS id, true AS flag, 2.50 AS price, 'a' AS kind, boolean(NULL) AS gap")
+    assert_rows(FeatureRoles.by_type(table, ["id"]).assemble(table, ["id"]), [(1, [1.0, 2.5, 0.0], ["a"])])
+    assert_rows(pack_by_type(table, ["id"]), [(1, [1, None], [2.5], ["a"])])
+    with pytest.raises(ValueError, match=r"unlike day \(date\)"):
+        FeatureRoles.by_type(table.selectExpr("*", "current_date() AS day"), ["id"])
 
 
 def test_scaling_uses_the_population_deviation_and_only_centres_a_constant(spark):
@@ -60,7 +69,7 @@ def test_scaling_uses_the_population_deviation_and_only_centres_a_constant(spark
 
 def test_roles_follow_types_and_assembled_lists_return_to_table_order(spark):
     schema = "id bigint, flag int, kind string, amount double, day date"
-    roles = FeatureRoles.by_type(local_table(spark, [], schema), exclude=["id"])
+    roles = FeatureRoles.by_type(local_table(spark, [], schema), exclude=["id", "day"])
     assert (roles.continuous, roles.categorical) == (["flag", "amount"], ["kind"])
 
     coded = local_table(spark, [(1, None, "7", 2.5, None), (2, 1, "8", -INF, None)], schema)

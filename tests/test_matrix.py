@@ -1,22 +1,31 @@
 import csv
+import io
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from loanloom.functions.columns import ambiguous_names
+from loanloom.plans.handoff import export_feature_matrix
 from loanloom.plans.history import ROLLUPS
 from loanloom.plans.layout import MatrixLayout
-from loanloom.plans.matrix import FeatureMatrix, export_feature_matrix, load_inputs, preprocess
+from loanloom.plans.matrix import (
+    INPUTS,
+    FeatureMatrix,
+    build_feature_matrix,
+    feature_matrix_from_deliveries,
+    load_inputs,
+    preprocess,
+)
 from loanloom.plans.matrix_sql import FEATURE_MATRIX
 from loanloom.plans.profiling import history_feature_separation
 from loanloom.sources.csv_fields import MISSING_TOKENS
 from loanloom.sources.tables import TABLES, load_table
-from tests.support import assert_agrees_with_sql, pairwise_auc, plan_of
-
-INPUTS = ["application_train", *ROLLUPS]
+from tests.support import assert_agrees_with_sql, assert_rows, pairwise_auc, plan_of, rows_of
 
 
 def export_as_csv(source: Path, target: Path) -> None:
@@ -56,6 +65,44 @@ def test_empty_inputs_give_a_matrix_too(data_root, folder, tmp_path, emptied):
     assert_agrees_with_sql(matrix.packed(), FEATURE_MATRIX, str(tmp_path))
 
 
+def plain_column(texts: list[str | None], declared: str | None) -> pa.Array:
+    """Read by Python alone, as the declared type or else as the first that fits."""
+    readings = {
+        "bigint": [(lambda text: int(text.removesuffix(".0")), pa.int64())],
+        "double": [(float, pa.float64())],
+        "string": [],
+        None: [(int, pa.int64()), (float, pa.float64()), (lambda text: ["false", "true"].index(text.lower()), pa.int64())],
+    }
+    texts = [None if text in MISSING_TOKENS else text for text in texts]
+    for read, arrow_type in readings[declared if declared or any(texts) else "double"]:
+        with suppress(ValueError):
+            return pa.array([text and read(text) for text in texts], arrow_type)
+    return pa.array(texts, pa.string())
+
+
+def test_delivered_payloads_give_the_matrix_of_the_tables_that_python_reads_from_them(spark, data_root, tmp_path):
+    records = defaultdict(list)
+    for file in pq.read_table(data_root / "sf0.01" / "input_files.parquet").to_pylist():
+        text = file["payload"].decode(TABLES[file["feed"]].encoding).removeprefix("\N{BYTE ORDER MARK}")
+        for record in csv.DictReader(io.StringIO(text.lstrip("\r\n"), newline="")):
+            records[file["feed"]].append({name.lower(): field for name, field in record.items()})
+    for name, rows in records.items():
+        columns = {each: plain_column([row[each] for row in rows], TABLES[name].columns.get(each)) for each in rows[0]}
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+
+    expected = rows_of(build_feature_matrix(spark, str(tmp_path)))
+    assert_rows(feature_matrix_from_deliveries(spark, str(data_root / "sf0.01")), expected)
+    assert len(expected) == len(records["application_train"])
+
+
+def test_a_matrix_with_the_wrong_number_of_rows_is_not_committed(data_root, folder, monkeypatch):
+    monkeypatch.setattr(MatrixLayout, "assemble", lambda _, applications, features: applications.limit(3))
+    with pytest.raises(RuntimeError, match="has 3 rows, not 200"):
+        preprocess(str(data_root / "sf0.001"), folder / "matrix")
+    with pytest.raises(FileNotFoundError):
+        FeatureMatrix.read(folder / "matrix")
+
+
 def test_the_exported_matrix_differs_only_in_text_spelled_like_a_gap(spark, rough_dir):
     texts = f"list_transform(string_values, lambda text: if(text IN {MISSING_TOKENS}, NULL, text))"
     expected = f"SELECT * REPLACE ({texts} AS string_values) FROM ({FEATURE_MATRIX})"

@@ -1,15 +1,17 @@
 """The training jobs from end to end."""
 
 import json
+import re
 from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom import cli
 from loanloom.operators.classes import ClassCounts
-from loanloom.plans import experiments, training
+from loanloom.plans import experiments, handoff, training
 from loanloom.plans.encoding_sql import ENCODED_NEW_APPLICATIONS
 from loanloom.plans.history import History
 from loanloom.plans.preparation import new_workspace, prepare, prepare_training_data
@@ -19,18 +21,26 @@ from loanloom.plans.scoring import score_applications, score_new_applications
 from loanloom.sources.store import StoredTable
 from loanloom.sources.tables import load_table
 from loanloom.streaming.scores import stream_score_applications
-from tests.support import assert_agrees_with_sql, assert_rows, pairwise_auc, rows_of, started_together
+from tests.support import assert_agrees_with_sql, assert_rows, pairwise_auc, plan_of, rows_of, started_together
 
 # The training set of the smallest tables, whose 200 applicants include 16 positives.
 TRAINING = ClassCounts(negatives=128, positives=12)
 
+LEAST_AUC = {
+    training.train_boosted_trees: 0.70,
+    training.train_class_weighted_trees: 0.70,
+    training.train_neural_net: 0.60,
+    training.train_interaction_model: 0.60,
+    handoff.train_from_matrix_csv: 0.70,
+}
+
 
 @pytest.fixture(scope="module")
 def result_of(spark, data_root, rough_dir):
     """Each whole job's result, computed once. Those judged by held-out AUC get larger tables."""
     inputs = {
         prepare_training_data: rough_dir,
-        training.train_and_compare_models: str(data_root / "sf0.01"),
+        **dict.fromkeys([training.train_and_compare_models, *LEAST_AUC], str(data_root / "sf0.01")),
         stream_score_applications: rough_dir,
         resume_training_run: rough_dir,
         score_new_applications: rough_dir,
@@ -43,6 +53,14 @@ def result_of(spark, data_root, rough_dir):
         yield lambda job: started[job].result()
 
 
+@pytest.fixture(scope="module")
+def large_result_of(spark, data_root):
+    """The jobs whose scores must follow the data, on enough applicants to tell."""
+    jobs = (stream_score_applications, experiments.compare_imbalance_remedies, score_new_applications)
+    with started_together({job: partial(job, spark, str(data_root / "sf0.1")) for job in jobs}) as started:
+        yield lambda job: started[job].result()
+
+
 @pytest.fixture(scope="module")
 def workspace(spark, rough_dir):
     return new_workspace(spark, rough_dir)
@@ -86,6 +104,12 @@ def test_prepared_data_is_balanced_by_rows_between_minority_training_rows(spark,
         assert any(comes_from(made, *pair) for pair in pairs)
 
 
+def test_the_minority_of_the_training_set_is_read_from_its_own_partition(workspace):
+    minority = prepare(workspace).of_split("train").where("target = 1").select("continuous")
+    assert re.search(r"PartitionFilters: \[.*split#\d+ = train.*target#\d+L = 1", plan_of(minority))
+    assert "ReadSchema: struct<continuous:array<double>>" in plan_of(minority)
+
+
 def test_a_run_records_its_settings_curves_and_true_test_metrics(workspace, run):
     scores = run.table("scores")
     labels, chances = zip(*rows_of(scores.where("split = 'test'").select("target", "score")))
@@ -180,6 +204,24 @@ def test_all_models_beat_chance_on_held_out_applicants(result_of):
         assert run.test_gini == pytest.approx(2 * run.test_auc - 1)
 
 
+@pytest.mark.parametrize("job", LEAST_AUC, ids=lambda job: job.__name__)
+def test_a_training_job_scores_everyone_and_beats_chance_on_held_out_applicants(result_of, job):
+    rows = result_of(job).collect()
+    assert Counter(row.split for row in rows) == {"train": 1_400, "val": 300, "test": 300}
+    assert len({row[0] for row in rows}) == 2_000 and all(0 <= row.score <= 1 for row in rows)
+    assert pairwise_auc(*zip(*((row[1], row.score) for row in rows if row.split == "test"))) >= LEAST_AUC[job]
+
+
+def test_training_from_csv_keeps_the_caller_s_names_every_feature_and_the_split(result_of):
+    scores = result_of(handoff.train_from_matrix_csv)
+    assert scores.schema.simpleString() == (
+        "struct<applicant_no:bigint,defaulted:bigint,split:string,score:double,"
+        "continuous_count:bigint,categorical_count:bigint>"
+    )
+    assert_rows(scores.select(scores.columns[:3]), rows_of(result_of(training.train_boosted_trees).drop("score")))
+    assert scores.first().categorical_count == 16 and scores.first().continuous_count > 146
+
+
 def assert_stopped_by_patience(curve: list, watched: str, patience: int, max_steps: int) -> None:
     best = int(np.argmax([row[watched] for row in curve]))
     assert [row.step for row in curve] == list(range(min(best + patience + 1, max_steps)))
@@ -199,3 +241,15 @@ def test_each_neural_curve_ends_by_its_own_rule(result_of):
         curve = [row for row in rows if row.model_name == name]
         assert_stopped_by_patience(curve, *rule)
         assert min(row.train_loss for row in curve) < curve[0].train_loss
+
+
+@pytest.mark.parametrize("job", [score_new_applications, stream_score_applications], ids=["batch", "stream"])
+def test_new_applicants_with_better_outside_scores_get_lower_risks(large_result_of, data_root, job):
+    outside = pq.read_table(data_root / "sf0.1" / "application_new.parquet").to_pandas()
+    scored = large_result_of(job).toPandas().merge(outside, on="sk_id_curr")
+    assert len(scored) == len(outside) and scored["score"].corr(scored["ext_score_2"]) < -0.2
+
+
+def test_every_remedy_beats_chance_on_held_out_applicants(large_result_of):
+    trials = large_result_of(experiments.compare_imbalance_remedies).collect()
+    assert len(trials) == 4 and min(trial.test_auc for trial in trials) >= 0.70
