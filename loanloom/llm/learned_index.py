@@ -59,8 +59,10 @@ class LearnedIndex:
         routed = stage(asking.withColumn("partitions", route("vector")), "routed-queries")
         visits = routed.select("id", "vector", F.explode("partitions").alias("partition"))
 
-        visitors = dict(visits.groupBy("partition").count().collect())
-        grid = [(part, -(-count // tile_rows), -(-int(self.sizes[part]) // tile_rows)) for part, count in visitors.items()]
+        grid = [
+            (part, math.ceil(visitors / tile_rows), math.ceil(sizes[part] / tile_rows))
+            for part, visitors in visits.groupBy("partition").count().collect()
+        ]
         grid = F.broadcast(local_table(spark, grid, "partition int, across long, down long").where("down > 0"))
         tile = ["partition", "x", "y"]
         left = visits.join(grid, "partition").selectExpr(

@@ -94,8 +94,8 @@ def mix(
     )
     with Scratch("mixture-work") as scratch:
         sizes = scratch.stage(rows.drop("row")).where("n_tokens > 0")
-        supply = scratch.stage(sizes.groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")))
-        leaves = stage(_with_budgets(supply, levels, total_tokens, max_epochs), "mixture-leaves")
+        supply = sizes.groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
+        leaves = stage(_with_budgets(scratch.stage(supply), levels, total_tokens, max_epochs), "mixture-leaves")
         slices = stage(_slice_offsets(_readings(sizes, leaves, seed)), "mixture-slices")
 
     within = Window.partitionBy("slice").orderBy("order", "key", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
@@ -165,10 +165,11 @@ def _readings(rows: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
 
 def _slice_offsets(readings: DataFrame) -> DataFrame:
     """Where each slice begins in its leaf's stream, for the slices that begin within the budget."""
+    along_the_stream = "PARTITION BY slice.leaf ORDER BY slice.epoch, slice.part"
     return (
         readings.groupBy("slice", "budget")
         .agg(F.sum("n_tokens").alias("size"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY slice.leaf ORDER BY slice.epoch, slice.part) - size AS slice_offset")
+        .selectExpr("*", f"sum(size) OVER ({along_the_stream}) - size AS slice_offset")
         .where("slice_offset < budget")
         .select("slice", "slice_offset")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import byte_lengths, chain_hashes, owners_of, spans
-from loanloom.llm.rows import column, ids_and_texts
+from loanloom.llm.rows import bounded_sample, column, ids_and_texts
 from loanloom.llm.vectors import as_matrix, unit_rows
 from loanloom.llm.words import hash_strings, split_words, text_blocks
 
@@ -26,7 +26,9 @@ _REPEATED_RUNS = (1, 3)
 
 # Cosines that differ by less than this differ by rounding only.
 _TIE = 1e-12
-_BYTES_AT_ONCE, _ROWS_AT_ONCE, _PRODUCTS_AT_ONCE = 6 * 2**20, 2_048, 2**20
+# The terms of even an empty text take as much memory as the words of this many bytes.
+_BYTES_OF_A_ROW = 1_536
+_BYTES_AT_ONCE, _PRODUCTS_AT_ONCE = 6 * 2**20, 2**20
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,11 @@ class QualityClassifier:
         voters, neighbours = self.voters, self.neighbours
 
         def vote(texts: pa.Array) -> pa.Array:
-            sizes = byte_lengths(texts) + _BYTES_AT_ONCE // _ROWS_AT_ONCE // 2
-            parts = [_scores(term_vectors(texts[span]), neighbours, *voters.value) for span in spans(sizes, _BYTES_AT_ONCE)]
-            return pa.array(np.concatenate(parts))
+            sizes = byte_lengths(texts) + _BYTES_OF_A_ROW
+            parts = (term_vectors(texts[span]) for span in spans(sizes, _BYTES_AT_ONCE))
+            return pa.array(np.concatenate([_scores(terms, neighbours, *voters.value) for terms in parts]))
 
-        return F.arrow_udf(vote, "double")(text.cast("string"))
+        return F.arrow_udf(vote, "double")(F.make_valid_utf8(text.cast("string")))
 
 
 def fit_quality_classifier(
@@ -68,11 +70,13 @@ def fit_quality_classifier(
     Labels are 1 for good and 0 for bad. Others, and those of absent or wordless documents, teach
     nothing. Several labels of one id are averaged, and of several texts the greatest counts.
     """
-    given = labels.select(column(id_column).cast("long").alias("id"), column(label_column).cast("double").alias("label"))
+    given = labels.select(column(id_column).cast("long"), column(label_column).cast("double")).toDF("id", "label")
     marks = given.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     texts = ids_and_texts(documents, id_column, text_column)
-    picked = marks.join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64(F.lit(seed), "id")).limit(max_labelled)
-    sample = texts.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
+    present = marks.join(texts.select("id"), "id", "left_semi")
+    picked = bounded_sample(present, F.xxhash64(F.lit(seed), "id"), max_labelled, present.count())
+    greatest = F.make_valid_utf8(F.max("text")).alias("text")
+    sample = texts.join(F.broadcast(picked), "id").groupBy("id", "label").agg(greatest)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, _BYTES_AT_ONCE):

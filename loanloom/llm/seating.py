@@ -37,7 +37,9 @@ class Restaurants:
     def draw_appetite(self, tables, random: np.random.Generator):
         return random.gamma(self.strength / self.discount + tables)
 
-    def rescale_appetite(self, appetite: float, weight_sum: float, customers: int, random: np.random.Generator) -> float:
+    def rescale_appetite(
+        self, appetite: float, weight_sum: float, customers: int, random: np.random.Generator
+    ) -> float:
         """An appetite is tied to the sum of the dish weights drawn with it, which must follow the customers."""
         return appetite * (random.gamma(self.strength + customers) / weight_sum) ** self.discount
 

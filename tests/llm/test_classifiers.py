@@ -1,6 +1,7 @@
 """Language and quality of made-up texts, in made-up languages and with made-up junk."""
 
 import random
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,8 @@ def test_phrase_counts_equal_a_greedy_search_for_substrings(known, texts, repeat
         return " ".join(["", *text.lower().replace(",", " ").split(), ""]).encode()
 
     texts = [text * repeats for text in texts]
-    expected = [
-        sum(greedy_phrases(text[start : start + WINDOW_BYTES], spaced(known)) for start in range(0, len(text), WINDOW_BYTES))
-        for text in map(spaced, texts)
-    ]
+    windows = (map(bytes, batched(spaced(text), WINDOW_BYTES)) for text in texts)
+    expected = [sum(greedy_phrases(window, spaced(known)) for window in own) for own in windows]
     assert count_phrases(pa.array(texts), [PhraseAutomaton.of(known)])[:, 0].tolist() == expected
 
 
@@ -80,13 +79,14 @@ def marked_texts(chance: random.Random, count: int) -> list[tuple[str, int]]:
         lambda words: sorted(words[:4] * 20),
     ]
     texts = [prose(chance, chance.randint(30, 200)).split() for _ in range(count)]
-    return [(" ".join(words), 1) if n % 3 else (" ".join(chance.choice(spoilers)(words)), 0) for n, words in enumerate(texts)]
+    marks = chance.choices([0, 1, 1], k=count)
+    return [(" ".join(words if mark else chance.choice(spoilers)(words)), mark) for words, mark in zip(texts, marks)]
 
 
 def test_held_out_junk_is_told_from_prose_by_the_whole_text(spark):
     texts, marks = zip(*marked_texts(random.Random(11), 300))
     rows = [*enumerate(texts), (0, texts[0]), (400, None), (401, "x"), (None, "y")]
-    labels = [*enumerate(marks), (1, 1), (400, 1), (401, None), (401, 7), (999, 0), (None, 0)]
+    labels = [*enumerate(marks), (1, marks[1]), (400, 1), (401, None), (401, 7), (999, 0), (None, 0)]
     given_labels = local_table(spark, labels, "doc_id bigint, quality int")
     classifier = fit_quality_classifier(documents(spark, rows), given_labels)
 

@@ -107,7 +107,8 @@ def test_held_out_languages_and_quality_are_predicted(result_of, corpus, quality
 def test_token_digests_are_those_of_the_library_s_ids_and_the_texts(result_of, corpus, encode):
     def digests(text: str) -> tuple:
         ids = encode(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     assert_rows(result_of(queries.token_digests), [(key, *digests(row["text"])) for key, row in corpus.items()])
 
@@ -130,7 +131,8 @@ def test_the_mixture_meets_its_domain_weights(result_of, corpus):
 def test_the_search_finds_nine_in_ten_true_neighbours(result_of, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet")
     ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
-    nearest = {key: np.argsort(np.linalg.norm(vectors - own, axis=1))[1:11] for key, own in zip(ids, vectors) if key % 100 == 0}
+    distances = {key: np.linalg.norm(vectors - own, axis=1) for key, own in zip(ids, vectors) if key % 100 == 0}
+    nearest = {key: np.argsort(own)[1:11] for key, own in distances.items()}
     found = result_of(queries.nearest_embeddings).collect()
     assert len(found) == 10 * len(nearest)
     assert np.mean([row.vec_id in ids[nearest[row.query_id]] for row in found]) >= 0.9
@@ -159,7 +161,11 @@ def stage_results(spark, data_dir, corpus, quality):
         result = apply(spark, table, data_dir)
         return result.dtypes == table.dtypes, Counter(row.doc_id for row in result.collect())
 
-    cases = {(name, bool(given)): partial(outcome, apply, given) for name, apply in corpus_pipeline.STAGES for given in (rows, [])}
+    cases = {
+        (name, bool(given)): partial(outcome, apply, given)
+        for name, apply in corpus_pipeline.STAGES
+        for given in (rows, [])
+    }
     with started_together(cases) as started:
         yield started
 

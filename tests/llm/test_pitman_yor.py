@@ -59,7 +59,7 @@ def test_the_gibbs_steps_together_sample_the_enumerated_posterior():
         in_root = [tables[0] + tables[2], tables[1] + tables[3]]
         own = seating_weight(CONTEXTS, [5, 2], tables[:2]) * seating_weight(CONTEXTS, [1, 4], tables[2:])
         for root_tables in product(*(range(1, count + 1) for count in in_root)):
-            posterior[(*tables, *root_tables)] = own * seating_weight(ROOT, in_root, root_tables) / 3 ** sum(root_tables)
+            posterior[tables + root_tables] = own * seating_weight(ROOT, in_root, root_tables) / 3 ** sum(root_tables)
     expected = np.average(list(posterior), axis=0, weights=list(posterior.values()))
 
     chance, tables, weights, appetite, visited = np.random.default_rng(3), customers, np.ones(3), 5.0, []
