@@ -57,9 +57,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result as Parquet for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs, spent = queries.read_table(spark, sf_dir, "documents"), []
+    *selections, (name, finish) = STAGES
     with Scratch("corpus-stage") as scratch:
-        for _, apply in STAGES[:-1]:
-            docs = scratch.stage(apply(spark, docs, sf_dir))
-        name, apply = STAGES[-1]
-        return stage(apply(spark, docs, sf_dir), f"corpus-{name}")
+        for _, select in selections:
+            docs = scratch.stage(select(spark, docs, sf_dir))
+            scratch.discard(*spent)
+            spent = [docs]
+        return stage(finish(spark, docs, sf_dir), f"corpus-{name}")
