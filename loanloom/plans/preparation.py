@@ -96,7 +96,8 @@ class PreparedData:
 
         def keyed(rows: DataFrame, numbered_by: str | None = None) -> DataFrame:
             row_key = seeded_hash(self.seed, numbered_by or "applicant", quote(numbered_by or layout.key))
-            return rows.selectExpr(f"{row_key} AS row_key", f"{quote(layout.label)} AS label", "continuous", "categories")
+            label = f"{quote(layout.label)} AS label"
+            return rows.selectExpr(f"{row_key} AS row_key", label, "continuous", "categories")
 
         train, counts = keyed(self.of_split(TRAIN)), self.sizes[TRAIN]
         if remedy == Remedy.OVERSAMPLE:

@@ -44,10 +44,8 @@ def test_the_commands_run_on_tables_with_other_id_and_label_names(data_root, fol
 def test_in_a_flat_matrix_missing_text_is_a_category_and_the_saved_model_scores_alike(folder):
     random = np.random.default_rng(17)
     kinds = random.choice(["a", "a", "a", "b", "NA", ""], 300)
-    lines = [
-        f"{key},{kind},{random.choice(['inf', '', '1.5'])},{random.choice(['True', 'false', ''])},{int(len(kind) != 1)}.0"
-        for key, kind in enumerate(kinds)
-    ]
+    numbers, flags = random.choice(["inf", "", "1.5"], 300), random.choice(["True", "false", ""], 300)
+    lines = [f"{key},{kind},{numbers[key]},{flags[key]},{float(len(kind) != 1)}" for key, kind in enumerate(kinds)]
     (folder / "flat.csv").write_bytes("\n".join(["No,kind,target,flag,Bad", *lines]).encode())
     run = train_from_csv(folder / "flat.csv", folder / "workspace", "no", "BAD", remedy="none", max_steps=2, depth=1)
     assert run.record["test_auc"] == 1

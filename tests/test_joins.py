@@ -20,6 +20,14 @@ def test_hot_keys_are_spread_over_tasks_without_changing_the_join(spark, as_on_a
     assert len(tasks) > 2
 
 
+def test_a_hot_digest_is_salted_like_any_key(spark, as_on_a_cluster):
+    facts = spark.range(0, 900, 1, 8).selectExpr("unhex(md5(string(IF(id % 3 = 0, 0, id)))) AS key", "id")
+    lookup = facts.groupBy("key").count()
+    joined = lookup_join(facts, lookup, "key", hot_rows=100)
+    assert "_salt" in plan_of(joined)
+    assert_rows(joined, rows_of(facts.join(lookup, "key")))
+
+
 def test_the_validation_filter_reaches_the_scan_under_a_salted_join(spark, rough_dir, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr("loanloom.plans.evaluation.lookup_join", partial(lookup_join, hot_rows=10))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -67,11 +67,12 @@ def test_empty_inputs_give_a_matrix_too(data_root, folder, tmp_path, emptied):
 
 def plain_column(texts: list[str | None], declared: str | None) -> pa.Array:
     """Read by Python alone, as the declared type or else as the first that fits."""
+    flag = (lambda text: ["false", "true"].index(text.lower()), pa.int64())
     readings = {
         "bigint": [(lambda text: int(text.removesuffix(".0")), pa.int64())],
         "double": [(float, pa.float64())],
         "string": [],
-        None: [(int, pa.int64()), (float, pa.float64()), (lambda text: ["false", "true"].index(text.lower()), pa.int64())],
+        None: [(int, pa.int64()), (float, pa.float64()), flag],
     }
     texts = [None if text in MISSING_TOKENS else text for text in texts]
     for read, arrow_type in readings[declared if declared or any(texts) else "double"]:

@@ -58,7 +58,7 @@ def report(spark, tmp_path_factory):
     types = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
     for name, given in LENDER.items():
         nulls = [None] * len(next(iter(given.values())))
-        needed = {column: pa.array(given.get(column, nulls), types[kind]) for column, kind in TABLES[name].columns.items()}
+        needed = {each: pa.array(given.get(each, nulls), types[kind]) for each, kind in TABLES[name].columns.items()}
         pq.write_table(pa.table(given | needed), folder / f"{name}.parquet")
 
     def run(job) -> list[tuple]:

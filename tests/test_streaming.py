@@ -17,7 +17,7 @@ from loanloom.streaming.ingest import load_feed_continuously
 from loanloom.streaming.scores import track_daily_quality
 from loanloom.streaming.scores_sql import DAILY_SCORE_QUALITY
 from loanloom.streaming.sinks import store_once
-from tests.support import assert_agrees_with_sql, assert_rows, rows_of
+from tests.support import assert_agrees_with_sql, assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
