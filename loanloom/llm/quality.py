@@ -37,19 +37,21 @@ class QualityClassifier:
 
     voters: Broadcast
     neighbours: int
+    sharpness: float
 
     def score(self, text: Column) -> Column:
-        """The mean label of the whole text's nearest voters, each weighted by its cosine, from 0 to 1.
+        """The mean label of the whole text's nearest voters, weighted by similarity, from 0 to 1.
 
-        All voters that tie for the last place vote. A null text or one without words scores 0. If no
-        voter has a positive cosine, or none was labelled, the score is 0.5.
+        A vote weighs its cosine to the power ``sharpness``, so that a few close examples of a rare kind
+        outweigh many remote ones. All voters that tie for the last place vote. A null text or one without
+        words scores 0. If no voter has a positive cosine, or none was labelled, the score is 0.5.
         """
-        voters, neighbours = self.voters, self.neighbours
+        voters, ballot = self.voters, (self.neighbours, self.sharpness)
 
         def vote(texts: pa.Array) -> pa.Array:
             sizes = byte_lengths(texts) + _BYTES_OF_A_ROW
             parts = (term_vectors(texts[span]) for span in spans(sizes, _BYTES_AT_ONCE))
-            return pa.array(np.concatenate([_scores(terms, neighbours, *voters.value) for terms in parts]))
+            return pa.array(np.concatenate([_scores(terms, *ballot, *voters.value) for terms in parts]))
 
         return F.arrow_udf(vote, "double")(F.make_valid_utf8(text.cast("string")))
 
@@ -63,6 +65,7 @@ def fit_quality_classifier(
     max_labelled: int = 10_000,
     dimensions: int = 48,
     neighbours: int = 9,
+    sharpness: float = 8.0,
     seed: int = 42,
 ) -> QualityClassifier:
     """Learn from at most ``max_labelled`` labelled documents, picked by a hash of the id.
@@ -88,7 +91,7 @@ def fit_quality_classifier(
     terms = as_matrix(described["terms"]) if len(described) else term_vectors(pa.array([], pa.string()))
     projection = _latent_space(terms, dimensions)
     voters = (projection, unit_rows(terms @ projection), described["label"].to_numpy())
-    return QualityClassifier(documents.sparkSession.sparkContext.broadcast(voters), neighbours)
+    return QualityClassifier(documents.sparkSession.sparkContext.broadcast(voters), neighbours, sharpness)
 
 
 def term_vectors(texts: pa.Array) -> np.ndarray:
@@ -134,7 +137,7 @@ def _latent_space(terms: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _scores(
-    terms: np.ndarray, neighbours: int, projection: np.ndarray, voters: np.ndarray, labels: np.ndarray
+    terms: np.ndarray, neighbours: int, sharpness: float, projection: np.ndarray, voters: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
     latent = unit_rows(terms @ projection)
     scores = np.full(len(terms), 0.5)
@@ -143,7 +146,7 @@ def _scores(
         last = max(len(voters) - neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - _TIE, _TIE)
         rows, near = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(voters))
-        weights = np.bincount(rows, cosines[rows, near], len(cosines))
-        votes = np.bincount(rows, cosines[rows, near] * labels[near], len(cosines))
-        np.divide(votes, weights, out=scores[block], where=weights > 0)
+        weights = cosines[rows, near] ** sharpness
+        cast, in_favour = (np.bincount(rows, each, len(cosines)) for each in (weights, weights * labels[near]))
+        np.divide(in_favour, cast, out=scores[block], where=cast > 0)
     return scores * terms.any(axis=1)

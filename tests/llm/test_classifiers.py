@@ -108,7 +108,7 @@ def test_scores_equal_a_vote_worked_out_by_brute_force(spark):
     for latent in term_vectors(pa.array(texts)) @ projection:
         cosines = voters @ latent / np.linalg.norm(latent)
         nearest = np.argsort(-cosines)[: classifier.neighbours]
-        expected.append(np.average(labels[nearest], weights=cosines[nearest]))
+        expected.append(np.average(labels[nearest], weights=cosines[nearest] ** classifier.sharpness))
     assert any(0 < score < 1 for score in expected)
     assert applied(spark, classifier.score, texts + ODD_TEXTS[:3]) == pytest.approx([*expected, 0, 0, 0])
 
