@@ -69,7 +69,7 @@ def _header(encoding: str, file: Location) -> tuple[str, ...]:
     """The names in a file's first record, for which only its beginning is read."""
     size = _HEADER_BYTES
     while True:
-        beginning = file.read_bytes(size)
+        beginning = file.read_beginning(size)
         text = beginning.removeprefix(_BYTE_ORDER_MARK).decode(encoding, "replace")
         records = list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), 2))
         if len(records) == 2 or len(beginning) < size:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -35,16 +36,21 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of this folder, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return list(self._entries())
 
     def files(self) -> list["Location"]:
         """This file, or the visible files in and below this folder, by name."""
         if self._file_system.isFile(self._path):
             return [self]
-        return [file for name in self.names() for file in (self / name).files()]
+        found = []
+        for name, status in self._entries().items():
+            found += [self / name] if status.isFile() else (self / name).files()
+        return found
+
+    def _entries(self) -> dict[str, Any]:
+        statuses = self._file_system.listStatus(self._path) if self.exists() else []
+        by_name = {status.getPath().getName(): status for status in statuses}
+        return {name: by_name[name] for name in sorted(by_name) if not name.startswith((".", "_"))}
 
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength()
@@ -59,12 +65,17 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
-    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
-        stream = self._file_system.open(self._path)
-        try:
-            return bytes(stream.readNBytes(at_most))
-        finally:
-            stream.close()
+    def read_bytes(self) -> bytes:
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def read_beginning(self, size: int) -> bytes:
+        """Up to ``size`` bytes, decompressed if the file's name calls for it, as Spark's readers do."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._path)
+        stored = self._file_system.open(self._path)
+        with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file. It is written under a hidden name, so it appears whole or not at all."""

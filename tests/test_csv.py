@@ -1,6 +1,7 @@
 """CSV reading and writing. All file contents here, the broken ones included, are made up."""
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -303,7 +304,7 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(folder):
         "a.csv": b"id,note\n1,x\n",
         "b [copy] 100%.csv": b"id,note\n2,y\n",
         "c.csv": b'\r\nNOTE,EXTRA,ID\r\n"two\nlines",0.5,3\r\n',
-        "d.csv": b"note,id\nz,4\n",
+        "older/d.csv.gz": gzip.compress(b"note,id\nz,4\n"),
         "empty.csv": b"",
     }
     for name, content in files.items():
