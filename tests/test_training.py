@@ -28,7 +28,6 @@ TRAINING = ClassCounts(negatives=128, positives=12)
 
 LEAST_AUC = {
     training.train_boosted_trees: 0.70,
-    training.train_class_weighted_trees: 0.70,
     training.train_neural_net: 0.60,
     training.train_interaction_model: 0.60,
     handoff.train_from_matrix_csv: 0.70,
@@ -56,7 +55,12 @@ def result_of(spark, data_root, rough_dir):
 @pytest.fixture(scope="module")
 def large_result_of(spark, data_root):
     """The jobs whose scores must follow the data, on enough applicants to tell."""
-    jobs = (stream_score_applications, experiments.compare_imbalance_remedies, score_new_applications)
+    jobs = (
+        training.train_class_weighted_trees,
+        stream_score_applications,
+        experiments.compare_imbalance_remedies,
+        score_new_applications,
+    )
     with started_together({job: partial(job, spark, str(data_root / "sf0.1")) for job in jobs}) as started:
         yield lambda job: started[job].result()
 
@@ -250,6 +254,13 @@ def test_new_applicants_with_better_outside_scores_get_lower_risks(large_result_
     assert len(scored) == len(outside) and scored["score"].corr(scored["ext_score_2"]) < -0.2
 
 
+def test_class_weights_beat_chance_and_raise_the_mean_score(large_result_of):
+    rows = large_result_of(training.train_class_weighted_trees).collect()
+    assert Counter(row.split for row in rows) == {"train": 14_000, "val": 3_000, "test": 3_000}
+    assert pairwise_auc(*zip(*((row.target, row.score) for row in rows if row.split == "test"))) >= 0.70
+    assert np.mean([row.score for row in rows]) > np.mean([row.target for row in rows])
+
+
 def test_every_remedy_beats_chance_on_held_out_applicants(large_result_of):
     trials = large_result_of(experiments.compare_imbalance_remedies).collect()
     assert len(trials) == 4 and min(trial.test_auc for trial in trials) >= 0.70
