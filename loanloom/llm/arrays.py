@@ -65,6 +65,7 @@ def rebatch(
             if total >= limit:
                 full, held, total = pa.concat_batches(held), [], 0
                 yield full
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

@@ -3,7 +3,8 @@
 Spark splits the texts into the words that merges never cross. Each distinct word of the corpus is
 encoded once, and its ids are joined back to the positions at which it stands. Texts are handled in
 blocks that list each of their words once, so a word that fills a third of the corpus enters the join
-once per block, and the running text is shuffled only as compressed positions in that list.
+once per block, and the running text is shuffled only as compressed positions in that list. The words
+that a block has in one shard of the table travel there as one row.
 """
 
 import json
@@ -22,12 +23,14 @@ from tokenizers import Tokenizer
 
 from loanloom.functions.frames import local_table
 from loanloom.llm.arrays import byte_lengths, offsets_of, rebatch, spans
-from loanloom.llm.packets import pack, unpack
+from loanloom.llm.packets import PACKETS, Inbox, Packet, as_batch, pack, shard_of, stretches
 from loanloom.llm.rows import column, ids_and_texts
 from loanloom.llm.staging import Scratch, stage
-from loanloom.llm.words import by_frequency
+from loanloom.llm.words import by_frequency, count_shards, hash_strings
 
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_000_000
+# The word table has a shard for about this many bytes of text per word of a block.
+_SHARD_BYTES_PER_WORD = 16
 
 # How byte-level tokenizers split a text before they merge.
 _WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -71,18 +74,20 @@ class BytePairCodec:
         spaced, fine = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_SPACED_WORD, _WORD))
         return F.when(is_unusual, spaced).otherwise(fine)
 
-    def word_table(self, words: DataFrame) -> DataFrame:
-        """Each distinct ``word`` with its ids, ``packed`` as little-endian unsigned 32-bit integers."""
+    def word_table(self, word_lists: DataFrame) -> DataFrame:
+        """Each distinct ``word`` of the lists that blocks sent to a ``shard``, with its ``ids``."""
         tokenizer = self.tokenizer
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode(lists: pa.Table) -> pa.Table:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            for batch in rebatch(batches, lambda batch: byte_lengths(batch["word"]), _BYTES_AT_ONCE):
-                encodings = tokenizer.value.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-                ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-                yield batch.append_column("packed", _binary(4 * ids.offsets.to_numpy(), ids.values.buffers()[1]))
+            inbox, ids = Inbox(lists), []
+            words = _strings(*inbox.joined("words")).unique()
+            for some in spans(byte_lengths(words), _BYTES_AT_ONCE):
+                encodings = tokenizer.value.encode_batch_fast(words[some].to_pylist(), add_special_tokens=False)
+                ids.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+            return pa.table({"shard": np.full(len(words), inbox.address), "word": words, "ids": pa.concat_arrays(ids)})
 
-        return words.select("word").distinct().mapInArrow(encode, "word string, packed binary")
+        return word_lists.groupBy("to").applyInArrow(encode, "shard long, word string, ids array<int>")
 
     def piece_table(self, spark: SparkSession) -> DataFrame:
         """Each ``token`` id with the bytes that it stands for, its ``piece``."""
@@ -109,16 +114,20 @@ class BytePairCodec:
         integers that training jobs read. A null or empty text has no ids.
         """
         texts = ids_and_texts(documents, id_column, text_column)
-        blocks = stage(_blocks(texts.select("id", self.split(F.col("text")).alias("words")), block_words), "bpe-blocks")
-        words = blocks.select("block", F.posexplode("words").alias("position", "word"))
+        shards = count_shards(texts, _SHARD_BYTES_PER_WORD * block_words)
+        split = texts.select("id", self.split(F.col("text")).alias("words"))
         with Scratch("bpe-words") as scratch:
-            table = scratch.stage(self.word_table(words))
-            placed = stage(words.join(table, "word").select("block", "position", "packed"), "bpe-ids")
-
-        # Spark hands a long run of empty lists to Arrow far quicker than one of null lists.
-        placed = placed.withColumn("ids", F.array().cast("array<long>"))
-        parts = blocks.drop("words").unionByName(placed, allowMissingColumns=True)
-        encoded = parts.groupBy("block").applyInArrow(_assemble, "id long, token_ids array<int>, packed_ids binary")
+            blocks = scratch.stage(_blocks(split, block_words, shards))
+            lists = blocks.selectExpr("'words' AS kind", "block AS sender", "inline(word_lists)")
+            table = scratch.stage(self.word_table(lists))
+            joined = lists.groupBy("to").cogroup(table.groupBy("shard")).applyInArrow(_join_ids, PACKETS)
+            id_lists = stage(joined.drop("amount"), "bpe-ids")
+            scratch.discard(table)
+            own = blocks.selectExpr("block AS to", "'positions' AS kind", "block AS sender", "positions AS data")
+            positions = stage(own, "bpe-positions")
+
+        parts = positions.unionByName(id_lists).repartition(max(positions.count(), 1), "to")
+        encoded = parts.mapInArrow(_assemble_blocks, "id long, token_ids array<int>, packed_ids binary")
         return encoded.withColumnRenamed("id", id_column)
 
     def decode(self, encoded: DataFrame, ids_column: str = "token_ids", text_column: str = "text") -> DataFrame:
@@ -156,42 +165,85 @@ def _encodes_word_by_word(spec: dict) -> bool:
     )
 
 
-def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
-    """Per block: its texts' ``ids``, its distinct ``words``, and the texts as ``positions`` in those."""
-
-    def lengths_of(batch: pa.RecordBatch) -> np.ndarray:
-        return pc.list_value_length(batch["words"]).to_numpy()
+def _blocks(texts: DataFrame, block_words: int, shards: int) -> DataFrame:
+    """Per block: its distinct words in one list per shard, and its texts as ``positions`` among them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, lengths_of, block_words):
-            words = batch["words"].flatten().dictionary_encode()
-            positions, order = by_frequency(words.indices.to_numpy(), len(words.dictionary))
-            yield pa.record_batch(
-                {
-                    "ids": pa.ListArray.from_arrays([0, len(batch)], batch["id"]),
-                    "words": pa.ListArray.from_arrays([0, len(order)], words.dictionary.take(order)),
-                    "positions": [pack(lengths_of(batch), positions)],
-                }
-            )
-
-    blocks = texts.mapInArrow(gather, "ids array<long>, words array<string>, positions binary")
+        return (_block(batch, shards) for batch in rebatch(batches, _word_counts, block_words))
+
+    blocks = texts.mapInArrow(gather, "word_lists array<struct<to long, data binary>>, positions binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.list_value_length(batch["words"]).to_numpy()
+
+
+def _block(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    words = batch["words"].flatten().dictionary_encode()
+    positions, order = by_frequency(words.indices.to_numpy())
+    owners = shard_of(hash_strings(words.dictionary), shards)[order]
+    by_shard, lists = np.argsort(owners, kind="stable"), []
+    for shard, own in stretches(owners[by_shard]):
+        listed = words.dictionary.take(order[by_shard[own]])
+        lengths = byte_lengths(listed)
+        lists.append((shard, pack(lengths, np.frombuffer(listed.buffers()[2], np.uint8, lengths.sum()))))
+
+    ids, lacks_id = batch["id"].fill_null(0).to_numpy(), batch["id"].is_null().to_numpy(zero_copy_only=False)
+    return pa.record_batch(
+        {
+            "word_lists": pa.array([lists], pa.list_(pa.struct({"to": pa.int64(), "data": pa.binary()}))),
+            "positions": [pack(ids, lacks_id, _word_counts(batch), positions, owners)],
+        }
+    )
+
+
+def _strings(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
+    return _binary(offsets_of(lengths), data).cast(pa.string())
+
+
+def _join_ids(word_lists: pa.Table, table: pa.Table) -> pa.Table:
+    """Answer each list of one shard's words with their ids, in the same order."""
+    inbox = Inbox(word_lists)
+    blocks, lists = zip(*((block, _strings(*arrays)) for block, arrays in inbox.each("words")))
+    places = pc.index_in(pa.concat_arrays(lists), table["word"]).to_numpy()
+    all_ids, answers = table["ids"].combine_chunks(), []
+    for block, own in zip(blocks, np.split(places, offsets_of(list(map(len, lists)))[1:-1])):
+        ids = all_ids.take(own)
+        data = pack(ids.value_lengths().to_numpy(), *by_frequency(ids.values.to_numpy()))
+        answers.append(Packet(block, "ids", inbox.address, data))
+    return pa.table(as_batch(answers))
+
+
+def _assemble_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task has about one block. It takes in all its rows before it sends out ten times as many bytes,
+    since a socket that is full in both directions can stall."""
+    if received := list(batches):
+        parts = pa.Table.from_batches(received)
+        for block in parts["to"].unique():
+            yield from _assemble(Inbox(parts.filter(pc.equal(parts["to"], block))))
+
+
+def _assemble(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Put the ids of a block's words at the positions that its texts give."""
-    parts = pa.Table.from_batches(batches)
-    is_word = parts["position"].is_valid()
-    block = parts.filter(pc.invert(is_word))
-    packed = parts.select(["position", "packed"]).filter(is_word).sort_by("position")["packed"].combine_chunks()
-    lengths, positions = unpack(block["positions"][0].as_buffer())
-    starts = offsets_of(lengths)
+    text_ids, lacks_id, lengths, positions, owners = inbox.joined("positions")
+    answers = [
+        pa.ListArray.from_arrays(offsets_of(counts), distinct[codes].astype("<i4"))
+        for _, (counts, codes, distinct) in inbox.each("ids")
+    ]
+    by_shard = pa.chunked_array(answers, pa.list_(pa.int32())).combine_chunks()
+    ids_of_words, starts = by_shard.take(np.argsort(np.argsort(owners, kind="stable"))), offsets_of(lengths)
 
     for span in spans(lengths, _WORDS_AT_ONCE):
-        words = packed.take(positions[starts[span.start] : starts[span.stop]])
-        offsets, data = offsets_of(byte_lengths(words))[offsets_of(lengths[span])], words.buffers()[2]
-        ids = pa.ListArray.from_arrays(offsets // 4, np.frombuffer(data, "<i4", offsets[-1] // 4))
-        yield pa.record_batch({"id": block["ids"][0].values[span], "token_ids": ids, "packed_ids": _binary(offsets, data)})
+        words = ids_of_words.take(positions[starts[span.start] : starts[span.stop]])
+        offsets, ids = words.offsets.to_numpy()[offsets_of(lengths[span])], words.values.to_numpy()
+        yield pa.record_batch(
+            {
+                "id": pa.array(text_ids[span], mask=lacks_id[span]),
+                "token_ids": pa.ListArray.from_arrays(offsets, ids),
+                "packed_ids": _binary(4 * offsets, ids),
+            }
+        )
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,5 +269,6 @@ def _texts(rows: pa.Array, spellings: list[bytearray]) -> pa.RecordBatch:
     return pa.record_batch({"row": rows, "text": texts})
 
 
-def _binary(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])
+def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -5,6 +5,7 @@ everywhere costs one entry per sender, and then sends each shard one row, a pack
 its values in the order of the request and need not repeat the keys.
 """
 
+import io
 import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -60,31 +61,27 @@ class Inbox:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress flat arrays byte plane by byte plane. Unsigned 64-bit keys are best given sorted."""
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = []
+    """Compress flat arrays plane by plane. Small integers and sorted unsigned 64-bit keys pack best."""
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
     for array in arrays:
-        stored = np.diff(array, prepend=np.uint64(0)) if array.dtype == np.uint64 else _narrowed(array)
-        parts.append(compressor.compress(struct.pack(_ARRAY_HEADER, stored.dtype.str.encode(), len(stored))))
-        for plane in np.ascontiguousarray(stored).view(np.uint8).reshape(-1, stored.itemsize).T:
+        parts.append(compressor.compress(struct.pack(_ARRAY_HEADER, array.dtype.str.encode(), len(array))))
+        for plane in _planes(array):
             parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, compressor.flush()])
 
 
 def unpack(data: bytes | pa.Buffer) -> list[np.ndarray]:
     """The arrays given to ``pack``, with signed integers as 64-bit ones."""
-    raw = zstandard.ZstdDecompressor().decompressobj().decompress(data)
-    arrays, place = [], 0
-    while place < len(raw):
-        code, length = struct.unpack_from(_ARRAY_HEADER, raw, place)
+    stream, arrays = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(data)), []
+    while header := stream.read(struct.calcsize(_ARRAY_HEADER)):
+        code, length = struct.unpack(_ARRAY_HEADER, header)
         array = np.empty(length, code.decode())
-        place += struct.calcsize(_ARRAY_HEADER)
+        if array.dtype.kind == "i":
+            arrays.append(_read_integers(stream, length))
+            continue
         for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
-            plane[:] = np.frombuffer(raw, np.uint8, length, place)
-            place += length
-        if array.dtype == np.uint64:
-            array = np.cumsum(array)
-        arrays.append(array.astype(np.int64, copy=False) if array.dtype.kind == "i" else array)
+            plane[:] = np.frombuffer(stream.read(length), np.uint8)
+        arrays.append(np.cumsum(array) if array.dtype == np.uint64 else array)
     return arrays
 
 
@@ -136,8 +133,22 @@ def total(packets: DataFrame, kind: str) -> float:
     return float(of_kind(packets, kind).agg(F.sum(F.col("amount").cast("decimal(38,12)"))).first()[0] or 0)
 
 
-def _narrowed(array: np.ndarray) -> np.ndarray:
-    if array.dtype.kind != "i":
-        return array
-    widest = min(int(array.min(initial=0)), -int(array.max(initial=0)) - 1)
-    return array.astype(np.min_scalar_type(widest), copy=False)
+def _planes(array: np.ndarray) -> Iterator[np.ndarray]:
+    """A signed integer has seven bits in each plane that it needs, and an eighth that says if it goes on."""
+    if array.dtype.kind == "i":
+        rest = array.astype(np.int64, copy=False).view(np.uint64)
+        while len(rest):
+            goes_on = rest > 0x7F
+            yield rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+            rest = rest.take(np.flatnonzero(goes_on)) >> np.uint64(7)
+    else:
+        stored = np.diff(array, prepend=np.uint64(0)) if array.dtype == np.uint64 else np.ascontiguousarray(array)
+        yield from stored.view(np.uint8).reshape(-1, array.itemsize).T
+
+
+def _read_integers(stream: io.BytesIO, length: int) -> np.ndarray:
+    plane = np.frombuffer(stream.read(length), np.uint8)
+    values, longer = (plane & 0x7F).astype(np.int64), np.flatnonzero(plane > 0x7F)
+    if len(longer):
+        values[longer] |= _read_integers(stream, len(longer)) << 7
+    return values

@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot touch them."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.runtime import new_folder
 from loanloom.sources.files import Location
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # A written table replaces its lineage, so the shuffle files behind it can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks regroup their rows anyway, and each batch is held several times outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # One row can hold megabytes, so the writer looks at its buffers from the first row on.
 _PARQUET_OPTIONS = {
@@ -17,6 +24,10 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_lock = threading.Lock()
+_writes_under_way: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, and return that table."""
@@ -51,18 +62,27 @@ class Scratch:
 
 
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
-    with _freeing_shuffles(folder.spark):
+    with _write_settings(folder.spark):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """A written table replaces its lineage, so the shuffle files behind it can go at once."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """The session gets its own settings back when the last of its concurrent writes ends."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    with _lock:
+        _own_settings.setdefault(spark, {name: spark.conf.get(name) for name in _WHILE_WRITING})
+        _writes_under_way[spark] += 1
+        apply(_WHILE_WRITING)
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            _writes_under_way[spark] -= 1
+            if not _writes_under_way[spark]:
+                apply(_own_settings.pop(spark))

@@ -54,11 +54,13 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
-def by_frequency(codes: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes renumbered from the commonest up, which compress well, and the old code of each new one."""
-    order = np.argsort(-np.bincount(codes, minlength=distinct), kind="stable")
-    renumbered = np.empty(distinct, np.int32)
-    renumbered[order] = np.arange(distinct)
+def by_frequency(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes renumbered from the commonest up, which pack well, and the old code of each new one."""
+    counts = np.bincount(codes)
+    used = np.flatnonzero(counts)
+    order = used[np.argsort(-counts[used], kind="stable")]
+    renumbered = np.empty(len(counts), np.int32)
+    renumbered[order] = np.arange(len(order))
     return renumbered[codes], order
 
 
@@ -78,7 +80,7 @@ def word_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, block_bytes):
             words = Words.of(batch["text"])
-            codes, order = by_frequency(words.codes, len(words.keys))
+            codes, order = by_frequency(words.codes)
             ids = pa.ListArray.from_arrays([0, len(batch)], batch["id"])
             yield pa.record_batch({"ids": ids, "words": [pack(words.lengths, codes, words.keys[order])]})
 
