@@ -105,8 +105,8 @@ def candidates_per_point(count: int, reach) -> float:
 
 def test_the_approximate_search_s_candidates_per_point_stay_level_as_the_data_grows():
     small, large = (candidates_per_point(count, APPROXIMATE) for count in (4_096, 8 * 4_096))
-    assert large == pytest.approx(small, rel=0.05)
-    assert candidates_per_point(8 * 4_096, EXACT) > 30 * large
+    assert large == pytest.approx(small, rel=0.05) and large <= 32 * APPROXIMATE.cells < 4_096 / 2
+    assert candidates_per_point(8 * 4_096, EXACT) == 8 * 4_096
 
 
 def test_cells_that_are_cut_again_in_tasks_stay_even_and_the_search_exact(spark, monkeypatch):
