@@ -22,12 +22,13 @@ class Nodes(NamedTuple):
     copies: np.ndarray
 
 
-def merge_copies(rows: DataFrame) -> DataFrame:
+def merge_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace ``digest`` by the ``node`` that stands for all its ``copies``. A null digest has no copies."""
     comparable = rows.where("digest IS NOT NULL")
-    nodes = comparable.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    alone = rows.where("digest IS NULL").selectExpr("*", "id AS node", "1L AS copies")
-    return lookup_join(comparable, nodes, "digest").unionByName(alone).drop("digest")
+    groups = comparable.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    marked = lookup_join(comparable, scratch.stage(groups.where("copies > 1")), "digest")
+    merged = marked.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).drop("digest")
+    return scratch.stage(merged.withColumn("node", F.coalesce("node", "id")).fillna(1, ["copies"]))
 
 
 def tile_links(left: Nodes, right: Nodes, linked: np.ndarray) -> Iterator[tuple[int, int, int]]:

@@ -90,7 +90,7 @@ def near_duplicate_vectors(
 
     with Scratch("vector-dedup-work") as scratch:
         rows = scratch.stage(rows.withColumn("digest", content))
-        members = scratch.stage(merge_copies(rows.select("id", "digest")))
+        members = merge_copies(rows.select("id", "digest"), scratch)
         hashes = StableHashes.for_search(min_cosine, miss_rate, rows.count(), seed)
         distinct = rows.where(is_comparable).drop("digest").join(members.where("id = node").drop("node"), "id")
         nodes = scratch.stage(distinct.withColumn("buckets", F.arrow_udf(hashes.buckets, "array<long>")("vector")))

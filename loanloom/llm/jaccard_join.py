@@ -76,7 +76,7 @@ def jaccard_join(
 
     with Scratch("jaccard-work") as scratch:
         sets = _shingle_sets(texts, join, block_bytes, scratch)
-        members = scratch.stage(merge_copies(sets.select("id", "n_shingles", "digest")))
+        members = merge_copies(sets.select("id", "n_shingles", "digest"), scratch)
         matrix = scratch.stage(_matrix(sets, members, group_size))
         links = scratch.stage(_tiles(matrix, join.threshold).mapInArrow(join.compare, TILE_LINKS))
         result = stage(assign_components(members, links, scratch), "jaccard-join")
