@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.functions.frames import union_all
+from loanloom.llm.staging import Scratch
 
 _ARROW_SCHEMA = pa.schema(
     {"to": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "data": pa.binary(), "amount": pa.float64()}
@@ -128,9 +129,11 @@ def deliver(handle: Callable[[Inbox], Iterable[Packet]], *packets: DataFrame) ->
     return union_all(packets).groupBy("to").applyInArrow(answer, PACKETS)
 
 
-def total(packets: DataFrame, kind: str) -> float:
-    """The sum of the amounts, added as decimals so that their order cannot matter."""
-    return float(of_kind(packets, kind).agg(F.sum(F.col("amount").cast("decimal(38,12)"))).first()[0] or 0)
+def stage_with_totals(scratch: Scratch, packets: DataFrame, *kinds: str) -> tuple:
+    """The staged packets, then each kind's total. Amounts are added as decimals, so order cannot matter."""
+    seen = Observation()
+    sums = (F.sum(F.when(F.col("kind") == kind, F.col("amount").cast("decimal(38,12)"))).alias(kind) for kind in kinds)
+    return scratch.stage(packets.observe(seen, *sums)), *(float(seen.get.get(kind) or 0) for kind in kinds)
 
 
 def _planes(array: np.ndarray) -> Iterator[np.ndarray]:

@@ -33,8 +33,8 @@ from loanloom.llm.packets import (
     of_kind,
     pack,
     shard_of,
+    stage_with_totals,
     stretches,
-    total,
 )
 from loanloom.llm.rows import column, ids_and_texts
 from loanloom.llm.seating import Restaurants
@@ -120,15 +120,16 @@ def fit_language_model(
 
     with Scratch("seating") as scratch:
         occurrences = texts.mapInArrow(partial(_count_pairs, shards, block_bytes), PACKETS)
-        counted = scratch.stage(deliver(partial(_merge_pairs, shards), occurrences))
-        vocabulary = scratch.stage(deliver(_merge_words, of_kind(counted, "word counts")))
-        tokens, distinct = int(total(counted, "tokens")), int(total(vocabulary, "words"))
+        merged = deliver(partial(_merge_pairs, shards), occurrences)
+        counted, tokens, single_pairs = stage_with_totals(scratch, merged, "tokens", "single pairs")
+        merged = deliver(_merge_words, of_kind(counted, "word counts"))
+        vocabulary, distinct = stage_with_totals(scratch, merged, "words")
 
-        sampler = _Sampler(contexts, root, shards, distinct, seed)
-        pairs, words, seatings = sampler.run(counted, vocabulary, burn_in, samples, scratch)
+        sampler = _Sampler(contexts, root, shards, int(distinct), int(single_pairs), seed)
+        pairs, words, seatings = _run_sweeps(sampler, counted, vocabulary, burn_in, samples, scratch)
         parts = [of_kind(counted, "single pairs"), of_kind(pairs, "repeated pairs"), of_kind(words, "words")]
         table = stage(union_all(parts), "language-model")
-    return LanguageModel(table, _Predictor(contexts, root, shards, distinct, tokens, seatings), block_bytes)
+    return LanguageModel(table, _Predictor(contexts, root, shards, int(distinct), int(tokens), seatings), block_bytes)
 
 
 def _pairs_of(words: Words) -> tuple[_Pairs, np.ndarray]:
@@ -175,47 +176,49 @@ def _merge_words(inbox: Inbox) -> Iterator[Packet]:
     yield Packet(inbox.address, "words", inbox.address, data, amount=len(keys))
 
 
+def _run_sweeps(
+    sampler: "_Sampler", pairs: DataFrame, words: DataFrame, burn_in: int, samples: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, list[RootSeating]]:
+    """A sweep reseats the contexts given the root's distribution, reseats the root, and redraws that."""
+    random = np.random.default_rng(sampler.seed)
+    appetite = sampler.root.draw_appetite(sampler.distinct, random)
+    weights, weight_sum, seatings, spent = pairs.limit(0), None, [], []
+
+    for sweep in range(burn_in + samples):
+        is_kept = sweep >= burn_in
+        repeated = of_kind(pairs, "repeated pairs")
+        step = deliver(partial(sampler.seat_contexts, sweep, is_kept, weight_sum), repeated, weights)
+        pairs, repeated_tables = stage_with_totals(scratch, step, "repeated pairs")
+        tables, customers = of_kind(pairs, "tables"), sampler.single_pairs + int(repeated_tables)
+
+        if weight_sum:
+            appetite = sampler.root.rescale_appetite(appetite, weight_sum, customers, random)
+        step = deliver(partial(sampler.seat_root, sweep, is_kept, appetite), of_kind(words, "words"), tables)
+        words, root_tables = stage_with_totals(scratch, step, "root tables")
+        scratch.discard(*spent)
+        if is_kept:
+            seatings.append(RootSeating(customers, int(root_tables)))
+
+        if len(seatings) < samples:
+            appetite = sampler.root.draw_appetite(root_tables, random)
+            step = deliver(partial(sampler.draw_weights, sweep, appetite), of_kind(words, "words"), tables)
+            weights, weight_sum = stage_with_totals(scratch, step, "weight sum")
+            (unknown,) = sampler.root.draw_dish_weights(np.zeros(1), np.zeros(1), sampler.demand(appetite), random)
+            weight_sum, spent = weight_sum + unknown, [pairs, words, weights]
+    return pairs, words, seatings
+
+
 @dataclass(frozen=True)
 class _Sampler:
-    """A sweep reseats the contexts given the root's distribution, reseats the root, and redraws that."""
+    """What one shard does in each step of a sweep. Its random numbers depend on nothing but those three."""
 
     contexts: Restaurants
     root: Restaurants
     shards: int
     distinct: int
+    single_pairs: int
     seed: int
 
-    def run(
-        self, pairs: DataFrame, words: DataFrame, burn_in: int, samples: int, scratch: Scratch
-    ) -> tuple[DataFrame, DataFrame, list[RootSeating]]:
-        random = np.random.default_rng(self.seed)
-        appetite = self.root.draw_appetite(self.distinct, random)
-        single_tables = total(pairs, "single pairs")
-        weights, weight_sum, seatings, spent = pairs.limit(0), None, [], []
-
-        for sweep in range(burn_in + samples):
-            is_kept = sweep >= burn_in
-            step = partial(self.seat_contexts, sweep, is_kept, weight_sum)
-            pairs = scratch.stage(deliver(step, of_kind(pairs, "repeated pairs"), weights))
-            tables, customers = of_kind(pairs, "tables"), int(single_tables + total(pairs, "repeated pairs"))
-            if weight_sum:
-                appetite = self.root.rescale_appetite(appetite, weight_sum, customers, random)
-            step = partial(self.seat_root, sweep, is_kept, appetite)
-            words = scratch.stage(deliver(step, of_kind(words, "words"), tables))
-            scratch.discard(*spent)
-
-            root_tables = int(total(words, "root tables"))
-            if is_kept:
-                seatings.append(RootSeating(customers, root_tables))
-            if len(seatings) < samples:
-                appetite = self.root.draw_appetite(root_tables, random)
-                step = partial(self.draw_weights, sweep, appetite)
-                weights = scratch.stage(deliver(step, of_kind(words, "words"), tables))
-                unknown = self.root.draw_dish_weights(np.zeros(1), np.zeros(1), self._demand(appetite), random)
-                weight_sum = total(weights, "weight sum") + unknown[0]
-                spent = [pairs, words, weights]
-        return pairs, words, seatings
-
     def seat_contexts(self, sweep: int, is_kept: bool, weight_sum: float | None, inbox: Inbox) -> Iterator[Packet]:
         """The chain starts from the power law that the prior expects of tables."""
         shard = inbox.address
@@ -239,7 +242,7 @@ class _Sampler:
         places = np.searchsorted(keys, sent)
         own_tables = single_as_context + sums_by(places, as_context, len(keys))
         customers = single_as_dish + sums_by(places, as_dish, len(keys))
-        demand = np.full(len(keys), self._demand(appetite))
+        demand = np.full(len(keys), self.demand(appetite))
         tables = self.root.draw_tables(customers, demand, self._random(sweep, 1, shard))
 
         # The first three are those of the last sweep of the burn-in.
@@ -252,12 +255,12 @@ class _Sampler:
         shard, random = inbox.address, self._random(sweep, 2, inbox.address)
         keys, *_, own_tables, customers, tables = inbox.joined("words")
         appetites = self.contexts.draw_appetite(own_tables, random).astype(np.float32)
-        weights = self.root.draw_dish_weights(customers, tables, self._demand(appetite), random).astype(np.float32)
+        weights = self.root.draw_dish_weights(customers, tables, self.demand(appetite), random).astype(np.float32)
         yield Packet(shard, "weight sum", shard, amount=weights.sum(dtype=float))
         for sender, (wanted, *_) in inbox.each("tables"):
             yield Packet(sender, "weights", shard, pack(*look_up(keys, [appetites, weights], wanted)))
 
-    def _demand(self, appetite: float) -> float:
+    def demand(self, appetite: float) -> float:
         return appetite / (self.distinct + 1)
 
     def _random(self, sweep: int, step: int, shard: int) -> np.random.Generator:
