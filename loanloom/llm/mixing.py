@@ -52,18 +52,22 @@ class Mixture:
     """
 
     leaves: DataFrame
+    # The input's ``columns`` go by their places here, so that none clashes and Spark can prune each.
     uses: DataFrame
+    columns: list[str]
 
     @property
     def documents(self) -> DataFrame:
-        added = ["epoch", "token_offset", "n_tokens", "taken_tokens"]
-        own = [name for name in self.uses.schema["row"].dataType.names if name.lower() not in added]
-        return self.uses.select(*(F.col("row")[name].alias(name) for name in own), *added)
+        return self._select("epoch", "token_offset", "n_tokens", "taken_tokens")
 
     @property
     def rows(self) -> DataFrame:
         """The input's rows as they are, each as often as it is used."""
-        return self.uses.select("row.*")
+        return self._select()
+
+    def _select(self, *added: str) -> DataFrame:
+        own = ((place, name) for place, name in enumerate(self.columns) if name.lower() not in added)
+        return self.uses.select(*(F.col(f"column_{place}").alias(name) for place, name in own), *added)
 
 
 def mix(
@@ -87,13 +91,13 @@ def mix(
         raise ValueError("A mixture needs a level, an epoch and a budget that is not negative.")
     text = column(text_column).cast("string")
     rows = documents.select(
-        F.struct("*").alias("row"),
+        *(column(name).alias(f"column_{place}") for place, name in enumerate(documents.columns)),
         F.to_json(F.array(*(level.name() for level in levels))).alias("leaf"),
         F.xxhash64(column(id_column), text).alias("key"),
         F.coalesce(count_words(text) if tokens is None else tokens.cast("long"), F.lit(0)).alias("n_tokens"),
     )
     with Scratch("mixture-work") as scratch:
-        sizes = scratch.stage(rows.drop("row")).where("n_tokens > 0")
+        sizes = scratch.stage(rows.select("leaf", "key", "n_tokens")).where("n_tokens > 0")
         supply = sizes.groupBy("leaf").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
         leaves = stage(_with_budgets(scratch.stage(supply), levels, total_tokens, max_epochs), "mixture-leaves")
         slices = stage(_slice_offsets(_readings(sizes, leaves, seed)), "mixture-slices")
@@ -102,9 +106,9 @@ def mix(
     offset = F.col("slice_offset") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
     placed = _readings(rows, leaves, seed).join(slices, "slice").withColumn("token_offset", offset)
     uses = placed.where("token_offset < budget").selectExpr(
-        "row", "epoch", "token_offset", "n_tokens", "least(n_tokens, budget - token_offset) AS taken_tokens"
+        "*", "least(n_tokens, budget - token_offset) AS taken_tokens"
     )
-    return Mixture(leaves.select("path", "documents", "tokens", "budget"), uses)
+    return Mixture(leaves.select("path", "documents", "tokens", "budget"), uses, documents.columns)
 
 
 def _with_budgets(supply: DataFrame, levels: Sequence[Level], total_tokens: int | None, max_epochs: int) -> DataFrame:
