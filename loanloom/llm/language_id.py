@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import byte_lengths, spans
@@ -40,10 +40,11 @@ class LanguageIdentifier:
         languages, automata = self.languages, self.automata
 
         def identify(texts: pa.Array) -> pa.Array:
-            parts = [_identify(texts[span], languages, automata.value) for span in spans(byte_lengths(texts), _BYTES_AT_ONCE)]
-            return pa.concat_arrays(parts)
+            parts = (texts[span] for span in spans(byte_lengths(texts), _BYTES_AT_ONCE))
+            return pa.concat_arrays([_identify(part, languages, automata.value) for part in parts])
 
-        return F.arrow_udf(identify, "lang_pred string, score double, bits_per_byte double")(text.cast("string"))
+        prediction = F.arrow_udf(identify, "lang_pred string, score double, bits_per_byte double")
+        return prediction(F.make_valid_utf8(text.cast("string")))
 
 
 def fit_language_identifier(
@@ -64,14 +65,14 @@ def fit_language_identifier(
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64(F.lit(seed), "text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))
-    candidates = rows.select("language", draw.alias("draw"), F.substring("text", start.cast("int"), passage_chars).alias("passage"))
-    # Spark applies the limit inside every task first, so no language's rows meet in one place.
-    rank = F.dense_rank().over(Window.partitionBy("language").orderBy("draw", "passage"))
-    sample = candidates.withColumn("rank", rank).where(F.col("rank") <= passages)
+    passage = F.struct(draw.alias("draw"), F.substring("text", start.cast("int"), passage_chars).alias("text"))
+    # Texts compete for a language's places, each for one, so no language's rows meet in one task.
+    place = F.pmod(F.xxhash64(draw), F.lit(passages))
+    sample = rows.groupBy("language", place).agg(F.min(passage)["text"])
 
     by_language: dict[str, list[str]] = {}
-    for language, _, passage in sorted(sample.select("language", "rank", "passage").distinct().collect()):
-        by_language.setdefault(language, []).append(passage)
+    for language, _, text in sorted(sample.collect()):
+        by_language.setdefault(language, []).append(text)
     # As plain tuples, they can be read on executors that do not have this package.
     automata = [tuple(PhraseAutomaton.of(" ".join(own))) for own in by_language.values()]
     return LanguageIdentifier(list(by_language), labelled.sparkSession.sparkContext.broadcast(automata))
@@ -83,9 +84,9 @@ def _identify(texts: pa.Array, languages: list[str], automata: list[tuple]) -> p
     # A phrase is a place in the labelled text, or else one of 256 bytes.
     phrase_bits = np.log2([length + 256 for *_, length in automata])
     costs = count_phrases(texts, automata) * phrase_bits if languages else np.zeros((len(texts), 1))
-    least = costs.min(axis=1)
+    least, winners = costs.min(axis=1), np.where(is_known, costs.argmin(axis=1), len(languages))
     fields = {
-        "lang_pred": pa.array([*languages, UNDETERMINED]).take(np.where(is_known, costs.argmin(axis=1), len(languages))),
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(winners),
         "score": pa.array(is_known / np.exp2(least[:, None] - costs).sum(axis=1)),
         "bits_per_byte": pa.array(least / np.maximum(byte_lengths(texts), 1), mask=~is_known),
     }
