@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.arrays import records
-from loanloom.llm.rows import column
+from loanloom.llm.rows import bounded_sample, column
 from loanloom.llm.staging import Scratch
 from loanloom.llm.warc_records import (
     DICTIONARY_MAGIC,
@@ -136,7 +136,7 @@ def _name_as_archives(folder: Location) -> None:
 def _train_dictionary(rows: DataFrame) -> bytes | None:
     """None if there is too little to learn from; the format then lets an archive go without one."""
     beginnings = rows.withColumn("payload", F.substring("payload", 1, _SAMPLE_PAGE_BYTES))
-    sample = beginnings.orderBy(F.xxhash64("id")).limit(_SAMPLE_PAGES).collect()
+    sample = bounded_sample(beginnings, F.xxhash64("id", "url"), _SAMPLE_PAGES, rows.count()).collect()
     examples = [_record({**row.asDict(), "response_id": None}, "2000-01-01T00:00:00Z") for row in sample]
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=512, d=8).as_bytes()
