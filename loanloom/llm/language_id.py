@@ -21,6 +21,8 @@ from loanloom.llm.rows import column
 UNDETERMINED = "und"
 
 _BYTES_AT_ONCE = 4 * 2**20
+# What spelling a text out costs besides its bytes: about two phrases, so that one rare word is not foreign.
+_SPELLING_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,9 @@ class LanguageIdentifier:
         """A struct of ``lang_pred``, ``score`` and ``bits_per_byte``, from the whole text.
 
         The score is the language's probability if a text that costs b bits has the likelihood 2^-b.
-        Of equally cheap languages the first wins. A text that is null or has no letter is ``und`` with
-        the score 0, and so is every text if no language was learned.
+        Spelling the text out byte by byte competes too, so one in a script that was not learned scores
+        near 0. Of equally cheap languages the first wins. A text that is null or has no letter is ``und``
+        with the score 0, and so is every text if no language was learned.
         """
         languages, automata = self.languages, self.automata
 
@@ -54,11 +57,13 @@ def fit_language_identifier(
     passages: int = 256,
     passage_chars: int = 256,
     seed: int = 42,
+    max_languages: int = 256,
 ) -> LanguageIdentifier:
     """Learn each language from a bounded sample: up to ``passages`` texts, ``passage_chars`` of each.
 
     Texts and the places of their passages are picked by a hash of the text. Rows without a language
-    or without a letter teach nothing.
+    or without a letter teach nothing. Every language's automaton is broadcast, so more than
+    ``max_languages`` are refused rather than cut.
     """
     rows = labelled.select(
         column(language_column).cast("string").alias("language"), column(text_column).cast("string").alias("text")
@@ -71,8 +76,10 @@ def fit_language_identifier(
     sample = rows.groupBy("language", place).agg(F.min(passage)["text"])
 
     by_language: dict[str, list[str]] = {}
-    for language, _, text in sorted(sample.collect()):
+    for language, _, text in sorted(sample.take(max_languages * passages + 1)):
         by_language.setdefault(language, []).append(text)
+    if len(by_language) > max_languages:
+        raise ValueError(f"{language_column} names more than {max_languages} languages.")
     # As plain tuples, they can be read on executors that do not have this package.
     automata = [tuple(PhraseAutomaton.of(" ".join(own))) for own in by_language.values()]
     return LanguageIdentifier(list(by_language), labelled.sparkSession.sparkContext.broadcast(automata))
@@ -85,9 +92,11 @@ def _identify(texts: pa.Array, languages: list[str], automata: list[tuple]) -> p
     phrase_bits = np.log2([length + 256 for *_, length in automata])
     costs = count_phrases(texts, automata) * phrase_bits if languages else np.zeros((len(texts), 1))
     least, winners = costs.min(axis=1), np.where(is_known, costs.argmin(axis=1), len(languages))
+    spelled_out = 8.0 * byte_lengths(texts) + _SPELLING_BITS
+    evidence = np.logaddexp2.reduce(least[:, None] - np.column_stack([costs, spelled_out]), axis=1)
     fields = {
         "lang_pred": pa.array([*languages, UNDETERMINED]).take(winners),
-        "score": pa.array(is_known / np.exp2(least[:, None] - costs).sum(axis=1)),
+        "score": pa.array(is_known * np.exp2(-evidence)),
         "bits_per_byte": pa.array(least / np.maximum(byte_lengths(texts), 1), mask=~is_known),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -119,3 +119,19 @@ def test_all_tied_voters_vote_and_without_voters_the_score_is_a_half(spark):
     for given_labels, expected in ((labels, 0.25), (labels.limit(0), 0.5)):
         score = fit_quality_classifier(copies, given_labels, neighbours=3).score
         assert_rows(zip(applied(spark, score, ["same words", None])), [(expected,), (0.0,)])
+
+
+def test_a_script_that_was_not_learned_scores_near_zero_but_one_known_word_does_not(spark):
+    chance = random.Random(3)
+    labelled = [*((prose(chance, 40), "aa") for _ in range(40)), (prose(chance, 40, "bu gy wo"), "bb")]
+    identifier = fit_language_identifier(documents(spark, labelled, "text string, lang string"))
+    found = applied(spark, identifier.predict, ["слово за словом " * 20, "日本語の文章" * 20, "kalo", prose(chance, 30)])
+    assert [each["score"] for each in found] == pytest.approx([0, 0, 1, 1], abs=1e-3)
+
+
+def test_more_languages_than_may_be_broadcast_are_refused(spark):
+    chance = random.Random(4)
+    labelled = documents(spark, [(prose(chance, 9), f"l{key % 3}") for key in range(90)], "text string, lang string")
+    assert fit_language_identifier(labelled, passages=2, max_languages=3).languages == ["l0", "l1", "l2"]
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        fit_language_identifier(labelled, passages=2, max_languages=2)
