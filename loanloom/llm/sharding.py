@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.rows import column
@@ -97,6 +97,25 @@ def row_number_at(shard: Column, slot: Column, shards: int, count: int, seed: in
     return Permutation(count, seed).backward(slot.cast("long") * shards + shard)
 
 
+def write_shards(sharded: DataFrame, folder: str, file_rows: int = 100_000) -> None:
+    """Write a result of ``shard_rows`` to a new ``folder``, as Parquet files in the order of their slots.
+
+    Each stretch of ``file_rows`` slots is one file, under ``shard=<shard>/first_slot=<slot>``, so even a
+    few shards are written by many tasks. A column ``first_slot`` is refused. No rows give no files.
+    """
+    if file_rows < 1 or "first_slot" in map(str.lower, sharded.columns):
+        raise ValueError("A file must hold at least one row, and no column may be named first_slot.")
+    file = ["shard", "first_slot"]
+    filed = sharded.withColumn("first_slot", F.col("slot") - F.col("slot") % file_rows)
+    filed.repartition(*file).sortWithinPartitions(*file, "slot").write.partitionBy(*file).parquet(folder)
+
+
+def read_shard(spark: SparkSession, folder: str, shard: int, from_slot: int = 0) -> DataFrame:
+    """What is left of a written shard from ``from_slot`` on, in order. No other shard's rows are read."""
+    rest = spark.read.parquet(folder).where((F.col("shard") == shard) & (F.col("slot") >= from_slot))
+    return rest.drop("first_slot").orderBy("slot")
+
+
 def _numbered(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
     """Sort in ranges, and add to each row's place in its range the sizes of the ranges before."""
     order = F.struct(*map(column, order_by), F.xxhash64(F.to_json(F.struct("*"))))

@@ -2,10 +2,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.llm.sharding import Permutation, row_number_at, shard_rows
+from loanloom.llm.sharding import Permutation, read_shard, row_number_at, shard_rows, write_shards
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -43,5 +44,21 @@ def test_shards_are_even_gapless_computable_and_the_same_in_any_row_order(spark,
     assert_rows(shard_rows(reordered, 16, ["doc_id"]), [row[:-1] for row in found])
 
 
-def test_an_empty_table_has_empty_shards(spark):
-    assert_rows(shard_rows(documents(spark, []), 4, ["doc_id"]), [])
+def test_shard_files_hold_consecutive_slots_and_a_reader_can_resume(spark, tmp_path):
+    rows = [(key, f"text {key}") for key in range(91)] + [(None, text) for text in ODD_TEXTS]
+    sharded, folder = shard_rows(documents(spark, rows), 3, ["doc_id"]), tmp_path / "shards"
+    write_shards(sharded, str(folder), file_rows=10)
+
+    files = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in folder.glob("shard=0/*/*.parquet")]
+    assert sorted(files) == [list(range(34))[start : start + 10] for start in range(0, 34, 10)]
+    rest = sorted((row for row in sharded.collect() if row.shard == 1 and row.slot >= 17), key=lambda row: row.slot)
+    assert [row.asDict() for row in read_shard(spark, str(folder), 1, 17).collect()] == [row.asDict() for row in rest]
+    with pytest.raises(ValueError, match="first_slot"):
+        write_shards(sharded.withColumn("First_Slot", F.lit(0)), str(tmp_path / "refused"))
+
+
+def test_an_empty_table_has_empty_shards(spark, tmp_path):
+    sharded = shard_rows(documents(spark, []), 4, ["doc_id"])
+    assert_rows(sharded, [])
+    write_shards(sharded, str(tmp_path / "shards"))
+    assert not list(tmp_path.rglob("*.parquet"))
