@@ -110,7 +110,7 @@ def read_warc(
 
     A row has the ``archive``, the ``offset`` and ``frame_bytes`` of its frame, ``record_type``,
     ``record_id``, ``url``, all ``fields`` and ``http_headers`` by lower-case name, and the ``payload``.
-    Version, required fields, lengths, checksums and block digests are validated. A fault fails the job
+    Version, required fields, lengths, checksums and digests are validated. A fault fails the job
     with its file and offset, or unless ``strict`` gives a row with an ``error``; reading then goes on
     with the next frame, if that can be found. An empty file has no records.
 

@@ -61,12 +61,15 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     block = rest.removesuffix(_BLANK_LINE)
     if len(block) == len(rest) or fields["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise WarcError(f"the frame does not hold exactly {fields['content-length']} bytes of content and a blank line")
-    _verify(fields.get("warc-block-digest", ""), block)
+    _verify(fields.get("warc-block-digest", ""), block, "content")
 
     if not fields.get("content-type", "").startswith("application/http"):
         return fields, {}, block
     message, _, payload = block.partition(_BLANK_LINE)
-    return fields, _parse_fields(message.partition(b"\r\n")[2], is_strict=False), payload
+    http_headers = _parse_fields(message.partition(b"\r\n")[2], is_strict=False)
+    if _holds_plain_payload(fields, http_headers):
+        _verify(fields.get("warc-payload-digest", ""), payload, "payload")
+    return fields, http_headers, payload
 
 
 class FrameReader:
@@ -147,10 +150,16 @@ def _parse_fields(head: bytes, is_strict: bool) -> dict[str, str]:
     return fields
 
 
-def _verify(labelled: str, block: bytes) -> None:
+def _holds_plain_payload(fields: dict[str, str], http_headers: dict[str, str]) -> bool:
+    """Otherwise the payload digest is of bytes that lie in other records, were cut off, or come in chunks."""
+    is_whole = fields.keys().isdisjoint(("warc-truncated", "warc-segment-number"))
+    return fields["warc-type"] == "response" and is_whole and "transfer-encoding" not in http_headers
+
+
+def _verify(labelled: str, data: bytes, part: str) -> None:
     """Digests are written in base 32 or in hexadecimal. One of another algorithm is taken on trust."""
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, block).digest()
+        digest = hashlib.new(algorithm, data).digest()
         if value.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
-            raise WarcError("the content does not match its digest")
+            raise WarcError(f"the {part} does not match its digest")
