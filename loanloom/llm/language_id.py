@@ -49,6 +49,13 @@ class LanguageIdentifier:
         prediction = F.arrow_udf(identify, "lang_pred string, score double, bits_per_byte double")
         return prediction(F.make_valid_utf8(text.cast("string")))
 
+    def recognises(self, text: Column) -> Column:
+        """Whether the score reaches an even share among the languages and spelling out.
+
+        Every text does that some language makes cheaper than its spelling, however close the others come.
+        """
+        return self.predict(text)["score"] >= 1 / (len(self.languages) + 1)
+
 
 def fit_language_identifier(
     labelled: DataFrame,

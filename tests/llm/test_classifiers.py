@@ -125,7 +125,8 @@ def test_a_script_that_was_not_learned_scores_near_zero_but_one_known_word_does_
     chance = random.Random(3)
     labelled = [*((prose(chance, 40), "aa") for _ in range(40)), (prose(chance, 40, "bu gy wo"), "bb")]
     identifier = fit_language_identifier(documents(spark, labelled, "text string, lang string"))
-    found = applied(spark, identifier.predict, ["слово за словом " * 20, "日本語の文章" * 20, "kalo", prose(chance, 30)])
+    texts = ["слово за словом " * 20, "日本語の文章" * 20, "kalo", prose(chance, 30)]
+    found = applied(spark, identifier.predict, texts)
     assert [each["score"] for each in found] == pytest.approx([0, 0, 1, 1], abs=1e-3)
 
 
