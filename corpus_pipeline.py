@@ -14,13 +14,10 @@ from loanloom.llm.rows import one_row_per_id
 from loanloom.llm.staging import Scratch, stage
 from loanloom.operators.joins import rows_with_keys
 
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no learned language better than the rest together."""
-    prediction = queries.language_identifier(spark, sf_dir).predict(F.col("text"))
-    return docs.where(prediction["score"] >= MIN_LANGUAGE_SCORE)
+    """Drop texts that are null, have no letter, or fit no learned language. One that fits several stays."""
+    return docs.where(queries.language_identifier(spark, sf_dir).recognises(F.col("text")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
