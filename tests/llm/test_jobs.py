@@ -148,6 +148,12 @@ def test_the_pipeline_encodes_a_mixture_without_junk_or_copies(result_of, corpus
     assert len(set(components)) == len(uses)
 
 
+def test_the_language_stage_keeps_ambiguous_texts_and_drops_unlearned_scripts(spark, data_dir):
+    # The texts are made up for the test.
+    texts = documents(spark, enumerate(["A.", "De.", "This.", "слово за словом " * 20, "日本語の文章" * 20]))
+    assert_rows(corpus_pipeline.keep_known_languages(spark, texts, data_dir).select("doc_id"), zip(range(3)))
+
+
 @pytest.fixture(scope="module")
 def stage_results(spark, data_dir, corpus, quality):
     """The columns and the ids that each stage returns for some odd rows, and for none."""
