@@ -128,7 +128,8 @@ def prepare(workspace: Location, seed: int = SEED) -> PreparedData:
         lambda: Preparation.fit(matrix),
         lambda: get_or_create_split(matrix.rows, key, label, workspace / "split", seed),
     )
-    encoded = preparation.encode(matrix.rows, keep=[key, label]).join(split.assignments, key)
+    # Spark takes a list for a single value, so it underrates the encoded rows even more than the split.
+    encoded = preparation.encode(matrix.rows, keep=[key, label]).join(split.assignments.hint("merge"), key)
     sets = StoredTable(new_folder(workspace.spark, "prepared-sets"))
     rows = sets.replace(encoded, partition_by=["split", label]).selectExpr(*map(quote, encoded.columns))
 
