@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.functions.expressions import exprs
-from loanloom.operators.joins import are_few
+from loanloom.operators.joins import are_few, shuffled_unless_tiny
 from loanloom.operators.metrics import evaluate
 from loanloom.plans.evaluation import labelled_cases
 from loanloom.plans.history import ROLLUPS, History
@@ -88,7 +88,7 @@ def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = load_new_applications(spark, data_dir, layout)
     backfill(applications, workspace, lambda stream: score_arrivals(stream, model, features, scores))
     at_once = RiskModel.load(model).score(applications, read_history_features(features))
-    streamed = StoredTable(scores).read().select(APPLICANT, "score")
+    streamed = shuffled_unless_tiny(StoredTable(scores).read().select(APPLICANT, "score"))
     return streamed.join(at_once.selectExpr(APPLICANT, "score AS batch_score"), APPLICANT)
 
 
