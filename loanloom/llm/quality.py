@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import byte_lengths, chain_hashes, owners_of, spans
 from loanloom.llm.rows import bounded_sample, column, ids_and_texts
-from loanloom.llm.vectors import as_matrix, unit_rows
+from loanloom.llm.vectors import unit_rows
 from loanloom.llm.words import hash_strings, split_words, text_blocks
 
 _WORD_TERMS, _SHAPE_TERMS, _SIZE_TERMS = 509, 251, 12
@@ -87,13 +87,27 @@ def fit_quality_classifier(
             described = batch.drop_columns("text").append_column("terms", pa.array(list(terms)))
             yield described.filter(terms.any(axis=1))
 
-    described = sample.mapInArrow(describe, "id long, label double, terms array<float>").toArrow().sort_by("id")
-    terms = as_matrix(described["terms"]) if len(described) else term_vectors(pa.array([], pa.string()))
+    terms, votes = _in_id_order(sample.mapInArrow(describe, "id long, label double, terms array<float>").toArrow())
     projection = _latent_space(terms, dimensions)
-    voters = (projection, unit_rows(terms @ projection), described["label"].to_numpy())
+    voters = (projection, np.vstack([unit_rows(part @ projection) for part in _as_doubles(terms)]), votes)
     return QualityClassifier(documents.sparkSession.sparkContext.broadcast(voters), neighbours, sharpness)
 
 
+def _in_id_order(described: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's terms and labels. Each batch goes straight to its rows, so the terms are copied once."""
+    order = np.argsort(described["id"].to_numpy())
+    terms = np.empty((len(order), term_vectors(pa.array([], pa.string())).shape[1]), np.float32)
+    batches = described["terms"].chunks
+    for rows, batch in zip(np.split(np.argsort(order), np.cumsum([len(each) for each in batches], dtype=int)), batches):
+        terms[rows] = batch.flatten().to_numpy().reshape(-1, terms.shape[1])
+    return terms, described["label"].to_numpy()[order]
+
+
+def _as_doubles(terms: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows in double precision, a few megabytes at a time."""
+    return (part.astype(float) for part in np.array_split(terms, 1 + terms.size // _PRODUCTS_AT_ONCE))
+
+
 def term_vectors(texts: pa.Array) -> np.ndarray:
     """A row per text with the square root of each term's share, so every kind of term weighs alike."""
     lengths, codes, spellings = split_words(texts)
@@ -131,7 +145,8 @@ def _repeats(words: np.ndarray, owners: np.ndarray, texts: int, run: int) -> np.
 def _latent_space(terms: np.ndarray, dimensions: int) -> np.ndarray:
     """Weights by inverse document frequency, times the leading right singular vectors."""
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    strengths, directions = np.linalg.eigh(terms.T @ terms * np.outer(rarity, rarity))
+    products = sum(part.T @ part for part in _as_doubles(terms))
+    strengths, directions = np.linalg.eigh(products * np.outer(rarity, rarity))
     spanning = directions[:, strengths > 1e-9 * max(strengths[-1], 1)]
     return rarity[:, None] * spanning[:, -dimensions:]
 
