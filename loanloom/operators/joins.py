@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import ambiguous_names, suffix_clashes
@@ -16,6 +16,7 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 # About 100 MB as a hash table of bigints.
 MAX_BROADCAST_KEYS = 2_000_000
+_HASHED_KEY_BYTES = 50
 
 # A hash table of narrow rows takes about this many times the bytes of their compressed files.
 _HASH_TABLE_GROWTH = 32
@@ -67,6 +68,11 @@ def are_few(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> bool:
     return keys.count() <= max_broadcast
 
 
+def keys_per_broadcast(spark: SparkSession) -> int:
+    """How many bigints make a hash table that is within the session's broadcast threshold."""
+    return min(spark._jconf.autoBroadcastJoinThreshold() // _HASHED_KEY_BYTES, MAX_BROADCAST_KEYS)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

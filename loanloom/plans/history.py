@@ -10,7 +10,7 @@ from loanloom.functions.expressions import exprs, literal, quote
 from loanloom.functions.frames import union_all
 from loanloom.functions.numeric import difference, ratio
 from loanloom.operators.categories import MAX_LISTED_VALUES, list_values, long_form, one_hot, value_counts
-from loanloom.operators.joins import are_few, bridge_join, shuffled_unless_tiny
+from loanloom.operators.joins import are_few, bridge_join, keys_per_broadcast, shuffled_unless_tiny
 from loanloom.operators.rollup import CategoryCounts, Count, Max, Mean, Rollup, Sum, aggregate_spec
 from loanloom.sources.tables import APPLICANT, Conventions, load_table, load_tables
 
@@ -140,12 +140,12 @@ class History:
         return list_values(union_all(cells), counted, max_values)
 
     def focused_on(self, applications: DataFrame, key: str = APPLICANT) -> "History":
-        """Leave other applicants' rows out at the scan, if these applicants are few enough for that.
+        """Leave other applicants' rows out at the scan, if these applicants are few enough to broadcast.
 
         If they are many, rolling everything up first shuffles less than filtering would.
         """
         applicants = applications.select(quote(key)).toDF(APPLICANT)
-        if not are_few(applicants):
+        if not are_few(applicants, keys_per_broadcast(applications.sparkSession)):
             return self
         filtered = {
             name: table.join(F.broadcast(applicants), APPLICANT, "left_semi")
