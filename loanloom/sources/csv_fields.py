@@ -40,12 +40,22 @@ def parse(text: str, sql_type: str) -> str:
     return f"IF({readable}, try_cast({text} AS {sql_type}), NULL)"
 
 
+def parse_plain(text: str, sql_type: str) -> str:
+    """A quicker ``parse`` without a pattern, for fields that should be numbers. It reads those that end in a digit.
+
+    The conditions rule out what else a cast would take: blanks, suffixes, words and hexadecimal numbers.
+    """
+    unmarked = " AND ".join(f"NOT contains({text}, '{mark}')" for mark in {"bigint": ".", "double": "xX"}[sql_type])
+    is_plain = f"{text} >= '+' AND {text} < ':' AND contains('0123456789', substring({text}, -1)) AND {unmarked}"
+    return f"IF({is_plain}, try_cast({text} AS {sql_type}), NULL)"
+
+
 def width_of(text: str) -> str:
-    """Ranks the narrowest type that can hold the field; null for a missing one."""
-    return f"""CASE WHEN NOT {is_present(text)} THEN NULL
-                    WHEN {parse(text, "bigint")} IS NOT NULL THEN 0
+    """Ranks the narrowest type that can hold the field; null for a missing one. Most numbers meet one pattern only."""
+    return f"""CASE WHEN {text} IS NULL THEN NULL
+                    WHEN NOT contains({text}, '.') AND {parse(text, "bigint")} IS NOT NULL THEN 0
                     WHEN {text} RLIKE r'{NUMBER_PATTERNS["double"]}' THEN 1
-                    ELSE 2 END"""
+                    WHEN {is_present(text)} THEN 2 END"""
 
 
 def inferred_type(width: str) -> str:

@@ -90,12 +90,12 @@ def _texts(
         **_DIALECT,
     )
     # Spark gives a record's text only if its length is off, and notices that only if it reads all fields.
-    complaint = f"""concat(_metadata.file_path, ': the record ', trim('\\r\\n' FROM uneven), ' has ', fault,
+    complaint = f"""concat(input_file_name(), ': the record ', trim('\\r\\n' FROM uneven), ' has ', fault,
                            ' and would be read as ', concat_ws(' | ', {", ".join(fields)}))"""
     fault = f"""CASE WHEN {csv_fields.has_open_quote("uneven")} THEN 'an open quote (is the file multiline?)'
                      WHEN {csv_fields.count_fields("uneven")} > {len(fields)} THEN 'too many fields' END"""
     return (
-        records.selectExpr("*", "_metadata", f"{fault} AS fault")
+        records.selectExpr("*", f"{fault} AS fault")
         .where(f"IF(fault IS NULL, true, raise_error({complaint}))")
         .selectExpr(*(f"{field} AS {quote(name)}" for field, name in zip(fields, header)))
     )

@@ -30,7 +30,7 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """
     if not columns:
         return {}
-    are_flags = f"every(IF(width IS NULL, NULL, field RLIKE r'{_FLAG}'))"
+    are_flags = f"every(IF(width IS NULL, NULL, width = 2 AND field RLIKE r'{_FLAG}'))"
     found = dict(
         cells(texts, array_of(map(quote, columns), "string"), "field")
         .selectExpr("*", f"{csv_fields.width_of('field')} AS width")
@@ -42,9 +42,21 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def _converted(name: str, sql_type: str) -> str:
+    """Plain numbers are read directly; all other spellings are left to a lambda.
+
+    Spark fuses a projection without one into its scan loop. For a handful of columns, that method is
+    already too long for the JVM to compile, and the whole stage is interpreted.
+    """
     text = quote(name)
     if sql_type == "string":
         return csv_fields.parse(text, sql_type)
+    if sql_type not in csv_fields.NUMBER_PATTERNS:
+        return _read_or_fail(text, name, sql_type)
+    unusual = f"transform(array({text}), field -> {_read_or_fail('field', name, sql_type)})[0]"
+    return f"IF({text} IS NULL, NULL, coalesce({csv_fields.parse_plain(text, sql_type)}, {unusual}))"
+
+
+def _read_or_fail(text: str, name: str, sql_type: str) -> str:
     flag = f"IF({text} RLIKE r'{_FLAG}', boolean({text}), NULL)"
     whole = f"IF({text} RLIKE r'{_WHOLE_NUMBER}', try_cast(substring_index({text}, '.', 1) AS bigint), NULL)"
     readings = {"boolean": flag, "bigint": f"{whole}, bigint({flag})"}.get(sql_type)

@@ -13,7 +13,8 @@ import pytest
 
 from loanloom.functions.frames import local_table
 from loanloom.plans import ingest
-from loanloom.sources.csv_fields import LATIN_1, MISSING_TOKENS, UTF_8
+from loanloom.plans.history import ROLLUPS
+from loanloom.sources.csv_fields import LATIN_1, MISSING_TOKENS, UTF_8, parse, parse_plain
 from loanloom.sources.csv_files import CsvExport, read_csv, write_csv
 from loanloom.sources.csv_payloads import accepted_records, parse_payloads, rejected_records
 from loanloom.sources.tables import TABLES, load_table
@@ -322,3 +323,27 @@ def test_reading_csv_fails_clearly(folder):
     (folder / "a.csv").write_bytes(b"id\nseven\n")
     with pytest.raises(Exception, match="Column id needs a bigint but holds: seven"):
         read_csv(folder / "a.csv", {"id": "bigint"}).collect()
+
+
+@pytest.mark.parametrize("name", ["credit_card_balance", "installments_payments"])
+def test_rolling_csv_up_generates_no_method_too_long_for_the_jvm_to_compile(spark, folder, capsys, name):
+    (folder / f"{name}.csv").write_bytes(f"{','.join(TABLES[name].columns)}\n1,2\n".encode())
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ROLLUPS[name].partial(load_table(spark, folder.uri, name)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
+def test_unusual_spellings_are_read_in_a_column_of_any_name(folder):
+    (folder / "a.csv").write_bytes(b"field,amount,huge\nTrue,n/a,9223372036854775808\n+7.,-inf,1\nNone,1e2,NA\n")
+    assert_rows(read_csv(folder, {"field": "bigint"}), [(1, None, 2.0**63), (7, -INF, 1.0), (None, 100.0, None)])
+
+
+@pytest.mark.parametrize("sql_type", ["bigint", "double"])
+def test_the_quick_reading_of_numbers_agrees_with_the_patterns(spark, sql_type):
+    chance = random.Random(5)
+    alphabet = "0123456789" * 2 + "+-..eE xXpdf,/_\t\x7f\N{ARABIC-INDIC DIGIT ONE}"
+    texts = ["0x1p3", "-0X1P3", "+Infinity", "-inf", "NaN", "", "1e999", str(2**63), str(-(2**63))]
+    texts += ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(5_000)]
+    table = local_table(spark, zip(texts), "text string")
+    found = rows_of(table.selectExpr("text", parse_plain("text", sql_type), parse("text", sql_type)))
+    assert [quick for _, quick, _ in found] == [exact if text[-1:].isdigit() else None for text, _, exact in found]
